@@ -7,6 +7,8 @@ adaptive execution can still split skewed partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage with a reliable checkpoint.
+    """Compute `df` once, write it to the checkpoint folder and read it back.
 
-    Used for small derived tables (per-file statistics, group norms) that are
-    expensive to recompute from the full input if an executor is lost.
+    This cuts the lineage: a lost executor re-reads the written files instead
+    of recomputing the input.  Unlike an eager RDD checkpoint, which runs the
+    plan once to count and again to save unless it is cached, this is one job.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/payforge-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payforge.operators.joins import materialize, null_safe_condition
@@ -47,12 +47,18 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Append rows, creating the table when absent.  Rows already stored never change."""
-        w = df.write.mode("append")
+    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
+        """Append rows, creating the table when absent; returns the number of rows written.
+
+        Rows already stored never change.  The count is observed while the rows
+        are written, so it costs no second pass.
+        """
+        obs = Observation()
+        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(table))
+        return int(obs.get["rows"])
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Replace the table's whole content with `df` (which may read the same table)."""
@@ -66,15 +72,14 @@ class Warehouse:
         """Insert-only load: append the rows of `df` whose key is not stored yet.
 
         Builds the table on the first run.  A null key never matches a stored
-        key, so it is inserted.  Returns the number of rows appended.
+        key, so it is inserted.  Returns the number of rows appended.  The
+        stored files are listed when the plan is made, so the rows appended by
+        this write are not read back by it.
         """
         if self.exists(table):
             stored = self.read(table).select(*keys).distinct()
             df = df.join(stored, on=keys, how="left_anti")
-        df = materialize(df)
-        n = df.count()
-        self.append(df, table, partition_by)
-        return n
+        return self.append(df, table, partition_by)
 
     def upsert(self, df: DataFrame, table: str, keys: list[str], partition_by: list[str] | None = None) -> None:
         """Merge `df` into the table on `keys`, matching null-safely column by column.
