@@ -162,3 +162,25 @@ def fact_layout(facts: DataFrame) -> DataFrame:
     return facts.repartitionByRange(n, "FiscalYear", "AgencyID", "EmployeeID").sortWithinPartitions(
         "FiscalYear", "AgencyID", "EmployeeID"
     )
+
+
+# Warehouse tables and their column types, for creating an empty warehouse.
+WAREHOUSE_DDL = {
+    "dim_employee": "EmployeeID bigint, FirstName string, LastName string, LeaveStatusasofJune30 string",
+    "dim_agency": "AgencyID int, AgencyName string, AgencyStartDate date",
+    "dim_title": "TitleCode int, TitleDescription string",
+    "dim_date": "DateID int, Date date, Year int, Month int, Day int, FiscalYear int, Quarter int, MonthName string, DayOfWeek string",
+    "fact_payroll": (
+        "PayrollID string, PayrollNumber int, EmployeeID int, AgencyID int, TitleCode int, DateID int, FiscalYear int, "
+        "BaseSalary decimal(10,2), RegularHours decimal(10,2), RegularGrossPaid decimal(10,2), OTHours decimal(10,2), "
+        "TotalOTPaid decimal(10,2), TotalOtherPay decimal(10,2), WorkLocationBorough string"
+    ),
+    "payroll_aggregate_by_agency": (
+        "AgencyID bigint, AgencyName string, FiscalYear int, TotalBaseSalary decimal(20,2), "
+        "TotalRegularGrossPaid decimal(20,2), TotalOTHours decimal(20,2), TotalOTPaid decimal(20,2), "
+        "TotalOtherPay decimal(20,2), TotalSupplementalPay decimal(20,2), TotalEmployees bigint"
+    ),
+    "overtime_by_employee_and_agency": (
+        "EmployeeID int, AgencyID int, TitleCode int, TotalOTHours decimal(20,2), TotalOTPaid decimal(20,2)"
+    ),
+}

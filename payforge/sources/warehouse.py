@@ -96,3 +96,14 @@ class Warehouse:
             kept = stored.join(src_keys, null_safe_condition(stored, src_keys, keys), "left_anti")
             df = kept.unionByName(df, allowMissingColumns=True).select(*stored.columns)
         self.replace(df, table, partition_by)
+
+
+def create_tables(wh: Warehouse, schemas: dict[str, str], partition_by: dict[str, list[str]] | None = None) -> None:
+    """Create empty tables with the given DDL schemas where they do not exist yet."""
+    for table, ddl in schemas.items():
+        if not wh.exists(table):
+            empty = wh.spark.createDataFrame([], ddl)
+            w = empty.write.mode("append")
+            if partition_by and table in partition_by:
+                w = w.partitionBy(*partition_by[table])
+            w.parquet(wh.path(table))
