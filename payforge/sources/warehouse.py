@@ -98,12 +98,16 @@ class Warehouse:
         self.replace(df, table, partition_by)
 
 
-def create_tables(wh: Warehouse, schemas: dict[str, str], partition_by: dict[str, list[str]] | None = None) -> None:
-    """Create empty tables with the given DDL schemas where they do not exist yet."""
+def create_tables(wh: Warehouse, schemas: dict[str, str], partitioned: tuple[str, ...] = ()) -> list[str]:
+    """Create empty tables with the given DDL schemas where they do not exist yet; returns those created.
+
+    An empty partitioned Parquet table has no data file to carry its schema, so
+    tables named in `partitioned` are left to be created by their first load.
+    """
+    created = []
     for table, ddl in schemas.items():
-        if not wh.exists(table):
-            empty = wh.spark.createDataFrame([], ddl)
-            w = empty.write.mode("append")
-            if partition_by and table in partition_by:
-                w = w.partitionBy(*partition_by[table])
-            w.parquet(wh.path(table))
+        if table in partitioned or wh.exists(table):
+            continue
+        wh.spark.createDataFrame([], ddl).write.mode("append").parquet(wh.path(table))
+        created.append(table)
+    return created

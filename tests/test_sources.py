@@ -42,7 +42,8 @@ def test_csv_files_bind_fields_by_each_files_header(spark, tmp_path):
 
 def test_create_tables_is_idempotent(spark, warehouse_root):
     wh = Warehouse(spark, warehouse_root)
-    create_tables(wh, WAREHOUSE_DDL, {"fact_payroll": ["FiscalYear"]})
-    create_tables(wh, WAREHOUSE_DDL, {"fact_payroll": ["FiscalYear"]})
-    for t in WAREHOUSE_DDL:
+    first = create_tables(wh, WAREHOUSE_DDL, partitioned=("fact_payroll",))
+    assert create_tables(wh, WAREHOUSE_DDL, partitioned=("fact_payroll",)) == []
+    assert sorted(first) == sorted(t for t in WAREHOUSE_DDL if t != "fact_payroll")
+    for t in first:
         assert wh.exists(t) and wh.read(t).count() == 0
