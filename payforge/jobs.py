@@ -17,14 +17,14 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payforge.functions import na_to_null, parse_decimal, parse_start_date, sql_initcap, title_case, to_int, truncate
+from payforge.functions import parse_decimal, parse_start_date, sql_initcap, title_case, to_int, truncate
 from payforge.operators.cleaning import kept_row, outlier_stats, replace_outliers
 from payforge.operators.dedup import keep_first, repeated_keys
 from payforge.operators.joins import SmallTable, anti_not_exists, anti_not_in
 from payforge.operators.profiling import canonical_lines, header_drift
 from payforge.operators.sequence import number_within
 from payforge.plans import marts, quality, reports
-from payforge.plans.ingest import FEEDS, clean_master, master_lines, route_master_files, stage_masters, stage_payroll
+from payforge.plans.ingest import clean_master, master_lines, route_master_files, stage_masters, stage_payroll
 from payforge.plans.pipeline import MART_KEYS, PayrollPipeline, stored_agency_totals
 from payforge.plans.warehouse import (
     FACT_COLUMNS,
@@ -43,7 +43,6 @@ from payforge.schemas import (
     CANONICAL_COLUMNS,
     EMPLOYEE_FEED,
     FACT_FEED,
-    KEY_COLUMNS,
     MASTER_LAYOUTS,
     MEASURES,
     TEXT_COLUMNS,
