@@ -231,7 +231,7 @@ def drop_sparse_nulls(spark: SparkSession, folder: str) -> DataFrame:
     b = Batch(spark, folder)
     prof = b.cleaned.profile
     tiers = prof.side(prof.df.select("src_file", *[f"tier__{c}" for c in CANONICAL_COLUMNS]))
-    return b.cleaned.lines.join(tiers, "src_file").filter(kept_row()).select("src_file", "line_no")
+    return b.cleaned.lines.join(tiers, "src_file").filter(F.expr(kept_row())).select("src_file", "line_no")
 
 
 def fill_unknown_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,10 +26,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payforge.functions import parse_decimal, parse_start_date, title_case, to_int, to_measure
+from payforge.functions import sql_text as S
 from payforge.operators.joins import SmallTable
 from payforge.operators.profiling import canonical_lines, file_profile, payroll_files
 from payforge.schemas import (
@@ -48,65 +48,63 @@ from payforge.schemas import (
 )
 
 
-def tier(c: str) -> Column:
-    return F.col(f"tier__{c}")
+# The rules below are SQL expression text over a line joined with its file's
+# plan (tier__<col>, bad__<col>, fill__<col>, mode_year columns).
 
 
-def kept_after(columns) -> Column:
+def kept_after(columns) -> str:
     """True when the row is non-null in every drop-tier column among `columns`."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & ((tier(c) != "drop") | F.col(c).isNotNull())
-    return cond
+    conds = [f"(tier__{c} <> 'drop' OR {c} IS NOT NULL)" for c in columns]
+    return "(" + " AND ".join(conds) + ")" if conds else "TRUE"
 
 
-def kept_row() -> Column:
+def kept_row() -> str:
     return kept_after(CANONICAL_COLUMNS)
 
 
-def fills_text(c: str) -> Column:
-    return F.col(c).isNull() & (tier(c) == "fill")
+def fills_text(c: str) -> str:
+    return f"({c} IS NULL AND tier__{c} = 'fill')"
 
 
-def fills_number(c: str) -> Column:
+def fills_number(c: str) -> str:
     """The cell is null, its column is in the fill tier and holds only numbers."""
-    return F.col(c).isNull() & (tier(c) == "fill") & (F.col(f"bad__{c}") == 0)
+    return f"({c} IS NULL AND tier__{c} = 'fill' AND bad__{c} = 0)"
 
 
-def filled_text(c: str) -> Column:
-    return F.when(fills_text(c), F.lit(FILL_TEXT)).otherwise(F.col(c))
+def filled_text(c: str) -> str:
+    return f"CASE WHEN {fills_text(c)} THEN {S.quote(FILL_TEXT)} ELSE {c} END"
 
 
-def key_value(c: str) -> Column:
+def key_value(c: str) -> str:
     """Integer value of a key or year cell after the fill step."""
-    return F.when(F.col(c).isNull(), F.when(fills_number(c), F.col(f"fill__{c}"))).otherwise(to_int(c))
+    return f"CASE WHEN {c} IS NULL THEN CASE WHEN {fills_number(c)} THEN fill__{c} END ELSE {S.integer(c)} END"
 
 
-def signed_measure(c: str) -> Column:
-    return F.when(F.col(c).isNull(), F.when(fills_number(c), F.col(f"fill__{c}"))).otherwise(to_measure(c))
+def signed_measure(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN CASE WHEN {fills_number(c)} THEN fill__{c} END ELSE {S.measure(c)} END"
 
 
-def year_is_impossible(y: Column) -> Column:
-    return (y < YEAR_MIN) | (y > YEAR_MAX)
+def year_is_impossible(y: str) -> str:
+    return f"(({y}) < {YEAR_MIN} OR ({y}) > {YEAR_MAX})"
 
 
-def cleaned_value(c: str) -> Column:
-    """Final cleaned value of canonical column `c` on a line joined with its file's plan."""
+def cleaned_value(c: str) -> str:
+    """Final cleaned value of canonical column `c`, as SQL text."""
     if c in TEXT_COLUMNS:
         v = filled_text(c)
         if c in NAME_COLUMNS:
-            return title_case(v)
+            return S.title(f"({v})")
         if c in UPPER_COLUMNS:
-            return F.upper(v)
+            return f"upper({v})"
         if c == "AgencyStartDate":
-            return parse_start_date(v)
+            return S.start_date(f"({v})")
         return v
     if c == "FiscalYear":
         y = key_value(c)
-        return F.when(year_is_impossible(y), F.col("mode_year")).otherwise(y)
+        return f"CASE WHEN {year_is_impossible(y)} THEN mode_year ELSE {y} END"
     if c in KEY_COLUMNS:
         return key_value(c)
-    return F.abs(signed_measure(c))
+    return f"abs({signed_measure(c)})"
 
 
 def _fill_means(lines: DataFrame, plan_side: DataFrame) -> DataFrame:
@@ -119,32 +117,32 @@ def _fill_means(lines: DataFrame, plan_side: DataFrame) -> DataFrame:
     partial aggregates small, then by file.
     """
     rows = lines.join(plan_side, "src_file")
-    year = F.when(kept_row(), key_value("FiscalYear"))
-    sel = [F.col("src_file"), year.alias("y"), kept_row().alias("kept")]
+    sel = [
+        "src_file",
+        f"CASE WHEN {kept_row()} THEN {key_value('FiscalYear')} END AS y",
+        f"{kept_row()} AS kept",
+    ]
+    numeric = [c for c in NUMERIC_COLUMNS if c != "FiscalYear"]
     earlier: list[str] = []
     for c in CANONICAL_COLUMNS:
-        if c in NUMERIC_COLUMNS and c != "FiscalYear":
-            sel.append(F.when(kept_after(earlier), parse_decimal(c)).alias(f"v__{c}"))
+        if c in numeric:
+            sel.append(f"CASE WHEN {kept_after(earlier)} THEN {S.num(c)} END AS v__{c}")
         earlier.append(c)
-    per_year = rows.select(*sel).groupBy("src_file", "y").agg(
-        F.count_if("kept").alias("n"),
-        *[F.sum(f"v__{c}").alias(f"s__{c}") for c in NUMERIC_COLUMNS if c != "FiscalYear"],
-        *[F.count(f"v__{c}").alias(f"c__{c}") for c in NUMERIC_COLUMNS if c != "FiscalYear"],
+    per_year = rows.select(*[F.expr(e) for e in sel]).groupBy("src_file", "y").agg(
+        F.expr("COUNT_IF(kept) AS n"),
+        *[F.expr(f"SUM(v__{c}) AS s__{c}") for c in numeric],
+        *[F.expr(f"COUNT(v__{c}) AS c__{c}") for c in numeric],
     )
-    best = F.max(F.when(F.col("y").isNotNull(), F.struct(F.col("n"), (-F.col("y")).alias("neg_y"))))
     per_file = per_year.groupBy("src_file").agg(
-        best.alias("best"),
-        *[F.sum(f"s__{c}").alias(f"s__{c}") for c in NUMERIC_COLUMNS if c != "FiscalYear"],
-        *[F.sum(f"c__{c}").alias(f"c__{c}") for c in NUMERIC_COLUMNS if c != "FiscalYear"],
+        F.expr("MAX(CASE WHEN y IS NOT NULL THEN named_struct('n', n, 'neg_y', -y) END) AS best"),
+        *[F.expr(f"SUM(s__{c}) AS s__{c}") for c in numeric],
+        *[F.expr(f"SUM(c__{c}) AS c__{c}") for c in numeric],
     )
-    out = [F.col("src_file"), (-F.col("best.neg_y")).cast("int").alias("mode_year"), F.col("best.n").alias("mode_rows")]
-    for c in NUMERIC_COLUMNS:
-        if c == "FiscalYear":
-            continue
-        mean = F.col(f"s__{c}").cast("decimal(38,10)") / F.col(f"c__{c}").cast("decimal(20,0)")
-        out.append(mean.alias(f"mean__{c}"))
-        out.append(F.col(f"c__{c}").alias(f"meancount__{c}"))
-    return per_file.select(*out)
+    out = ["src_file", "CAST(-best.neg_y AS INT) AS mode_year", "best.n AS mode_rows"]
+    for c in numeric:
+        out.append(f"CAST(s__{c} AS DECIMAL(38,10)) / CAST(c__{c} AS DECIMAL(20,0)) AS mean__{c}")
+        out.append(f"c__{c} AS meancount__{c}")
+    return per_file.select(*[F.expr(e) for e in out])
 
 
 @dataclass
@@ -239,9 +237,12 @@ def clean_payroll(
     )
     plan = SmallTable(plan_df, max_broadcast_rows)
 
-    joined = lines.join(plan.side(), "src_file").filter(kept_row())
+    joined = lines.join(plan.side(), "src_file").filter(F.expr(kept_row()))
     rows = joined.select(
-        "src_file", "line_no", "landed_at", *[cleaned_value(c).cast(COLUMN_TYPES[c]).alias(c) for c in CANONICAL_COLUMNS]
+        "src_file",
+        "line_no",
+        "landed_at",
+        *[F.expr(f"CAST({cleaned_value(c)} AS {COLUMN_TYPES[c]}) AS {c}") for c in CANONICAL_COLUMNS],
     )
     if outliers:
         stats = SmallTable(outlier_stats(rows), max_broadcast_rows)

@@ -36,7 +36,7 @@ def _title(expr: str) -> str:
     return f"array_to_string(list_transform(regexp_extract_all({expr}, '\\pL+|\\PL+'), lambda w: upper(w[1]) || lower(w[2:])), '')"
 
 
-def _build() -> str:
+def _build(lineage: bool = False) -> str:
     cols = list(CANONICAL_COLUMNS)
     line_cols = []
     for c in cols:
@@ -142,7 +142,7 @@ modes AS (
     FROM years WHERE yv IS NOT NULL GROUP BY src_file, yv
   ) WHERE rk = 1
 )
-SELECT DISTINCT l.src_file, {', '.join(out)}
+SELECT {"l.src_file, p.landed_at, l.line_no" if lineage else "DISTINCT l.src_file"}, {', '.join(out)}
 FROM lines l
 JOIN plan p USING (src_file)
 JOIN means m USING (src_file)
@@ -153,3 +153,6 @@ WHERE {kept}
 
 
 CLEAN_PAYROLL_RECORDS_SQL = _build()
+
+# Kept cleaned lines before the per-file de-duplication, with landing time and line number.
+CLEAN_PAYROLL_LINES_SQL = _build(lineage=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payforge.schemas import BROADCAST_MAX_ROWS
@@ -40,10 +40,16 @@ def materialize(df: DataFrame) -> DataFrame:
     of recomputing the input.  Unlike an eager RDD checkpoint, which runs the
     plan once to count and again to save unless it is cached, this is one job.
     """
+    return materialize_counted(df)[0]
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, also returning the row count, observed while the rows are written."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/payforge-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -91,8 +97,7 @@ class SmallTable:
     """
 
     def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-        self.df = materialize(df)
-        self.rows = self.df.count()
+        self.df, self.rows = materialize_counted(df)
         self.small = self.rows <= max_rows
 
     def side(self, view: DataFrame | None = None) -> DataFrame:

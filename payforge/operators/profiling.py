@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payforge.functions import is_bad_number, na_to_null, parse_decimal
+from payforge.functions import sql_text as S
 from payforge.schemas import (
     CANONICAL_COLUMNS,
     DROP_DENOMINATOR,
@@ -32,10 +32,10 @@ def canonical_lines(pay_records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     cols = [F.col("src_file"), F.col("line_no"), *[F.col(k) for k in keep]]
     for c in CANONICAL_COLUMNS:
         if c == "AgencyID":
-            e = F.coalesce(na_to_null("agency_id"), na_to_null("agency_code"))
+            e = f"COALESCE({S.na('agency_id')}, {S.na('agency_code')})"
         else:
-            e = na_to_null(RAW_COLUMNS[c])
-        cols.append(e.alias(c))
+            e = S.na(RAW_COLUMNS[c])
+        cols.append(F.expr(f"{e} AS {c}"))
     return pay_records.select(*cols)
 
 
@@ -56,9 +56,9 @@ def payroll_files(pay_files: DataFrame) -> DataFrame:
     f = pay_files.filter(F.col("kind") == "payroll").select(
         "src_file", "landed_at", F.col("header").alias("raw_header"), renamed_header().alias("header")
     )
-    present = [F.array_contains("header", c).alias(f"present__{c}") for c in CANONICAL_COLUMNS]
-    missing = F.coalesce(*[F.when(~F.array_contains("header", c), F.lit(c)) for c in CANONICAL_COLUMNS])
-    return f.select("*", *present, missing.alias("missing_column"))
+    present = [F.expr(f"array_contains(header, {S.quote(c)}) AS present__{c}") for c in CANONICAL_COLUMNS]
+    missing = _first([(f"NOT array_contains(header, {S.quote(c)})", S.quote(c)) for c in CANONICAL_COLUMNS])
+    return f.select("*", *present, F.expr(f"{missing} AS missing_column"))
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
@@ -68,16 +68,23 @@ def line_counts(lines: DataFrame) -> DataFrame:
     mean follows (FiscalYear is first in column order, so no earlier drop
     narrows its mean).
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in CANONICAL_COLUMNS]
-    aggs += [F.count_if(is_bad_number(c)).alias(f"bad__{c}") for c in NUMERIC_COLUMNS]
-    year = parse_decimal("FiscalYear")
-    aggs += [F.sum(year).alias("year_sum"), F.count(year).alias("year_count")]
-    return lines.groupBy("src_file").agg(*aggs)
+    aggs = ["COUNT(1) AS rows"]
+    aggs += [f"COUNT_IF({c} IS NULL) AS nulls__{c}" for c in CANONICAL_COLUMNS]
+    aggs += [f"COUNT_IF({S.bad_number(c)}) AS bad__{c}" for c in NUMERIC_COLUMNS]
+    aggs += [f"SUM({S.num('FiscalYear')}) AS year_sum", f"COUNT({S.num('FiscalYear')}) AS year_count"]
+    return lines.groupBy("src_file").agg(*[F.expr(a) for a in aggs])
 
 
-def tier_of(nulls, rows):
+def tier_sql(nulls: str, rows: str) -> str:
     """drop when nulls <= 5% of rows, fill when <= 10%, else reject (compared in integers)."""
+    return (
+        f"CASE WHEN {nulls} * {DROP_DENOMINATOR} <= {rows} THEN 'drop' "
+        f"WHEN {nulls} * {FILL_DENOMINATOR} <= {rows} THEN 'fill' ELSE 'reject' END"
+    )
+
+
+def tier_of(nulls, rows):
+    """Column form of `tier_sql`."""
     return (
         F.when(nulls * DROP_DENOMINATOR <= rows, F.lit("drop"))
         .when(nulls * FILL_DENOMINATOR <= rows, F.lit("fill"))
@@ -85,6 +92,11 @@ def tier_of(nulls, rows):
     )
 
 
+def _first(conditions: list[tuple[str, str]]) -> str:
+    """SQL for the value of the first (condition, value) pair that holds, else null."""
+    return "CASE " + " ".join(f"WHEN {cond} THEN {value}" for cond, value in conditions) + " END"
+
+
 def file_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per payroll file (empty files included) with counts, tiers and the verdict.
 
@@ -93,42 +105,47 @@ def file_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     counts = line_counts(lines)
     df = files.join(counts, "src_file", "left")
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    cols = [F.col(c) for c in files.columns if c != "src_file"]
-    out = [F.col("src_file"), *cols, rows.alias("rows")]
+    keep = [c for c in files.columns if c != "src_file"]
+    out = ["src_file", *keep, "CAST(COALESCE(rows, 0) AS BIGINT) AS rows"]
     for c in CANONICAL_COLUMNS:
-        n = F.when(F.col(f"present__{c}"), F.coalesce(F.col(f"nulls__{c}"), F.lit(0))).otherwise(rows)
-        out.append(n.cast("long").alias(f"nulls__{c}"))
-    for c in NUMERIC_COLUMNS:
-        out.append(F.coalesce(F.col(f"bad__{c}"), F.lit(0)).cast("long").alias(f"bad__{c}"))
-    out += [F.col("year_sum"), F.col("year_count")]
-    df = df.select(*out)
-    df = df.select("*", *[tier_of(F.col(f"nulls__{c}"), F.col("rows")).alias(f"tier__{c}") for c in CANONICAL_COLUMNS])
-
-    first_reject = F.coalesce(*[F.when(F.col(f"tier__{c}") == "reject", F.lit(c)) for c in CANONICAL_COLUMNS])
-    reject_pct = F.coalesce(
-        *[F.when(F.col(f"tier__{c}") == "reject", F.col(f"nulls__{c}") * 100.0 / F.col("rows")) for c in CANONICAL_COLUMNS]
+        out.append(
+            f"CAST(CASE WHEN present__{c} THEN COALESCE(nulls__{c}, 0) ELSE COALESCE(rows, 0) END AS BIGINT) AS nulls__{c}"
+        )
+    out += [f"CAST(COALESCE(bad__{c}, 0) AS BIGINT) AS bad__{c}" for c in NUMERIC_COLUMNS]
+    out += ["year_sum", "year_count"]
+    df = df.select(*[F.expr(e) for e in out])
+    df = df.select("*", *[F.expr(f"{tier_sql(f'nulls__{c}', 'rows')} AS tier__{c}") for c in CANONICAL_COLUMNS])
+    rejects = [(f"tier__{c} = 'reject'", S.quote(c)) for c in CANONICAL_COLUMNS]
+    reject_pct = [(f"tier__{c} = 'reject'", f"nulls__{c} * 100.0 / rows") for c in CANONICAL_COLUMNS]
+    bads = [(f"bad__{m} > 0", S.quote(m)) for m in MEASURES]
+    df = df.select(
+        "*",
+        F.expr(f"{_first(rejects)} AS first_reject"),
+        F.expr(f"CAST({_first(reject_pct)} AS DOUBLE) AS reject_pct"),
+        F.expr(f"{_first(bads)} AS first_bad"),
     )
-    first_bad = F.coalesce(*[F.when(F.col(f"bad__{m}") > 0, F.lit(m)) for m in MEASURES])
-    reason = (
-        F.when(F.col("missing_column").isNotNull(), F.lit("missing_column"))
-        .when(F.col("rows") == 0, F.lit("empty"))
-        .when(first_reject.isNotNull(), F.lit("too_many_nulls"))
-        .when(first_bad.isNotNull(), F.lit("bad_measure"))
+    reason = _first(
+        [
+            ("missing_column IS NOT NULL", "'missing_column'"),
+            ("rows = 0", "'empty'"),
+            ("first_reject IS NOT NULL", "'too_many_nulls'"),
+            ("first_bad IS NOT NULL", "'bad_measure'"),
+        ]
     )
-    column = (
-        F.when(F.col("missing_column").isNotNull(), F.col("missing_column"))
-        .when(F.col("rows") == 0, F.lit(None).cast("string"))
-        .when(first_reject.isNotNull(), first_reject)
-        .when(first_bad.isNotNull(), first_bad)
+    column = _first(
+        [
+            ("missing_column IS NOT NULL", "missing_column"),
+            ("rows = 0", "CAST(NULL AS STRING)"),
+            ("first_reject IS NOT NULL", "first_reject"),
+            ("first_bad IS NOT NULL", "first_bad"),
+        ]
     )
-    df = df.select(
+    df = df.select("*", F.expr(f"{reason} AS reason"), F.expr(f"{column} AS column"))
+    return df.select(
         "*",
-        reason.alias("reason"),
-        column.alias("column"),
-        F.when(reason == "too_many_nulls", reject_pct).cast("double").alias("null_pct"),
-    )
-    return df.withColumn("accepted", F.col("reason").isNull())
+        F.expr("CASE WHEN reason = 'too_many_nulls' THEN reject_pct END AS null_pct"),
+        F.expr("reason IS NULL AS accepted"),
+    ).drop("first_reject", "reject_pct", "first_bad")
 
 
 def header_drift(pay_files: DataFrame) -> DataFrame:

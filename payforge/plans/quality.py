@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payforge.functions import parse_start_date, title_case, to_int
+from payforge.functions import sql_text as S
 from payforge.operators.cleaning import (
     CleanedPayroll,
+    filled_text,
     fills_number,
     fills_text,
     kept_after,
@@ -95,7 +96,7 @@ def fill_means(cleaned: CleanedPayroll) -> DataFrame:
     earlier: list[str] = []
     for c in CANONICAL_COLUMNS:
         if c in NUMERIC_COLUMNS:
-            aggs.append(F.count_if(kept_after(earlier) & F.col(c).isNull()).alias(f"filled__{c}"))
+            aggs.append(F.expr(f"COUNT_IF({kept_after(earlier)} AND {c} IS NULL) AS filled__{c}"))
         earlier.append(c)
     counts = planned.groupBy("src_file").agg(*aggs)
     plan = cleaned.plan.df
@@ -123,40 +124,44 @@ def fill_means(cleaned: CleanedPayroll) -> DataFrame:
 
 
 def change_log(cleaned: CleanedPayroll) -> DataFrame:
-    """Per accepted file, column and cleaning action that changed at least one row, with rows affected."""
+    """Per accepted file, column and cleaning action that changed at least one row, with rows affected.
+
+    Drops and fills count rows at the moment the rule runs (after the drops of
+    earlier columns); the later rules count kept rows before de-duplication.
+    """
     planned = cleaned.planned_lines()
     kept = kept_row()
-    entries = []  # (column, action, count expression, value expression on the plan)
+    entries = []  # (column, action, SQL condition counted, plan column holding the value)
     earlier: list[str] = []
     for c in CANONICAL_COLUMNS:
         surv = kept_after(earlier)
-        entries.append((c, "dropped_nulls", surv & (F.col(f"tier__{c}") == "drop") & F.col(c).isNull(), None))
+        entries.append((c, "dropped_nulls", f"{surv} AND tier__{c} = 'drop' AND {c} IS NULL", None))
         if c in TEXT_COLUMNS:
-            entries.append((c, "filled_unknown", surv & fills_text(c), None))
+            entries.append((c, "filled_unknown", f"{surv} AND {fills_text(c)}", None))
         else:
-            entries.append((c, "filled_mean", surv & fills_number(c), f"fillvalue__{c}"))
+            entries.append((c, "filled_mean", f"{surv} AND {fills_number(c)}", f"fillvalue__{c}"))
         earlier.append(c)
     for c in KEY_COLUMNS:
-        entries.append((c, "coerced_to_null", kept & F.col(c).isNotNull() & to_int(c).isNull(), None))
+        entries.append((c, "coerced_to_null", f"{kept} AND {c} IS NOT NULL AND {S.integer(c)} IS NULL", None))
     for m in MEASURES:
-        entries.append((m, "made_positive", kept & (signed_measure(m) < 0), None))
-    entries.append(("FiscalYear", "replaced_year", kept & year_is_impossible(key_value("FiscalYear")), "mode_year"))
+        entries.append((m, "made_positive", f"{kept} AND ({signed_measure(m)}) < 0", None))
+    entries.append(("FiscalYear", "replaced_year", f"{kept} AND {year_is_impossible(key_value('FiscalYear'))}", "mode_year"))
     for c in NAME_COLUMNS:
-        v = F.when(fills_text(c), F.lit("UNKNOWN")).otherwise(F.col(c))
-        entries.append((c, "title_cased", kept & (title_case(v) != v), None))
+        v = f"({filled_text(c)})"
+        entries.append((c, "title_cased", f"{kept} AND {S.title(v)} <> {v}", None))
     for c in UPPER_COLUMNS:
-        v = F.when(fills_text(c), F.lit("UNKNOWN")).otherwise(F.col(c))
-        entries.append((c, "upper_cased", kept & (F.upper(v) != v), None))
-    v = F.when(fills_text("AgencyStartDate"), F.lit("UNKNOWN")).otherwise(F.col("AgencyStartDate"))
-    entries.append(("AgencyStartDate", "date_unparsed", kept & v.isNotNull() & parse_start_date(v).isNull(), None))
+        v = f"({filled_text(c)})"
+        entries.append((c, "upper_cased", f"{kept} AND upper({v}) <> {v}", None))
+    v = f"({filled_text('AgencyStartDate')})"
+    entries.append(("AgencyStartDate", "date_unparsed", f"{kept} AND {v} IS NOT NULL AND {S.start_date(v)} IS NULL", None))
 
     counts = planned.groupBy("src_file").agg(
-        *[F.count_if(e).alias(f"k{i}") for i, (_, _, e, _) in enumerate(entries)], F.count_if(kept).alias("kept_rows")
+        *[F.expr(f"COUNT_IF({cond}) AS k{i}") for i, (_, _, cond, _) in enumerate(entries)],
+        F.expr(f"COUNT_IF({kept}) AS kept_rows"),
     )
     dup = cleaned.records.groupBy("src_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
     counts = counts.join(dup, "src_file", "left")
-    plan = cleaned.plan.df
-    joined = counts.join(plan, "src_file")
+    joined = counts.join(cleaned.plan.df, "src_file")
     structs = [
         F.struct(
             F.lit(c).alias("column"),
@@ -205,13 +210,15 @@ def measure_stats(cleaned: CleanedPayroll) -> DataFrame:
 
 def repaired_years(cleaned: CleanedPayroll) -> DataFrame:
     """Per file and pre-repair year value: the repaired year and how many kept rows carried it."""
-    planned = cleaned.planned_lines().filter(kept_row())
+    planned = cleaned.planned_lines().filter(F.expr(kept_row()))
     y = key_value("FiscalYear")
-    repaired = F.when(year_is_impossible(y), F.col("mode_year")).otherwise(y)
-    return planned.groupBy("src_file", y.alias("original_year")).agg(
-        F.first(repaired).alias("repaired_year"), F.count(F.lit(1)).alias("rows")
-    ).select(
-        "src_file", F.col("original_year").cast("int"), F.col("repaired_year").cast("int"), F.col("rows").cast("bigint")
+    years = planned.select(
+        "src_file",
+        F.expr(f"CAST({y} AS INT) AS original_year"),
+        F.expr(f"CAST(CASE WHEN {year_is_impossible(y)} THEN mode_year ELSE {y} END AS INT) AS repaired_year"),
+    )
+    return years.groupBy("src_file", "original_year").agg(
+        F.first("repaired_year").alias("repaired_year"), F.count(F.lit(1)).cast("bigint").alias("rows")
     )
 
 
