@@ -76,3 +76,129 @@ SELECT src_file, line_no, substring(leave_status, 1, 10) AS LeaveStatusasofJune3
        substring(work_location_borough, 1, 20) AS WorkLocationBorough
 FROM pay_records
 """
+
+
+def _title_duck(x: str, word: str = r"\pL", other: str = r"\PL") -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({x}, '{word}+|{other}+'), "
+        f"lambda w: upper(w[1]) || lower(w[2:])), '')"
+    )
+
+
+def _date_duck(x: str) -> str:
+    t = f"TRIM({x})"
+    return (
+        f"CAST(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+        f"THEN COALESCE(try_strptime({t}, '%m/%d/%Y'), try_strptime({t}, '%m/%d/%Y %H:%M:%S')) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+        f"THEN COALESCE(try_strptime({t}, '%Y-%m-%d'), try_strptime({t}, '%Y-%m-%d %H:%M:%S')) END AS DATE)"
+    )
+
+
+_CANON = (
+    "FiscalYear", "PayrollNumber", "AgencyID", "AgencyName", "EmployeeID", "LastName", "FirstName", "AgencyStartDate",
+    "WorkLocationBorough", "TitleCode", "TitleDescription", "LeaveStatusasofJune30", "BaseSalary", "PayBasis",
+    "RegularHours", "RegularGrossPaid", "OTHours", "TotalOTPaid", "TotalOtherPay",
+)
+_RAW = {
+    "FiscalYear": "fiscal_year", "PayrollNumber": "payroll_number", "AgencyName": "agency_name", "EmployeeID": "employee_id",
+    "LastName": "last_name", "FirstName": "first_name", "AgencyStartDate": "agency_start_date",
+    "WorkLocationBorough": "work_location_borough", "TitleCode": "title_code", "TitleDescription": "title_description",
+    "LeaveStatusasofJune30": "leave_status", "BaseSalary": "base_salary", "PayBasis": "pay_basis",
+    "RegularHours": "regular_hours", "RegularGrossPaid": "regular_gross_paid", "OTHours": "ot_hours",
+    "TotalOTPaid": "total_ot_paid", "TotalOtherPay": "total_other_pay",
+}
+_MEASURES = ("BaseSalary", "RegularHours", "RegularGrossPaid", "OTHours", "TotalOTPaid", "TotalOtherPay")
+
+
+def _canon_expr(c: str) -> str:
+    if c == "AgencyID":
+        return f"COALESCE({_na('agency_id')}, {_na('agency_code')})"
+    return _na(_RAW[c])
+
+
+NA_TOKEN_SCAN_SQL = (
+    "SELECT src_file, line_no, " + ", ".join(f"{_canon_expr(c)} AS {c}" for c in _CANON) + " FROM pay_records"
+)
+
+ABS_MEASURES_SQL = (
+    "SELECT src_file, line_no, "
+    + ", ".join(f"TRY_CAST(abs(TRY_CAST(TRIM({_canon_expr(m)}) AS DECIMAL(38,6))) AS DECIMAL(10,2)) AS {m}" for m in _MEASURES)
+    + " FROM pay_records"
+)
+
+TITLE_CASE_NAMES_SQL = f"""
+SELECT src_file, line_no, {_title_duck('last_name')} AS LastName, {_title_duck('first_name')} AS FirstName FROM pay_records
+"""
+
+INITCAP_NAMES_SQL = f"""
+SELECT src_file, line_no, {_title_duck('agency_name', '[\\pL\\pN]', '[^\\pL\\pN]')} AS AgencyName FROM agency_master
+"""
+
+PARSE_START_DATES_SQL = f"SELECT src_file, line_no, {_date_duck('agency_start_date')} AS AgencyStartDate FROM pay_records"
+
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH h AS (
+  SELECT src_file, header,
+         list_transform(header, lambda x: CASE WHEN x = 'AgencyCode' THEN 'AgencyID' ELSE x END) AS hdr,
+         [{', '.join("'" + c + "'" for c in _CANON)}] AS canon
+  FROM pay_files WHERE kind = 'payroll'
+)
+SELECT src_file,
+       list_contains(header, 'AgencyCode') AS renamed,
+       list_filter(canon, lambda c: NOT list_contains(hdr, c)) AS missing,
+       list_filter(hdr, lambda x: NOT list_contains(canon, x)) AS extra,
+       list_filter(hdr, lambda x: list_contains(canon, x)) <> list_filter(canon, lambda c: list_contains(hdr, c)) AS reordered
+FROM h
+"""
+
+ROUTE_MASTER_FILES_SQL = """
+SELECT src_file,
+       CASE kind WHEN 'employee_master' THEN 'staging_dim_employee' WHEN 'agency_master' THEN 'staging_dim_agency'
+                 ELSE 'staging_dim_title' END AS target_table,
+       CASE kind WHEN 'employee_master' THEN ['EmployeeID', 'FirstName', 'LastName', 'LeaveStatusasofJune30']
+                 WHEN 'agency_master' THEN ['AgencyID', 'AgencyName', 'AgencyStartDate']
+                 ELSE ['TitleCode', 'TitleDescription'] END AS columns
+FROM pay_files WHERE kind IN ('employee_master', 'agency_master', 'title_master')
+"""
+
+DUPLICATE_MASTER_KEYS_SQL = f"""
+WITH keys AS (
+  SELECT 'employee' AS "table", src_file, {_int(_na('employee_id'))} AS key FROM employee_master
+  UNION ALL SELECT 'agency', src_file, {_int(_na('agency_id'))} FROM agency_master
+  UNION ALL SELECT 'title', src_file, {_int(_na('title_code'))} FROM title_master
+)
+SELECT "table", src_file, key, COUNT(*) - 1 AS repeats FROM keys GROUP BY "table", src_file, key HAVING COUNT(*) > 1
+"""
+
+DEDUP_MASTER_KEEP_FIRST_SQL = f"""
+SELECT src_file, line_no, AgencyID, AgencyName FROM (
+  SELECT src_file, line_no, {_int(_na('agency_id'), 'INTEGER')} AS AgencyID, {_na('agency_name')} AS AgencyName,
+         row_number() OVER (PARTITION BY src_file, {_int(_na('agency_id'), 'INTEGER')} ORDER BY line_no) AS rk
+  FROM agency_master
+) WHERE rk = 1
+"""
+
+CLEAN_EMPLOYEE_MASTER_SQL = f"""
+SELECT src_file, line_no, EmployeeID, LastName, FirstName FROM (
+  SELECT e.src_file, e.line_no, {_int(_na('e.employee_id'), 'INTEGER')} AS EmployeeID,
+         {_title_duck(_na('e.last_name'))} AS LastName, {_title_duck(_na('e.first_name'))} AS FirstName,
+         row_number() OVER (PARTITION BY e.src_file, {_int(_na('e.employee_id'), 'INTEGER')} ORDER BY e.line_no) AS rk
+  FROM employee_master e JOIN pay_files f ON f.src_file = e.src_file AND f.kind = 'employee_master'
+   AND list_contains(f.header, 'EmployeeID') AND list_contains(f.header, 'LastName') AND list_contains(f.header, 'FirstName')
+) WHERE rk = 1
+"""
+
+NULL_PROFILE_SQL = (
+    "WITH lines AS (SELECT src_file, "
+    + ", ".join(f"{_canon_expr(c)} AS {c}" for c in _CANON)
+    + " FROM pay_records), per AS (SELECT src_file, COUNT(*) AS rows, "
+    + ", ".join(f"COUNT(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in _CANON)
+    + " FROM lines GROUP BY src_file) "
+    + " UNION ALL ".join(
+        f"SELECT src_file, '{c}' AS column, n_{c} AS nulls, rows, n_{c} * 100.0 / rows AS null_pct FROM per" for c in _CANON
+    )
+    + " UNION ALL SELECT src_file, '__total__', "
+    + " + ".join(f"n_{c}" for c in _CANON)
+    + ", rows, CAST(NULL AS DOUBLE) FROM per"
+)

@@ -14,6 +14,17 @@ CASES = {
     "fiscal_year_mode": (jobs.fiscal_year_mode, reports_sql.FISCAL_YEAR_MODE_SQL),
     "file_row_counts": (jobs.file_row_counts, reports_sql.FILE_ROW_COUNTS_SQL),
     "truncate_varchar": (jobs.truncate_varchar, reports_sql.TRUNCATE_VARCHAR_SQL),
+    "na_token_scan": (jobs.na_token_scan, reports_sql.NA_TOKEN_SCAN_SQL),
+    "abs_measures": (jobs.abs_measures, reports_sql.ABS_MEASURES_SQL),
+    "title_case_names": (jobs.title_case_names, reports_sql.TITLE_CASE_NAMES_SQL),
+    "initcap_names": (jobs.initcap_names, reports_sql.INITCAP_NAMES_SQL),
+    "parse_start_dates": (jobs.parse_start_dates, reports_sql.PARSE_START_DATES_SQL),
+    "header_drift_report": (jobs.header_drift_report, reports_sql.HEADER_DRIFT_REPORT_SQL),
+    "route_master_files": (jobs.route_master_files_job, reports_sql.ROUTE_MASTER_FILES_SQL),
+    "duplicate_master_keys": (jobs.duplicate_master_keys, reports_sql.DUPLICATE_MASTER_KEYS_SQL),
+    "dedup_master_keep_first": (jobs.dedup_master_keep_first, reports_sql.DEDUP_MASTER_KEEP_FIRST_SQL),
+    "clean_employee_master": (jobs.clean_employee_master, reports_sql.CLEAN_EMPLOYEE_MASTER_SQL),
+    "null_profile": (jobs.null_profile, reports_sql.NULL_PROFILE_SQL),
 }
 TABLES = ("pay_records", "pay_files", "employee_master", "agency_master", "title_master")
 
@@ -29,6 +40,6 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     got = [tuple(r) for r in job(spark, folder).collect()]
 
     def norm(r):
-        return tuple(None if v is None else str(v) for v in r)
+        return tuple(None if v is None else str(round(v, 9) if isinstance(v, float) else v) for v in r)
 
     assert collections.Counter(map(norm, got)) == collections.Counter(map(norm, want))
