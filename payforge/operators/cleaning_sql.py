@@ -156,3 +156,106 @@ CLEAN_PAYROLL_RECORDS_SQL = _build()
 
 # Kept cleaned lines before the per-file de-duplication, with landing time and line number.
 CLEAN_PAYROLL_LINES_SQL = _build(lineage=True)
+
+
+def _profile_sql() -> str:
+    cols = list(CANONICAL_COLUMNS)
+    line_cols = []
+    for c in cols:
+        if c == "AgencyID":
+            line_cols.append(f"COALESCE({_na('agency_id')}, {_na('agency_code')}) AS {c}")
+        else:
+            line_cols.append(f"{_na(RAW_COLUMNS[c])} AS {c}")
+    stats = ["COUNT(*) AS n_rows"] + [f"COUNT(*) FILTER (WHERE {c} IS NULL) AS nul_{c}" for c in cols]
+    stats += [f"COUNT(*) FILTER (WHERE {m} IS NOT NULL AND {_num(m)} IS NULL) AS bad_{m}" for m in MEASURES]
+    nulls = [
+        f"CASE WHEN list_contains(f.hdr, {_q(c)}) THEN COALESCE(s.nul_{c}, 0) ELSE COALESCE(s.n_rows, 0) END AS n_{c}"
+        for c in cols
+    ]
+    missing = "CASE " + " ".join(f"WHEN NOT list_contains(f.hdr, {_q(c)}) THEN {_q(c)}" for c in cols) + " END"
+    first_reject = "CASE " + " ".join(f"WHEN 10 * n_{c} > n_rows THEN {_q(c)}" for c in cols) + " END"
+    reject_pct = "CASE " + " ".join(f"WHEN 10 * n_{c} > n_rows THEN n_{c} * 100.0 / n_rows" for c in cols) + " END"
+    first_bad = "CASE " + " ".join(f"WHEN COALESCE(s.bad_{m}, 0) > 0 THEN {_q(m)}" for m in MEASURES) + " END"
+    return f"""
+files AS (
+  SELECT src_file, landed_at,
+         list_transform(header, lambda h: CASE WHEN h = 'AgencyCode' THEN 'AgencyID' ELSE h END) AS hdr
+  FROM pay_files WHERE kind = 'payroll'
+),
+lines AS (SELECT src_file, line_no, {', '.join(line_cols)} FROM pay_records),
+stats AS (SELECT src_file, {', '.join(stats)} FROM lines GROUP BY src_file),
+counted AS (
+  SELECT f.src_file, COALESCE(s.n_rows, 0) AS n_rows, {missing} AS missing_column, {first_bad} AS first_bad,
+         {', '.join(nulls)}
+  FROM files f LEFT JOIN stats s USING (src_file)
+),
+profile AS (
+  SELECT *, {first_reject} AS first_reject, {reject_pct} AS reject_pct,
+         CASE WHEN missing_column IS NOT NULL THEN 'missing_column' WHEN n_rows = 0 THEN 'empty'
+              WHEN {first_reject} IS NOT NULL THEN 'too_many_nulls' WHEN first_bad IS NOT NULL THEN 'bad_measure' END AS reason
+  FROM counted
+)
+"""
+
+
+PROFILE_CTES = _profile_sql()
+
+FILE_VERDICTS_SQL = f"""
+WITH {PROFILE_CTES}
+SELECT src_file, reason IS NULL AS accepted, reason,
+       CASE reason WHEN 'missing_column' THEN missing_column WHEN 'too_many_nulls' THEN first_reject
+                   WHEN 'bad_measure' THEN first_bad END AS column,
+       CASE WHEN reason = 'too_many_nulls' THEN reject_pct END AS null_pct
+FROM profile
+"""
+
+QUALITY_ALERTS_SQL = f"""
+WITH {PROFILE_CTES}
+SELECT src_file, CASE WHEN reason = 'empty' THEN 'FiscalYear' ELSE first_reject END AS column,
+       CASE WHEN reason = 'too_many_nulls' THEN reject_pct END AS null_pct,
+       'Data Quality Issue Detected in ' || CASE WHEN reason = 'empty' THEN 'FiscalYear' ELSE first_reject END AS subject
+FROM profile WHERE reason IN ('too_many_nulls', 'empty')
+"""
+
+NULL_TIER_PROFILE_SQL = f"""
+WITH {PROFILE_CTES}
+""" + " UNION ALL ".join(
+    f"SELECT src_file, {_q(c)} AS column, n_{c} AS nulls, n_rows AS rows, n_{c} * 100.0 / n_rows AS null_pct, "
+    f"CASE WHEN 20 * n_{c} <= n_rows THEN 'drop' WHEN 10 * n_{c} <= n_rows THEN 'fill' ELSE 'reject' END AS tier "
+    f"FROM profile WHERE n_rows > 0"
+    for c in CANONICAL_COLUMNS
+)
+
+SPLIT_STAR_SQL = f"""
+WITH clean AS ({CLEAN_PAYROLL_RECORDS_SQL})
+SELECT src_file, 'employee' AS feed, COUNT(*) AS rows FROM (
+  SELECT DISTINCT src_file, EmployeeID, FirstName, LastName, LeaveStatusasofJune30 FROM clean) GROUP BY src_file
+UNION ALL SELECT src_file, 'agency', COUNT(*) FROM (
+  SELECT DISTINCT src_file, AgencyID, AgencyName, AgencyStartDate FROM clean) GROUP BY src_file
+UNION ALL SELECT src_file, 'title', COUNT(*) FROM (SELECT DISTINCT src_file, TitleCode, TitleDescription FROM clean) GROUP BY src_file
+UNION ALL SELECT src_file, 'fact', COUNT(*) FROM (
+  SELECT DISTINCT src_file, PayrollNumber, EmployeeID, AgencyID, TitleCode, FiscalYear, BaseSalary, RegularHours,
+         RegularGrossPaid, OTHours, TotalOTPaid, TotalOtherPay, WorkLocationBorough FROM clean) GROUP BY src_file
+"""
+
+CLEANING_SUMMARY_SQL = f"""
+WITH {PROFILE_CTES},
+clean AS ({CLEAN_PAYROLL_RECORDS_SQL}),
+after AS (
+  SELECT src_file, COUNT(*) AS rows_after,
+         SUM({' + '.join(f'CASE WHEN {c} IS NULL THEN 1 ELSE 0 END' for c in CANONICAL_COLUMNS)}) AS remaining_nulls
+  FROM clean GROUP BY src_file
+)
+SELECT p.src_file, p.n_rows AS rows_before, COALESCE(a.rows_after, 0) AS rows_after,
+       p.n_rows - COALESCE(a.rows_after, 0) AS removed, COALESCE(a.remaining_nulls, 0) AS remaining_nulls
+FROM profile p LEFT JOIN after a USING (src_file) WHERE p.reason IS NULL
+"""
+
+SEQUENTIAL_PAYROLL_ID_SQL = f"""
+WITH lines_clean AS ({CLEAN_PAYROLL_LINES_SQL}),
+firsts AS (
+  SELECT src_file, MIN(line_no) AS line_no FROM lines_clean
+  GROUP BY src_file, {', '.join(CANONICAL_COLUMNS)}
+)
+SELECT src_file, line_no, row_number() OVER (PARTITION BY src_file ORDER BY line_no) AS seq FROM firsts
+"""

@@ -4,9 +4,16 @@ import duckdb
 import pytest
 
 from payforge import jobs
+from payforge.operators import cleaning_sql
 from payforge.plans import reports_sql
 
 CASES = {
+    "file_verdicts": (jobs.file_verdicts, cleaning_sql.FILE_VERDICTS_SQL),
+    "quality_alerts": (jobs.quality_alerts, cleaning_sql.QUALITY_ALERTS_SQL),
+    "null_tier_profile": (jobs.null_tier_profile, cleaning_sql.NULL_TIER_PROFILE_SQL),
+    "split_star": (jobs.split_star, cleaning_sql.SPLIT_STAR_SQL),
+    "cleaning_summary": (jobs.cleaning_summary, cleaning_sql.CLEANING_SUMMARY_SQL),
+    "sequential_payroll_id": (jobs.sequential_payroll_id, cleaning_sql.SEQUENTIAL_PAYROLL_ID_SQL),
     "headcount_by_agency_year": (jobs.headcount_by_agency_year, reports_sql.HEADCOUNT_BY_AGENCY_YEAR_SQL),
     "pay_basis_mix": (jobs.pay_basis_mix, reports_sql.PAY_BASIS_MIX_SQL),
     "coerce_numeric_keys": (jobs.coerce_numeric_keys, reports_sql.COERCE_NUMERIC_KEYS_SQL),
