@@ -36,7 +36,8 @@ def _title(expr: str) -> str:
     return f"array_to_string(list_transform(regexp_extract_all({expr}, '\\pL+|\\PL+'), lambda w: upper(w[1]) || lower(w[2:])), '')"
 
 
-def _build(lineage: bool = False) -> str:
+def _build(lineage: bool | None = False) -> str:
+    """Cleaned records (lineage False), cleaned lines with lineage (True) or only the CTEs (None)."""
     cols = list(CANONICAL_COLUMNS)
     line_cols = []
     for c in cols:
@@ -106,7 +107,11 @@ def _build(lineage: bool = False) -> str:
                 v = filled
         out.append(f"{v} AS {c}")
 
-    return f"""
+    fill_counts = []
+    for i, c in enumerate(cols):
+        if c in NUMERIC_COLUMNS:
+            fill_counts.append(f"COUNT(*) FILTER (WHERE {surv(i)} AND l.{c} IS NULL) AS filled_{c}")
+    ctes = f"""
 WITH files AS (
   SELECT src_file, landed_at,
          list_transform(header, lambda h: CASE WHEN h = 'AgencyCode' THEN 'AgencyID' ELSE h END) AS hdr
@@ -141,7 +146,14 @@ modes AS (
     SELECT src_file, yv, row_number() OVER (PARTITION BY src_file ORDER BY COUNT(*) DESC, yv ASC) AS rk
     FROM years WHERE yv IS NOT NULL GROUP BY src_file, yv
   ) WHERE rk = 1
+),
+fills AS (
+  SELECT l.src_file, {', '.join(fill_counts)} FROM lines l JOIN plan p USING (src_file) GROUP BY l.src_file
 )
+"""
+    if lineage is None:
+        return ctes
+    return ctes + f"""
 SELECT {"l.src_file, p.landed_at, l.line_no" if lineage else "DISTINCT l.src_file"}, {', '.join(out)}
 FROM lines l
 JOIN plan p USING (src_file)
@@ -157,6 +169,22 @@ CLEAN_PAYROLL_RECORDS_SQL = _build()
 # Kept cleaned lines before the per-file de-duplication, with landing time and line number.
 CLEAN_PAYROLL_LINES_SQL = _build(lineage=True)
 
+_POLICY_CTES = _build(lineage=None)
+
+FILL_NUMERIC_MEANS_SQL = _POLICY_CTES + " UNION ALL ".join(
+    f"SELECT p.src_file, {_q(c)} AS column, CAST(round(m.mean_{c}, 2) AS DECIMAL(10,2)) AS fill_value, "
+    f"x.filled_{c} AS filled FROM plan p JOIN means m USING (src_file) JOIN fills x USING (src_file) "
+    f"WHERE p.t_{c} = 'fill' AND p.bad_{c} = 0"
+    for c in NUMERIC_COLUMNS
+)
+
+REPAIR_FISCAL_YEAR_SQL = _POLICY_CTES + """
+SELECT y.src_file, y.yv AS original_year,
+       CASE WHEN y.yv < 1900 OR y.yv > 2100 THEN mo.mode_year ELSE y.yv END AS repaired_year, COUNT(*) AS rows
+FROM years y LEFT JOIN modes mo USING (src_file)
+GROUP BY y.src_file, y.yv, mo.mode_year
+"""
+
 
 def _profile_sql() -> str:
     cols = list(CANONICAL_COLUMNS)

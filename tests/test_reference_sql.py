@@ -8,6 +8,8 @@ from payforge.operators import cleaning_sql
 from payforge.plans import reports_sql
 
 CASES = {
+    "fill_numeric_means": (jobs.fill_numeric_means, cleaning_sql.FILL_NUMERIC_MEANS_SQL),
+    "repair_fiscal_year": (jobs.repair_fiscal_year, cleaning_sql.REPAIR_FISCAL_YEAR_SQL),
     "file_verdicts": (jobs.file_verdicts, cleaning_sql.FILE_VERDICTS_SQL),
     "quality_alerts": (jobs.quality_alerts, cleaning_sql.QUALITY_ALERTS_SQL),
     "null_tier_profile": (jobs.null_tier_profile, cleaning_sql.NULL_TIER_PROFILE_SQL),
