@@ -20,6 +20,13 @@ def _na(c: str) -> str:
     return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
 
 
+def _initcap(x: str) -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({x}, '[\\pL\\pN]+|[^\\pL\\pN]+'), "
+        f"lambda w: upper(w[1]) || lower(w[2:])), '')"
+    )
+
+
 def _key(part: str) -> str:
     return (
         f"CASE WHEN {part} IS NULL THEN 'n' "
@@ -40,13 +47,42 @@ master_agency AS (
    AND list_contains(f.header, 'AgencyID') AND list_contains(f.header, 'AgencyName')
 ),
 staged_agency AS (
-  SELECT 0 AS origin, landed_at, src_file, line_no, AgencyID, AgencyName FROM (
+  SELECT 0 AS origin, landed_at, src_file, line_no, AgencyID, AgencyName, CAST(NULL AS DATE) AS AgencyStartDate FROM (
     SELECT *, row_number() OVER (PARTITION BY src_file, AgencyID ORDER BY line_no) AS rk FROM master_agency
   ) WHERE rk = 1
   UNION ALL
-  SELECT 1, landed_at, src_file, MIN(line_no), AgencyID, AgencyName
+  SELECT 1, landed_at, src_file, MIN(line_no), AgencyID, AgencyName, AgencyStartDate
   FROM clean GROUP BY landed_at, src_file, AgencyID, AgencyName, AgencyStartDate
 ),
+master_title AS (
+  SELECT t.src_file, f.landed_at, t.line_no,
+         TRY_CAST(round(TRY_CAST(TRIM({_na('t.title_code')}) AS DECIMAL(38,6)), 0) AS INTEGER) AS TitleCode,
+         {_na('t.title_description')} AS TitleDescription
+  FROM title_master t
+  JOIN pay_files f ON f.src_file = t.src_file AND f.kind = 'title_master'
+   AND list_contains(f.header, 'TitleCode') AND list_contains(f.header, 'TitleDescription')
+),
+staged_title AS (
+  SELECT 0 AS origin, landed_at, src_file, line_no, TitleCode, TitleDescription FROM (
+    SELECT *, row_number() OVER (PARTITION BY src_file, TitleCode ORDER BY line_no) AS rk FROM master_title
+  ) WHERE rk = 1
+  UNION ALL
+  SELECT 1, landed_at, src_file, MIN(line_no), TitleCode, TitleDescription
+  FROM clean GROUP BY landed_at, src_file, TitleCode, TitleDescription
+),
+dim_agency AS (
+  SELECT AgencyID, {_initcap('AgencyName')} AS AgencyName, COALESCE(AgencyStartDate, DATE '1900-01-01') AS AgencyStartDate
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY AgencyID ORDER BY origin, landed_at, src_file, line_no) AS rk
+    FROM staged_agency WHERE AgencyID IS NOT NULL
+  ) WHERE rk = 1
+),
+dim_title AS (
+  SELECT TitleCode, COALESCE(TitleDescription, '') AS TitleDescription FROM (
+    SELECT *, row_number() OVER (PARTITION BY TitleCode ORDER BY origin, landed_at, src_file, line_no) AS rk
+    FROM staged_title WHERE TitleCode IS NOT NULL
+  ) WHERE rk = 1
+),
 agencies AS (
   SELECT AgencyID, AgencyName FROM (
     SELECT *, row_number() OVER (PARTITION BY AgencyID ORDER BY origin, landed_at, src_file, line_no) AS rk
@@ -153,3 +189,45 @@ MULTI_AGENCY_EMPLOYEES_SQL = _with(
 FROM fact WHERE EmployeeID IS NOT NULL AND AgencyID IS NOT NULL AND FiscalYear IS NOT NULL
 GROUP BY EmployeeID, FiscalYear HAVING COUNT(DISTINCT AgencyID) >= 2"""
 )
+
+BUILD_DIM_AGENCY_SQL = _with("SELECT * FROM dim_agency")
+
+BUILD_DIM_TITLE_SQL = _with("SELECT * FROM dim_title")
+
+TITLE_OVERTIME_SUMMARY_SQL = _with(
+    """SELECT f.TitleCode, t.TitleDescription, f.FiscalYear, f.ot_hours, f.ot_paid, f.employees FROM (
+  SELECT TitleCode, FiscalYear, CAST(SUM(OTHours) AS DECIMAL(20,2)) AS ot_hours,
+         CAST(SUM(TotalOTPaid) AS DECIMAL(20,2)) AS ot_paid, COUNT(DISTINCT EmployeeID) AS employees
+  FROM fact WHERE TitleCode IS NOT NULL GROUP BY TitleCode, FiscalYear
+) f LEFT JOIN dim_title t ON t.TitleCode = f.TitleCode"""
+)
+
+AGENCY_OVERTIME_YOY_SQL = _with(
+    """SELECT c.AgencyID, c.FiscalYear, c.TotalOTPaid, p.TotalOTPaid AS prev_ot,
+       CASE WHEN p.TotalOTPaid <> 0
+            THEN (CAST(c.TotalOTPaid AS DOUBLE) - CAST(p.TotalOTPaid AS DOUBLE)) / CAST(p.TotalOTPaid AS DOUBLE) * 100 END
+         AS change_pct
+FROM mart c LEFT JOIN mart p ON p.AgencyID = c.AgencyID AND p.FiscalYear = c.FiscalYear - 1
+WHERE c.FiscalYear IS NOT NULL"""
+)
+
+FISCAL_YEAR_DATE_LOOKUP_SQL = _with(
+    """SELECT f.FiscalYear, y.DateID, COUNT(*) AS rows
+FROM (SELECT DISTINCT PayrollNumber, EmployeeID, AgencyID, TitleCode, FiscalYear, BaseSalary, RegularHours,
+             RegularGrossPaid, OTHours, TotalOTPaid, TotalOtherPay, WorkLocationBorough
+      FROM clean WHERE PayrollNumber IS NOT NULL) f
+LEFT JOIN year_start y ON y.FiscalYear = f.FiscalYear
+GROUP BY f.FiscalYear, y.DateID"""
+)
+
+FACT_CONTENT_KEY_SQL = _with(
+    """SELECT md5(concat_ws('|', """ + ", ".join(_key(f"r.{c}") for c in FACT_FEED) + """)) AS PayrollID, COUNT(*) AS copies
+FROM (
+  SELECT DISTINCT src_file, """ + ", ".join(c for c in FACT_FEED if c != "WorkLocationBorough") + """,
+         WorkLocationBorough AS raw_borough
+  FROM clean
+) s, LATERAL (SELECT s.PayrollNumber, s.EmployeeID, s.AgencyID, s.TitleCode, s.FiscalYear, s.BaseSalary, s.RegularHours,
+                     s.RegularGrossPaid, s.OTHours, s.TotalOTPaid, s.TotalOtherPay,
+                     substring(s.raw_borough, 1, 20) AS WorkLocationBorough) r
+GROUP BY 1"""
+)

@@ -7,6 +7,12 @@ from payforge import jobs
 from payforge.plans import warehouse_sql as W
 
 CASES = {
+    "build_dim_agency": (jobs.build_dim_agency, W.BUILD_DIM_AGENCY_SQL),
+    "build_dim_title": (jobs.build_dim_title, W.BUILD_DIM_TITLE_SQL),
+    "title_overtime_summary": (jobs.title_overtime_summary, W.TITLE_OVERTIME_SUMMARY_SQL),
+    "agency_overtime_yoy": (jobs.agency_overtime_yoy, W.AGENCY_OVERTIME_YOY_SQL),
+    "fiscal_year_date_lookup": (jobs.fiscal_year_date_lookup, W.FISCAL_YEAR_DATE_LOOKUP_SQL),
+    "fact_content_key": (jobs.fact_content_key, W.FACT_CONTENT_KEY_SQL),
     "payroll_by_agency_mart": (jobs.payroll_by_agency_mart, W.PAYROLL_BY_AGENCY_MART_SQL),
     "filter_fiscal_year": (jobs.filter_fiscal_year, W.FILTER_FISCAL_YEAR_SQL),
     "overtime_share_report": (jobs.overtime_share_report, W.OVERTIME_SHARE_REPORT_SQL),
