@@ -202,3 +202,47 @@ NULL_PROFILE_SQL = (
     + " + ".join(f"n_{c}" for c in _CANON)
     + ", rows, CAST(NULL AS DOUBLE) FROM per"
 )
+
+
+def _run_metrics_sql() -> str:
+    from payforge.operators.cleaning_sql import FILE_VERDICTS_SQL
+
+    master_missing = " + ".join(
+        f"CASE WHEN {c} IS NULL OR {c} IN ({_TOKENS}) THEN 1 ELSE 0 END" for c in ("employee_id", "last_name", "first_name")
+    )
+    agency_missing = " + ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({_TOKENS}) THEN 1 ELSE 0 END" for c in ("agency_id", "agency_name"))
+    title_missing = " + ".join(
+        f"CASE WHEN {c} IS NULL OR {c} IN ({_TOKENS}) THEN 1 ELSE 0 END" for c in ("title_code", "title_description")
+    )
+    pay_missing = " + ".join(f"CASE WHEN {_canon_expr(c)} IS NULL THEN 1 ELSE 0 END" for c in _CANON)
+    fact_cols = "PayrollNumber, EmployeeID, AgencyID, TitleCode, FiscalYear, " + ", ".join(_MEASURES) + ", WorkLocationBorough"
+    return f"""
+WITH m AS (
+  SELECT src_file, {_int(_na('employee_id'))} AS k, {master_missing} AS miss, 'e' AS t FROM employee_master
+  UNION ALL SELECT src_file, {_int(_na('agency_id'))}, {agency_missing}, 'a' FROM agency_master
+  UNION ALL SELECT src_file, {_int(_na('title_code'))}, {title_missing}, 't' FROM title_master
+),
+m_dups AS (SELECT COUNT(DISTINCT t || src_file) AS n FROM (SELECT t, src_file, k FROM m GROUP BY t, src_file, k HAVING COUNT(*) > 1)),
+clean AS ({CLEAN_PAYROLL_RECORDS_SQL}),
+staged_master AS (
+  SELECT COUNT(*) AS n FROM (
+    SELECT DISTINCT t, m.src_file, k FROM m JOIN pay_files f ON f.src_file = m.src_file AND f.kind LIKE '%_master'
+  )
+),
+verdicts AS ({FILE_VERDICTS_SQL})
+SELECT 'master' AS scope, 'files' AS metric, (SELECT COUNT(*) FROM pay_files WHERE kind LIKE '%_master') AS value
+UNION ALL SELECT 'master', 'rows_extracted', (SELECT COUNT(*) FROM m)
+UNION ALL SELECT 'master', 'missing_values', (SELECT SUM(miss) FROM m)
+UNION ALL SELECT 'master', 'rows_cleaned', (SELECT n FROM staged_master)
+UNION ALL SELECT 'master', 'rows_staged', (SELECT n FROM staged_master)
+UNION ALL SELECT 'master', 'issues', (SELECT n FROM m_dups)
+UNION ALL SELECT 'transaction', 'files', (SELECT COUNT(*) FROM pay_files WHERE kind = 'payroll')
+UNION ALL SELECT 'transaction', 'rows_extracted', (SELECT COUNT(*) FROM pay_records)
+UNION ALL SELECT 'transaction', 'missing_values', (SELECT SUM({pay_missing}) FROM pay_records)
+UNION ALL SELECT 'transaction', 'rows_cleaned', (SELECT COUNT(*) FROM clean)
+UNION ALL SELECT 'transaction', 'rows_staged', (SELECT COUNT(*) FROM (SELECT DISTINCT src_file, {fact_cols} FROM clean))
+UNION ALL SELECT 'transaction', 'issues', (SELECT COUNT(*) FROM verdicts WHERE NOT accepted)
+"""
+
+
+RUN_METRICS_SQL = _run_metrics_sql()

@@ -8,6 +8,7 @@ from payforge.operators import cleaning_sql
 from payforge.plans import reports_sql
 
 CASES = {
+    "run_metrics": (jobs.run_metrics, reports_sql.RUN_METRICS_SQL),
     "fill_numeric_means": (jobs.fill_numeric_means, cleaning_sql.FILL_NUMERIC_MEANS_SQL),
     "repair_fiscal_year": (jobs.repair_fiscal_year, cleaning_sql.REPAIR_FISCAL_YEAR_SQL),
     "file_verdicts": (jobs.file_verdicts, cleaning_sql.FILE_VERDICTS_SQL),
