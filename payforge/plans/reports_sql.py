@@ -246,3 +246,65 @@ UNION ALL SELECT 'transaction', 'issues', (SELECT COUNT(*) FROM verdicts WHERE N
 
 
 RUN_METRICS_SQL = _run_metrics_sql()
+
+
+def _clean_reports() -> dict[str, str]:
+    from payforge.operators.cleaning_sql import CLEAN_PAYROLL_LINES_SQL
+
+    records = f"(SELECT DISTINCT * EXCLUDE (line_no) FROM ({CLEAN_PAYROLL_LINES_SQL}))"
+    out = {}
+    out["EMPLOYEE_ATTRIBUTE_CONFLICTS_SQL"] = f"""
+SELECT EmployeeID, COUNT(DISTINCT {{'f': FirstName, 'l': LastName}}) AS name_variants,
+       COUNT(DISTINCT AgencyStartDate) AS start_date_variants
+FROM ({CLEAN_PAYROLL_RECORDS_SQL}) WHERE EmployeeID IS NOT NULL
+GROUP BY EmployeeID
+HAVING COUNT(DISTINCT {{'f': FirstName, 'l': LastName}}) > 1 OR COUNT(DISTINCT AgencyStartDate) > 1
+"""
+    out["LEAVE_STATUS_CHANGES_SQL"] = f"""
+SELECT EmployeeID, list_sort(list(DISTINCT LeaveStatusasofJune30)) AS statuses,
+       COALESCE(list_sort(list(DISTINCT FiscalYear) FILTER (WHERE FiscalYear IS NOT NULL)), []) AS years
+FROM ({CLEAN_PAYROLL_RECORDS_SQL}) WHERE EmployeeID IS NOT NULL AND LeaveStatusasofJune30 IS NOT NULL
+GROUP BY EmployeeID HAVING COUNT(DISTINCT LeaveStatusasofJune30) >= 2
+"""
+    out["RESTATED_AGENCY_YEARS_SQL"] = f"""
+SELECT AgencyID, FiscalYear, COUNT(*) AS late_rows, CAST(SUM(RegularGrossPaid) AS DECIMAL(20,2)) AS late_gross,
+       COUNT(DISTINCT src_file) AS late_files
+FROM {records} r
+WHERE AgencyID IS NOT NULL AND FiscalYear IS NOT NULL AND landed_at >= make_timestamp(FiscalYear + 1, 7, 1, 0, 0, 0)
+GROUP BY AgencyID, FiscalYear
+"""
+    parts = []
+    for entity, key, table, raw in (
+        ("employee", "EmployeeID", "employee_master", "employee_id"),
+        ("agency", "AgencyID", "agency_master", "agency_id"),
+        ("title", "TitleCode", "title_master", "title_code"),
+    ):
+        parts.append(f"""
+SELECT '{entity}' AS entity,
+       (SELECT COUNT(DISTINCT {key}) FROM ({CLEAN_PAYROLL_RECORDS_SQL})) AS payroll_keys,
+       (SELECT COUNT(DISTINCT {_int(_na(raw))}) FROM {table}) AS master_keys,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT CAST({key} AS BIGINT) AS k FROM ({CLEAN_PAYROLL_RECORDS_SQL}) WHERE {key} IS NOT NULL) p
+         WHERE k IN (SELECT {_int(_na(raw))} FROM {table} WHERE {_int(_na(raw))} IS NOT NULL)) AS matched""")
+    out["MASTER_COVERAGE_SQL"] = (
+        "SELECT entity, payroll_keys, master_keys, matched, "
+        "CASE WHEN payroll_keys > 0 THEN matched * 100.0 / payroll_keys END AS coverage_pct FROM ("
+        + " UNION ALL ".join(parts)
+        + ")"
+    )
+    fields = ", ".join(RAW_VALUE_FIELDS)
+    out["CROSS_FILE_DUPLICATES_SQL"] = f"""
+WITH dc AS (SELECT DISTINCT src_file, {fields} FROM pay_records),
+ids AS (SELECT src_file, dense_rank() OVER (ORDER BY {fields}) AS cid FROM dc)
+SELECT a.src_file AS file_a, b.src_file AS file_b, COUNT(*) AS shared
+FROM ids a JOIN ids b ON a.cid = b.cid AND a.src_file < b.src_file
+GROUP BY a.src_file, b.src_file
+"""
+    out["MEASURE_STATS_SQL"] = " UNION ALL ".join(
+        f"SELECT src_file, '{m}' AS measure, AVG(CAST({m} AS DOUBLE)) AS mean, STDDEV_SAMP(CAST({m} AS DOUBLE)) AS stddev "
+        f"FROM ({CLEAN_PAYROLL_LINES_SQL}) GROUP BY src_file"
+        for m in _MEASURES
+    )
+    return out
+
+
+globals().update(_clean_reports())

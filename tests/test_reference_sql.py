@@ -8,6 +8,12 @@ from payforge.operators import cleaning_sql
 from payforge.plans import reports_sql
 
 CASES = {
+    "employee_attribute_conflicts": (jobs.employee_attribute_conflicts, reports_sql.EMPLOYEE_ATTRIBUTE_CONFLICTS_SQL),
+    "leave_status_changes": (jobs.leave_status_changes, reports_sql.LEAVE_STATUS_CHANGES_SQL),
+    "restated_agency_years": (jobs.restated_agency_years, reports_sql.RESTATED_AGENCY_YEARS_SQL),
+    "master_coverage": (jobs.master_coverage, reports_sql.MASTER_COVERAGE_SQL),
+    "cross_file_duplicates": (jobs.cross_file_duplicates, reports_sql.CROSS_FILE_DUPLICATES_SQL),
+    "measure_stats": (jobs.measure_stats, reports_sql.MEASURE_STATS_SQL),
     "run_metrics": (jobs.run_metrics, reports_sql.RUN_METRICS_SQL),
     "fill_numeric_means": (jobs.fill_numeric_means, cleaning_sql.FILL_NUMERIC_MEANS_SQL),
     "repair_fiscal_year": (jobs.repair_fiscal_year, cleaning_sql.REPAIR_FISCAL_YEAR_SQL),
@@ -50,6 +56,7 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     got = [tuple(r) for r in job(spark, folder).collect()]
 
     def norm(r):
-        return tuple(None if v is None else str(round(v, 9) if isinstance(v, float) else v) for v in r)
+        # Doubles are compared to nine significant digits; everything else as text.
+        return tuple(None if v is None else ("%.9g" % v if isinstance(v, float) else str(v)) for v in r)
 
     assert collections.Counter(map(norm, got)) == collections.Counter(map(norm, want))

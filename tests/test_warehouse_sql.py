@@ -32,7 +32,7 @@ def norm(r):
     out = []
     for v in r:
         if isinstance(v, float):
-            v = round(v, 9)
+            v = "%.9g" % v
         out.append(None if v is None else str(v))
     return tuple(out)
 
