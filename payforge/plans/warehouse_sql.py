@@ -20,6 +20,10 @@ def _na(c: str) -> str:
     return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
 
 
+def _title(x: str) -> str:
+    return f"array_to_string(list_transform(regexp_extract_all({x}, '\\pL+|\\PL+'), lambda w: upper(w[1]) || lower(w[2:])), '')"
+
+
 def _initcap(x: str) -> str:
     return (
         f"array_to_string(list_transform(regexp_extract_all({x}, '[\\pL\\pN]+|[^\\pL\\pN]+'), "
@@ -70,6 +74,43 @@ staged_title AS (
   SELECT 1, landed_at, src_file, MIN(line_no), TitleCode, TitleDescription
   FROM clean GROUP BY landed_at, src_file, TitleCode, TitleDescription
 ),
+master_employee AS (
+  SELECT e.src_file, f.landed_at, e.line_no,
+         TRY_CAST(round(TRY_CAST(TRIM({_na('e.employee_id')}) AS DECIMAL(38,6)), 0) AS INTEGER) AS EmployeeID,
+         {_title(_na('e.first_name'))} AS FirstName, {_title(_na('e.last_name'))} AS LastName
+  FROM employee_master e
+  JOIN pay_files f ON f.src_file = e.src_file AND f.kind = 'employee_master'
+   AND list_contains(f.header, 'EmployeeID') AND list_contains(f.header, 'LastName') AND list_contains(f.header, 'FirstName')
+),
+staged_employee AS (
+  SELECT 0 AS origin, landed_at, src_file, line_no, EmployeeID, FirstName, LastName,
+         CAST(NULL AS VARCHAR) AS LeaveStatusasofJune30 FROM (
+    SELECT *, row_number() OVER (PARTITION BY src_file, EmployeeID ORDER BY line_no) AS rk FROM master_employee
+  ) WHERE rk = 1
+  UNION ALL
+  SELECT 1, landed_at, src_file, MIN(line_no), EmployeeID, FirstName, LastName, LeaveStatusasofJune30
+  FROM clean GROUP BY landed_at, src_file, EmployeeID, FirstName, LastName, LeaveStatusasofJune30
+),
+employee_rows AS (
+  SELECT CAST(EmployeeID AS BIGINT) AS EmployeeID, {_initcap('FirstName')} AS FirstName, {_initcap('LastName')} AS LastName,
+         substring(COALESCE(LeaveStatusasofJune30, ''), 1, 10) AS LeaveStatusasofJune30
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY EmployeeID ORDER BY origin, landed_at, src_file, line_no) AS rk
+    FROM staged_employee WHERE EmployeeID IS NOT NULL
+  ) WHERE rk = 1
+),
+prior_dim AS (
+  SELECT CAST(employee_id AS BIGINT) AS EmployeeID, first_name AS FirstName, last_name AS LastName,
+         leave_status AS LeaveStatusasofJune30, loaded_at
+  FROM prior_employees
+),
+dim_employee AS (
+  SELECT EmployeeID, FirstName, LastName, LeaveStatusasofJune30 FROM prior_dim
+  UNION ALL
+  SELECT * FROM employee_rows
+  WHERE EmployeeID NOT IN (SELECT EmployeeID FROM prior_dim WHERE EmployeeID IS NOT NULL)
+),
+staged_fact AS (SELECT DISTINCT src_file, {_FACT} FROM clean),
 dim_agency AS (
   SELECT AgencyID, {_initcap('AgencyName')} AS AgencyName, COALESCE(AgencyStartDate, DATE '1900-01-01') AS AgencyStartDate
   FROM (
@@ -231,3 +272,152 @@ FROM (
                      substring(s.raw_borough, 1, 20) AS WorkLocationBorough) r
 GROUP BY 1"""
 )
+
+BUILD_DIM_EMPLOYEE_SQL = _with("SELECT * FROM dim_employee")
+
+INGEST_PAYROLL_FILES_SQL = _with("SELECT * FROM staged_fact")
+
+FACT_TABLE_LAYOUT_SQL = _with("SELECT * FROM fact WHERE FiscalYear = 2020")
+
+NEW_KEYS_NOT_EXISTS_SQL = _with(
+    """SELECT DISTINCT CAST(EmployeeID AS BIGINT) AS EmployeeID FROM staged_employee s
+WHERE NOT EXISTS (SELECT 1 FROM prior_employees p WHERE p.employee_id = s.EmployeeID)"""
+)
+
+NEW_KEYS_NOT_IN_SQL = _with(
+    """SELECT DISTINCT CAST(EmployeeID AS BIGINT) AS EmployeeID FROM staged_employee
+WHERE EmployeeID NOT IN (SELECT employee_id FROM prior_employees)"""
+)
+
+MERGE_EMPLOYEE_UPSERT_SQL = _with(
+    """SELECT * FROM prior_dim WHERE EmployeeID IS NULL OR EmployeeID NOT IN (SELECT EmployeeID FROM employee_rows)
+UNION ALL SELECT *, CAST(NULL AS TIMESTAMP) AS loaded_at FROM employee_rows"""
+)
+
+MERGE_AGENCY_TOTALS_SQL = _with(
+    """SELECT CAST(agency_id AS BIGINT) AS AgencyID, agency_name AS AgencyName, CAST(fiscal_year AS INTEGER) AS FiscalYear,
+       CAST(total_base_salary AS DECIMAL(20,2)), CAST(total_regular_gross_paid AS DECIMAL(20,2)),
+       CAST(total_ot_hours AS DECIMAL(20,2)), CAST(total_ot_paid AS DECIMAL(20,2)), CAST(total_other_pay AS DECIMAL(20,2)),
+       CAST(total_supplemental_pay AS DECIMAL(20,2)), CAST(total_employees AS BIGINT)
+FROM prior_agency_totals p
+WHERE NOT EXISTS (SELECT 1 FROM mart m WHERE m.AgencyID = p.agency_id AND m.FiscalYear IS NOT DISTINCT FROM p.fiscal_year)
+UNION ALL SELECT CAST(AgencyID AS BIGINT), AgencyName, FiscalYear, TotalBaseSalary, TotalRegularGrossPaid, TotalOTHours,
+       TotalOTPaid, TotalOtherPay, TotalSupplementalPay, TotalEmployees FROM mart"""
+)
+
+_FIRST_TITLE = """(SELECT TitleCode, COALESCE(TitleDescription, '') AS TitleDescription FROM (
+    SELECT *, row_number() OVER (PARTITION BY TitleCode ORDER BY landed_at, src_file, line_no) AS rk
+    FROM staged_title WHERE origin = {origin} AND TitleCode IS NOT NULL) WHERE rk = 1)"""
+
+INCREMENTAL_DIM_LOAD_SQL = _with(
+    f"""SELECT * FROM {_FIRST_TITLE.format(origin=0)}
+UNION ALL SELECT * FROM {_FIRST_TITLE.format(origin=1)} p
+WHERE p.TitleCode NOT IN (SELECT TitleCode FROM {_FIRST_TITLE.format(origin=0)})"""
+)
+
+CHECK_NOT_NULL_SQL = _with(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {src}"
+        for t, src, cols in (
+            ("dim_employee", "dim_employee", ("EmployeeID", "FirstName", "LastName", "LeaveStatusasofJune30")),
+            ("dim_agency", "dim_agency", ("AgencyID", "AgencyName", "AgencyStartDate")),
+            ("dim_title", "dim_title", ("TitleCode", "TitleDescription")),
+            ("fact_payroll", "fact", ("PayrollID", "PayrollNumber", "EmployeeID", "AgencyID", "TitleCode", "DateID", *MEASURES)),
+            (
+                "payroll_aggregate_by_agency",
+                "mart",
+                ("AgencyID", "AgencyName", "FiscalYear", "TotalBaseSalary", "TotalRegularGrossPaid", "TotalOTHours",
+                 "TotalOTPaid", "TotalOtherPay", "TotalSupplementalPay", "TotalEmployees"),
+            ),
+        )
+        for c in cols
+    )
+)
+
+_OVERTIME = """(SELECT EmployeeID, AgencyID, TitleCode FROM fact GROUP BY EmployeeID, AgencyID, TitleCode)"""
+
+CHECK_UNIQUE_SQL = _with(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, concat_ws('|', {', '.join(f'CAST({k} AS VARCHAR)' for k in keys)}) AS key_value, "
+        f"COUNT(*) AS occurrences FROM {src} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)} "
+        f"GROUP BY {', '.join(keys)} HAVING COUNT(*) > 1"
+        for t, src, keys in (
+            ("dim_employee", "dim_employee", ("EmployeeID",)),
+            ("dim_agency", "dim_agency", ("AgencyID",)),
+            ("dim_title", "dim_title", ("TitleCode",)),
+            ("fact_payroll", "fact", ("PayrollID",)),
+            ("payroll_aggregate_by_agency", "mart", ("AgencyID", "FiscalYear")),
+            ("overtime_by_employee_and_agency", _OVERTIME, ("EmployeeID", "AgencyID", "TitleCode")),
+        )
+    )
+)
+
+CHECK_FOREIGN_KEYS_SQL = _with(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column, CAST(r.{c} AS BIGINT) AS key, COUNT(*) AS rows FROM {src} r "
+        f"WHERE r.{c} IS NOT NULL AND CAST(r.{c} AS BIGINT) NOT IN "
+        f"(SELECT CAST({dc} AS BIGINT) FROM {dim} WHERE {dc} IS NOT NULL) GROUP BY r.{c}"
+        for t, src, c, dim, dc in (
+            ("fact_payroll", "fact", "EmployeeID", "dim_employee", "EmployeeID"),
+            ("fact_payroll", "fact", "AgencyID", "dim_agency", "AgencyID"),
+            ("fact_payroll", "fact", "TitleCode", "dim_title", "TitleCode"),
+            ("fact_payroll", "fact", "DateID", "calendar", "DateID"),
+            ("payroll_aggregate_by_agency", "mart", "AgencyID", "dim_agency", "AgencyID"),
+            ("overtime_by_employee_and_agency", _OVERTIME, "EmployeeID", "dim_employee", "EmployeeID"),
+            ("overtime_by_employee_and_agency", _OVERTIME, "AgencyID", "dim_agency", "AgencyID"),
+        )
+    )
+)
+
+OVERTIME_OUTLIER_RECORDS_SQL = _with(
+    """SELECT f.PayrollID, f.EmployeeID, f.AgencyID, f.FiscalYear, f.TotalOTPaid,
+       (CAST(f.TotalOTPaid AS DOUBLE) - n.mean) / n.sd AS z
+FROM fact f JOIN (
+  SELECT AgencyID, FiscalYear, AVG(CAST(TotalOTPaid AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(TotalOTPaid AS DOUBLE)) AS sd
+  FROM fact WHERE AgencyID IS NOT NULL AND FiscalYear IS NOT NULL AND TotalOTPaid IS NOT NULL
+  GROUP BY AgencyID, FiscalYear HAVING COUNT(*) >= 30
+) n ON n.AgencyID = f.AgencyID AND n.FiscalYear = f.FiscalYear
+WHERE n.sd > 0 AND CAST(f.TotalOTPaid AS DOUBLE) > n.mean + 3 * n.sd"""
+)
+
+_STAGED_COUNTS = """
+  SELECT 'staging_dim_employee' AS t, COUNT(*) AS n FROM staged_employee
+  UNION ALL SELECT 'staging_dim_agency', COUNT(*) FROM staged_agency
+  UNION ALL SELECT 'staging_dim_title', COUNT(*) FROM staged_title
+  UNION ALL SELECT 'staging_fact_payroll', COUNT(*) FROM staged_fact"""
+
+INGEST_MASTER_FILES_SQL = _with(
+    """SELECT 'staging_dim_employee' AS target_table, COUNT(*) AS rows_appended FROM staged_employee WHERE origin = 0
+UNION ALL SELECT 'staging_dim_agency', COUNT(*) FROM staged_agency WHERE origin = 0
+UNION ALL SELECT 'staging_dim_title', COUNT(*) FROM staged_title WHERE origin = 0"""
+)
+
+STAGE_APPEND_SQL = _with(
+    """SELECT 1 AS run, COUNT(*) AS rows FROM staged_employee WHERE origin = 0
+UNION ALL SELECT 2, 2 * COUNT(*) FROM staged_employee WHERE origin = 0"""
+)
+
+STAGE_REPLACE_SQL = _with(
+    "SELECT EmployeeID, FirstName, LastName, LeaveStatusasofJune30 FROM staged_employee WHERE origin = 0"
+)
+
+_MERGED_MART_ROWS = """(
+  SELECT agency_id, fiscal_year FROM prior_agency_totals p
+  WHERE NOT EXISTS (SELECT 1 FROM mart m WHERE m.AgencyID = p.agency_id AND m.FiscalYear IS NOT DISTINCT FROM p.fiscal_year)
+  UNION ALL SELECT AgencyID, FiscalYear FROM mart
+)"""
+
+RUN_PAYROLL_ETL_SQL = _with(
+    "SELECT t AS table_name, n AS rows FROM ("
+    + _STAGED_COUNTS
+    + f"""
+  UNION ALL SELECT 'dim_employee', COUNT(*) FROM dim_employee
+  UNION ALL SELECT 'dim_agency', COUNT(*) FROM dim_agency
+  UNION ALL SELECT 'dim_title', COUNT(*) FROM dim_title
+  UNION ALL SELECT 'dim_date', COUNT(*) FROM calendar
+  UNION ALL SELECT 'fact_payroll', COUNT(*) FROM fact
+  UNION ALL SELECT 'payroll_aggregate_by_agency', COUNT(*) FROM {_MERGED_MART_ROWS}
+  UNION ALL SELECT 'overtime_by_employee_and_agency', COUNT(*) FROM {_OVERTIME}
+)"""
+)
