@@ -287,3 +287,35 @@ firsts AS (
 )
 SELECT src_file, line_no, row_number() OVER (PARTITION BY src_file ORDER BY line_no) AS seq FROM firsts
 """
+
+_PROFILE_LINES = f"WITH {PROFILE_CTES}, tiers AS (SELECT src_file, " + ", ".join(
+    f"CASE WHEN 20 * n_{c} <= n_rows THEN 'drop' WHEN 10 * n_{c} <= n_rows THEN 'fill' ELSE 'reject' END AS t_{c}"
+    for c in CANONICAL_COLUMNS
+) + " FROM profile)\n"
+
+DROP_SPARSE_NULLS_SQL = _PROFILE_LINES + "SELECT l.src_file, l.line_no FROM lines l JOIN tiers t USING (src_file) WHERE " + " AND ".join(
+    f"(t.t_{c} <> 'drop' OR l.{c} IS NOT NULL)" for c in CANONICAL_COLUMNS
+)
+
+FILL_UNKNOWN_STRINGS_SQL = _PROFILE_LINES + " UNION ALL ".join(
+    f"SELECT l.src_file, l.line_no, {_q(c)} AS column FROM lines l JOIN tiers t USING (src_file) "
+    f"WHERE l.{c} IS NULL AND t.t_{c} = 'fill'"
+    for c in CANONICAL_COLUMNS
+    if c not in NUMERIC_COLUMNS
+)
+
+REPLACE_OUTLIER_MEASURES_SQL = f"""
+WITH rows AS ({CLEAN_PAYROLL_LINES_SQL}),
+stats AS (
+  SELECT src_file, {', '.join(f'AVG({m}) AS mean_{m}, STDDEV_SAMP(CAST({m} AS DOUBLE)) AS sd_{m}' for m in MEASURES)}
+  FROM rows GROUP BY src_file
+),
+flagged AS (
+  SELECT r.src_file, {', '.join(f'(r.{m} IS NOT NULL AND s.sd_{m} IS NOT NULL AND abs(CAST(r.{m} AS DOUBLE) - s.mean_{m}) > 2 * s.sd_{m}) AS far_{m}' for m in MEASURES)},
+         {', '.join(f'r.{m}' for m in MEASURES)}, {', '.join(f's.mean_{m}' for m in MEASURES)}
+  FROM rows r JOIN stats s USING (src_file)
+)
+SELECT src_file, {', '.join(f'CASE WHEN far_{m} THEN CAST(round(mean_{m}, 2) AS DECIMAL(10,2)) ELSE {m} END AS {m}' for m in MEASURES)},
+       CAST({' + '.join(f'CAST(far_{m} AS INTEGER)' for m in MEASURES)} AS INTEGER) AS replaced
+FROM flagged WHERE {' OR '.join(f'far_{m}' for m in MEASURES)}
+"""

@@ -308,3 +308,14 @@ GROUP BY a.src_file, b.src_file
 
 
 globals().update(_clean_reports())
+
+AGENCY_NAME_CONFLICTS_SQL = f"""
+WITH names AS (
+  SELECT {_int(_na('agency_id'))} AS AgencyID, upper(trim({_na('agency_name')})) AS name, TRUE AS m FROM agency_master
+  UNION ALL
+  SELECT {_int(f"COALESCE({_na('agency_id')}, {_na('agency_code')})")}, upper(trim({_na('agency_name')})), FALSE FROM pay_records
+)
+SELECT AgencyID, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names, bool_or(m) AS in_master
+FROM names WHERE AgencyID IS NOT NULL
+GROUP BY AgencyID HAVING COUNT(DISTINCT name) >= 2
+"""

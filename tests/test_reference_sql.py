@@ -8,6 +8,10 @@ from payforge.operators import cleaning_sql
 from payforge.plans import reports_sql
 
 CASES = {
+    "drop_sparse_nulls": (jobs.drop_sparse_nulls, cleaning_sql.DROP_SPARSE_NULLS_SQL),
+    "fill_unknown_strings": (jobs.fill_unknown_strings, cleaning_sql.FILL_UNKNOWN_STRINGS_SQL),
+    "replace_outlier_measures": (jobs.replace_outlier_measures, cleaning_sql.REPLACE_OUTLIER_MEASURES_SQL),
+    "agency_name_conflicts": (jobs.agency_name_conflicts, reports_sql.AGENCY_NAME_CONFLICTS_SQL),
     "employee_attribute_conflicts": (jobs.employee_attribute_conflicts, reports_sql.EMPLOYEE_ATTRIBUTE_CONFLICTS_SQL),
     "leave_status_changes": (jobs.leave_status_changes, reports_sql.LEAVE_STATUS_CHANGES_SQL),
     "restated_agency_years": (jobs.restated_agency_years, reports_sql.RESTATED_AGENCY_YEARS_SQL),
