@@ -125,10 +125,17 @@ def headcount_by_agency_year(records: DataFrame) -> DataFrame:
     return records.groupBy("AgencyID", "FiscalYear").agg(F.count_distinct("EmployeeID").cast("bigint").alias("employees"))
 
 
-def approx_headcount_by_agency(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct employees per agency and year (about 1% standard error)."""
+def approx_headcount_by_agency(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct employees per agency and year.
+
+    Uses the HLL sketch aggregate (Apache DataSketches), which keeps exact
+    hash coupons while a group is small and has about 0.8% standard error at
+    lgConfigK 14 when large.  The per-group sketches are built map-side and
+    merged, like any partial aggregate.
+    """
+    sketch = F.hll_sketch_agg(F.col("EmployeeID").cast("bigint"), lg_config_k)
     return records.groupBy("AgencyID", "FiscalYear").agg(
-        F.approx_count_distinct("EmployeeID", rsd).cast("double").alias("employees_est")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("employees_est")
     )
 
 
