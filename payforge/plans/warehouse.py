@@ -156,10 +156,12 @@ def fact_layout(facts: DataFrame) -> DataFrame:
     """Order fact rows for a FiscalYear-partitioned write, sorted by agency and employee.
 
     Range partitioning on (FiscalYear, AgencyID, EmployeeID) splits a large
-    year over several tasks while each task writes few year folders.
+    year over several tasks while each task writes few year folders.  The
+    number of ranges is left to the session (shuffle partitions), so adaptive
+    execution can merge small ranges; the sort within each range already
+    starts with the partition column, so the write adds no sort of its own.
     """
-    n = facts.sparkSession.sparkContext.defaultParallelism
-    return facts.repartitionByRange(n, "FiscalYear", "AgencyID", "EmployeeID").sortWithinPartitions(
+    return facts.repartitionByRange("FiscalYear", "AgencyID", "EmployeeID").sortWithinPartitions(
         "FiscalYear", "AgencyID", "EmployeeID"
     )
 
