@@ -471,10 +471,12 @@ def merge_employee_upsert(spark: SparkSession, folder: str, warehouse: Warehouse
         F.col("first_name").alias("FirstName"),
         F.col("last_name").alias("LastName"),
         F.col("leave_status").alias("LeaveStatusasofJune30"),
-        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        F.col("loaded_at"),
     )
     wh.append(prior, "dim_employee")
-    source = employee_rows(b.staged("employee")).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    # Updated and inserted rows leave loaded_at open, typed like the stored column.
+    stamp = prior.schema["loaded_at"].dataType
+    source = employee_rows(b.staged("employee")).withColumn("loaded_at", F.lit(None).cast(stamp))
     wh.upsert(source, "dim_employee", ["EmployeeID"])
     return wh.read("dim_employee").select("EmployeeID", "FirstName", "LastName", "LeaveStatusasofJune30", "loaded_at")
 
