@@ -81,15 +81,26 @@ class Warehouse:
             df = df.join(stored, on=keys, how="left_anti")
         return self.append(df, table, partition_by)
 
-    def upsert(self, df: DataFrame, table: str, keys: list[str], partition_by: list[str] | None = None) -> None:
+    def upsert(
+        self,
+        df: DataFrame,
+        table: str,
+        keys: list[str],
+        partition_by: list[str] | None = None,
+        *,
+        verify_keys: bool = True,
+    ) -> None:
         """Merge `df` into the table on `keys`, matching null-safely column by column.
 
         Matched rows are replaced whole, new keys inserted, other stored rows
-        kept.  A source with a repeated key is rejected.
+        kept.  A source with a repeated key is rejected; `verify_keys=False`
+        skips that check (one aggregation of the source) for sources grouped
+        on exactly these keys.
         """
-        dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
-        if dup:
-            raise DuplicateKeyError(f"merge source for {table} repeats a key of {keys}")
+        if verify_keys:
+            dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
+            if dup:
+                raise DuplicateKeyError(f"merge source for {table} repeats a key of {keys}")
         if self.exists(table):
             stored = self.read(table)
             src_keys = df.select(*keys)
