@@ -44,7 +44,10 @@ def landed_tables(spark, files):
 
 
 def line(**over):
-    """A clean 19-value payroll line, with named canonical columns overridden."""
+    """A clean 19-value payroll line, with named canonical columns overridden.
+
+    The names, agencies and amounts are made up for the tests.
+    """
     base = {
         "FiscalYear": "2021", "PayrollNumber": "1", "AgencyID": "10", "AgencyName": "PARKS", "EmployeeID": "1",
         "LastName": "DOE", "FirstName": "JO", "AgencyStartDate": "1/2/2010", "WorkLocationBorough": "BRONX",
