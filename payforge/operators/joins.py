@@ -11,8 +11,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from payforge.schemas import BROADCAST_MAX_ROWS
+from payforge.schemas import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -88,17 +89,33 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> C
     return cond
 
 
+def row_bytes(schema: T.StructType) -> int:
+    """A rough in-memory width of one row, for bounding what is broadcast."""
+    size = 0
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            size += 40
+        elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+            size += 200
+        elif isinstance(t, T.DecimalType):
+            size += 16
+        else:
+            size += 8
+    return size
+
+
 class SmallTable:
     """A materialized derived table with a proven row count.
 
     `side()` returns the table (or a filter or projection of it, which is no
-    larger) marked for broadcast when the count is within the bound; otherwise
-    it is joined by shuffle.
+    larger) marked for broadcast when its row count and estimated size are
+    within the bounds; otherwise it is joined by shuffle.
     """
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES):
         self.df, self.rows = materialize_counted(df)
-        self.small = self.rows <= max_rows
+        self.small = self.rows <= max_rows and self.rows * row_bytes(self.df.schema) <= max_bytes
 
     def side(self, view: DataFrame | None = None) -> DataFrame:
         d = self.df if view is None else view

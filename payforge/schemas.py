@@ -208,5 +208,7 @@ DEFAULT_START_DATE = "1900-01-01"
 # Fiscal years the agency mart accepts.
 ACCEPTED_YEARS = (2020, 2021, 2022, 2023)
 
-# Largest per-file or per-group side joined by broadcast; bigger sides shuffle.
+# Largest per-file or per-group side joined by broadcast (rows and estimated
+# bytes in memory); bigger sides are joined by shuffle.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024

@@ -109,3 +109,16 @@ def test_cross_file_duplicates_brute_force(spark, data_dir):
             if n:
                 want[(a, b)] = n
     assert got == want
+
+
+def test_small_table_broadcasts_only_within_bounds(spark):
+    from payforge.operators.joins import SmallTable, row_bytes
+
+    df = spark.range(100).selectExpr("id", "cast(id as string) AS s")
+    assert SmallTable(df).small
+    assert not SmallTable(df, max_rows=99).small
+    assert not SmallTable(df, max_bytes=100 * row_bytes(df.schema) - 1).small
+    # Only a side within the bounds carries a broadcast hint; a larger one is
+    # left to Spark's own size statistics.
+    assert "broadcast" in SmallTable(df).side()._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in SmallTable(df, max_rows=10).side()._jdf.queryExecution().logical().toString().lower()
