@@ -15,11 +15,14 @@ For each landed payroll file, alone:
    and district are upper-cased, start dates are parsed.
 4. Repeated rows are removed within the file.
 
-The work is three scans of the input and one shuffle of the rows: a per-file
-aggregate (counts and tiers), a per-file-and-year aggregate (fill means and
-the year mode), and the final projection with its de-duplication.  The two
-per-file tables are materialized and broadcast after a size check, so rows
-never shuffle by file and a very large file is spread over many tasks.
+The work is two scans of the input and one shuffle of the rows.  The first
+scan groups lines by file, null pattern (one bit per column) and integer
+year; that small table yields the per-file counts and tiers, and then the
+fill means and the year mode, because whether a line survives the drops of
+some set of columns is a test on its pattern.  The second scan is the final
+projection with its de-duplication.  The per-file tables are materialized
+and broadcast after a size check, so rows never shuffle by file and a very
+large file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payforge.functions import sql_text as S
-from payforge.operators.joins import SmallTable
+from payforge.operators.joins import SmallTable, materialize
 from payforge.operators.profiling import canonical_lines, file_profile, payroll_files
 from payforge.schemas import (
     BROADCAST_MAX_ROWS,
@@ -107,41 +110,82 @@ def cleaned_value(c: str) -> str:
     return f"abs({signed_measure(c)})"
 
 
-def _fill_means(lines: DataFrame, plan_side: DataFrame) -> DataFrame:
+def _bit(c: str) -> int:
+    return 1 << CANONICAL_COLUMNS.index(c)
+
+
+def pattern_counts(lines: DataFrame) -> DataFrame:
+    """Lines grouped by file, null pattern and integer fiscal year, with the sums the policy needs.
+
+    The null pattern has one bit per canonical column.  Per group: lines,
+    unreadable numbers per numeric column, and the sum and count of each
+    numeric column's values.  This one scan carries everything the per-file
+    tiers, fill means and year mode need: whether a line survives the drops
+    of some set of columns is a test on its pattern.  The grouping is
+    combined map-side, and the result is far smaller than the input.
+    """
+    mask = " + ".join(f"CASE WHEN {c} IS NULL THEN {_bit(c)} ELSE 0 END" for c in CANONICAL_COLUMNS)
+    aggs = ["COUNT(1) AS n"]
+    aggs += [f"COUNT_IF({S.bad_number(c)}) AS unreadable__{c}" for c in NUMERIC_COLUMNS]
+    aggs += [f"SUM({S.num(c)}) AS s__{c}" for c in NUMERIC_COLUMNS]
+    aggs += [f"COUNT({S.num(c)}) AS k__{c}" for c in NUMERIC_COLUMNS]
+    grouped = lines.select(
+        "src_file", F.expr(f"CAST({mask} AS INT) AS mask"), F.expr(f"{S.integer('FiscalYear')} AS y"), *NUMERIC_COLUMNS
+    )
+    return grouped.groupBy("src_file", "mask", "y").agg(*[F.expr(a) for a in aggs])
+
+
+def counts_from_patterns(patterns: DataFrame) -> DataFrame:
+    """Per-file counts in the layout of `line_counts`, from the pattern table."""
+    aggs = ["SUM(n) AS rows"]
+    aggs += [f"SUM(CASE WHEN (mask & {_bit(c)}) <> 0 THEN n ELSE 0 END) AS nulls__{c}" for c in CANONICAL_COLUMNS]
+    aggs += [f"SUM(unreadable__{c}) AS bad__{c}" for c in NUMERIC_COLUMNS]
+    aggs += ["SUM(s__FiscalYear) AS year_sum", "SUM(k__FiscalYear) AS year_count"]
+    return patterns.groupBy("src_file").agg(*[F.expr(a) for a in aggs])
+
+
+def _drop_bits(columns) -> str:
+    """SQL for the bits of the drop-tier columns among `columns` (per file, from the plan)."""
+    parts = [f"CASE WHEN tier__{c} = 'drop' THEN {_bit(c)} ELSE 0 END" for c in columns]
+    return "(" + " + ".join(parts) + ")" if parts else "0"
+
+
+def _fill_means(patterns: DataFrame, plan_side: DataFrame) -> DataFrame:
     """Per accepted file: fill value of each numeric column and the most frequent year.
 
-    A numeric column's mean covers rows non-null in every drop-tier column
+    A numeric column's mean covers lines non-null in every drop-tier column
     before it (its own drops and later ones do not count).  The year mode is
-    taken over kept rows after the year fill, impossible years included,
-    smallest year on ties.  Aggregated first by (file, year), which keeps the
-    partial aggregates small, then by file.
+    taken over kept lines after the year fill, impossible years included,
+    smallest year on ties.  Both come from the pattern table.
     """
-    rows = lines.join(plan_side, "src_file")
-    sel = [
-        "src_file",
-        f"CASE WHEN {kept_row()} THEN {key_value('FiscalYear')} END AS y",
-        f"{kept_row()} AS kept",
-    ]
+    g = patterns.drop(*[f"unreadable__{c}" for c in NUMERIC_COLUMNS]).join(plan_side, "src_file")
     numeric = [c for c in NUMERIC_COLUMNS if c != "FiscalYear"]
-    earlier: list[str] = []
-    for c in CANONICAL_COLUMNS:
-        if c in numeric:
-            sel.append(f"CASE WHEN {kept_after(earlier)} THEN {S.num(c)} END AS v__{c}")
-        earlier.append(c)
-    per_year = rows.select(*[F.expr(e) for e in sel]).groupBy("src_file", "y").agg(
-        F.expr("COUNT_IF(kept) AS n"),
-        *[F.expr(f"SUM(v__{c}) AS s__{c}") for c in numeric],
-        *[F.expr(f"COUNT(v__{c}) AS c__{c}") for c in numeric],
+    kept = f"(mask & {_drop_bits(CANONICAL_COLUMNS)}) = 0"
+    fy_bit = _bit("FiscalYear")
+    year = (
+        f"CASE WHEN (mask & {fy_bit}) <> 0 THEN "
+        f"CASE WHEN tier__FiscalYear = 'fill' AND bad__FiscalYear = 0 THEN fill__FiscalYear END ELSE y END"
+    )
+    sel = ["src_file", f"CASE WHEN {kept} THEN {year} END AS yv", f"CASE WHEN {kept} THEN n ELSE 0 END AS kept_n"]
+    for c in numeric:
+        earlier = CANONICAL_COLUMNS[: CANONICAL_COLUMNS.index(c)]
+        survives = f"(mask & {_drop_bits(earlier)}) = 0"
+        sel.append(f"CASE WHEN {survives} THEN s__{c} END AS s__{c}")
+        sel.append(f"CASE WHEN {survives} THEN k__{c} END AS k__{c}")
+    per_year = g.select(*[F.expr(e) for e in sel]).groupBy("src_file", "yv").agg(
+        F.expr("SUM(kept_n) AS n"),
+        *[F.expr(f"SUM(s__{c}) AS s__{c}") for c in numeric],
+        *[F.expr(f"SUM(k__{c}) AS k__{c}") for c in numeric],
     )
     per_file = per_year.groupBy("src_file").agg(
-        F.expr("MAX(CASE WHEN y IS NOT NULL THEN named_struct('n', n, 'neg_y', -y) END) AS best"),
+        F.expr("MAX(CASE WHEN yv IS NOT NULL AND n > 0 THEN named_struct('n', n, 'neg_y', -yv) END) AS best"),
         *[F.expr(f"SUM(s__{c}) AS s__{c}") for c in numeric],
-        *[F.expr(f"SUM(c__{c}) AS c__{c}") for c in numeric],
+        *[F.expr(f"SUM(k__{c}) AS k__{c}") for c in numeric],
     )
     out = ["src_file", "CAST(-best.neg_y AS INT) AS mode_year", "best.n AS mode_rows"]
     for c in numeric:
-        out.append(f"CAST(s__{c} AS DECIMAL(38,10)) / CAST(c__{c} AS DECIMAL(20,0)) AS mean__{c}")
-        out.append(f"c__{c} AS meancount__{c}")
+        out.append(f"CAST(s__{c} AS DECIMAL(38,10)) / CAST(k__{c} AS DECIMAL(20,0)) AS mean__{c}")
+        out.append(f"k__{c} AS meancount__{c}")
     return per_file.select(*[F.expr(e) for e in out])
 
 
@@ -204,7 +248,8 @@ def clean_payroll(
     """
     lines = canonical_lines(pay_records)
     files = payroll_files(pay_files)
-    profile = SmallTable(file_profile(lines, files), max_broadcast_rows)
+    patterns = materialize(pattern_counts(lines))
+    profile = SmallTable(file_profile(lines, files, counts_from_patterns(patterns)), max_broadcast_rows)
 
     base_cols = ["src_file", "landed_at"]
     base_cols += [f"tier__{c}" for c in CANONICAL_COLUMNS]
@@ -216,7 +261,7 @@ def clean_payroll(
         F.col("year_count").alias("meancount__FiscalYear"),
         F.round(year_mean, 0).cast("int").alias("fill__FiscalYear"),
     )
-    means = _fill_means(lines, profile.side(accepted))
+    means = _fill_means(patterns, profile.side(accepted))
 
     fill_cols = []
     for c in NUMERIC_COLUMNS:

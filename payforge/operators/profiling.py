@@ -97,13 +97,14 @@ def _first(conditions: list[tuple[str, str]]) -> str:
     return "CASE " + " ".join(f"WHEN {cond} THEN {value}" for cond, value in conditions) + " END"
 
 
-def file_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
+def file_profile(lines: DataFrame, files: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per payroll file (empty files included) with counts, tiers and the verdict.
 
     A column absent from the header counts as all null.  Rules in order, first
     failure wins: missing_column, empty, too_many_nulls, bad_measure.
+    `counts` may be given in the layout of `line_counts` when already computed.
     """
-    counts = line_counts(lines)
+    counts = line_counts(lines) if counts is None else counts
     df = files.join(counts, "src_file", "left")
     keep = [c for c in files.columns if c != "src_file"]
     out = ["src_file", *keep, "CAST(COALESCE(rows, 0) AS BIGINT) AS rows"]
