@@ -47,3 +47,15 @@ def test_create_tables_is_idempotent(spark, warehouse_root):
     assert sorted(first) == sorted(t for t in WAREHOUSE_DDL if t != "fact_payroll")
     for t in first:
         assert wh.exists(t) and wh.read(t).count() == 0
+
+
+def test_csv_landing_time_is_file_time(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    write_csv(tmp_path / "c.csv", HEADER, [["2021"] + ["1"] * 18])
+    stamp = dt.datetime(2022, 7, 5, 12, 0, 0)
+    os.utime(tmp_path / "c.csv", (stamp.timestamp(), stamp.timestamp()))
+    records, files = read_payroll_csv(spark, str(tmp_path / "c.csv"))
+    assert records.schema["landed_at"].dataType.simpleString() == "timestamp_ntz"
+    assert files.first().landed_at is not None and records.first().landed_at == files.first().landed_at
