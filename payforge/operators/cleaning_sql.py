@@ -319,3 +319,69 @@ SELECT src_file, {', '.join(f'CASE WHEN far_{m} THEN CAST(round(mean_{m}, 2) AS
        CAST({' + '.join(f'CAST(far_{m} AS INTEGER)' for m in MEASURES)} AS INTEGER) AS replaced
 FROM flagged WHERE {' OR '.join(f'far_{m}' for m in MEASURES)}
 """
+
+
+def _change_log_sql() -> str:
+    cols = list(CANONICAL_COLUMNS)
+
+    def surv(upto: int) -> str:
+        conds = [f"(p.t_{c} <> 'drop' OR l.{c} IS NOT NULL)" for c in cols[:upto]]
+        return " AND ".join(conds) if conds else "TRUE"
+
+    kept = surv(len(cols))
+
+    def filled(c: str) -> str:
+        return f"(CASE WHEN l.{c} IS NULL AND p.t_{c} = 'fill' THEN 'UNKNOWN' ELSE l.{c} END)"
+
+    entries = []  # (column, action, condition, value expression)
+    for i, c in enumerate(cols):
+        entries.append((c, "dropped_nulls", f"{surv(i)} AND p.t_{c} = 'drop' AND l.{c} IS NULL", "NULL"))
+        if c in NUMERIC_COLUMNS:
+            entries.append(
+                (c, "filled_mean", f"{surv(i)} AND l.{c} IS NULL AND p.t_{c} = 'fill' AND p.bad_{c} = 0",
+                 f"CAST(CAST(round(m.mean_{c}, 2) AS DECIMAL(10,2)) AS VARCHAR)")
+            )
+        else:
+            entries.append((c, "filled_unknown", f"{surv(i)} AND l.{c} IS NULL AND p.t_{c} = 'fill'", "NULL"))
+    for c in KEY_COLUMNS:
+        entries.append((c, "coerced_to_null", f"{kept} AND l.{c} IS NOT NULL AND TRY_CAST(round({_num('l.' + c)}, 0) AS INTEGER) IS NULL", "NULL"))
+    for m in MEASURES:
+        signed = (
+            f"(CASE WHEN l.{m} IS NULL AND p.t_{m} = 'fill' AND p.bad_{m} = 0 THEN CAST(round(m.mean_{m}, 2) AS DECIMAL(10,2)) "
+            f"ELSE TRY_CAST({_num('l.' + m)} AS DECIMAL(10,2)) END)"
+        )
+        entries.append((m, "made_positive", f"{kept} AND {signed} < 0", "NULL"))
+    entries.append(("FiscalYear", "replaced_year", f"{kept} AND (y.yv < 1900 OR y.yv > 2100)", "CAST(mo.mode_year AS VARCHAR)"))
+    for c in NAME_COLUMNS:
+        entries.append((c, "title_cased", f"{kept} AND {_title(filled(c))} <> {filled(c)}", "NULL"))
+    for c in UPPER_COLUMNS:
+        entries.append((c, "upper_cased", f"{kept} AND upper({filled(c)}) <> {filled(c)}", "NULL"))
+    fmts = ["%m/%d/%Y", "%m/%d/%Y %H:%M:%S", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S"]
+    d = filled("AgencyStartDate")
+    parsed = "COALESCE(" + ", ".join(f"try_strptime(TRIM({d}), '{f}')" for f in fmts) + ")"
+    entries.append(("AgencyStartDate", "date_unparsed", f"{kept} AND {d} IS NOT NULL AND {parsed} IS NULL", "NULL"))
+
+    counts = ", ".join(f"COUNT(*) FILTER (WHERE {cond}) AS k{i}" for i, (_, _, cond, _) in enumerate(entries))
+    values = ", ".join(f"ANY_VALUE({val}) AS v{i}" for i, (_, _, _, val) in enumerate(entries))
+    unions = " UNION ALL ".join(
+        f"SELECT src_file, {_q(c)} AS column, {_q(a)} AS action, v{i} AS value, k{i} AS rows FROM agg"
+        for i, (c, a, _, _) in enumerate(entries)
+    )
+    return _POLICY_CTES + f""",
+agg AS (
+  SELECT l.src_file, {counts}, {values}, COUNT(*) FILTER (WHERE {kept}) AS kept_rows
+  FROM lines l JOIN plan p USING (src_file) JOIN means m USING (src_file)
+  LEFT JOIN years y ON y.src_file = l.src_file AND y.line_no = l.line_no
+  LEFT JOIN modes mo ON mo.src_file = l.src_file
+  GROUP BY l.src_file
+),
+dedup AS (SELECT src_file, COUNT(*) AS n FROM ({CLEAN_PAYROLL_RECORDS_SQL}) GROUP BY src_file),
+log AS (
+  {unions}
+  UNION ALL SELECT a.src_file, '*', 'removed_duplicates', NULL, a.kept_rows - COALESCE(d.n, 0) FROM agg a LEFT JOIN dedup d USING (src_file)
+)
+SELECT * FROM log WHERE rows > 0
+"""
+
+
+CHANGE_LOG_SQL = _change_log_sql()

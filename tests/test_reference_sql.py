@@ -8,6 +8,7 @@ from payforge.operators import cleaning_sql
 from payforge.plans import reports_sql
 
 CASES = {
+    "change_log": (jobs.change_log, cleaning_sql.CHANGE_LOG_SQL),
     "drop_sparse_nulls": (jobs.drop_sparse_nulls, cleaning_sql.DROP_SPARSE_NULLS_SQL),
     "fill_unknown_strings": (jobs.fill_unknown_strings, cleaning_sql.FILL_UNKNOWN_STRINGS_SQL),
     "replace_outlier_measures": (jobs.replace_outlier_measures, cleaning_sql.REPLACE_OUTLIER_MEASURES_SQL),
