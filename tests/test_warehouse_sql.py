@@ -41,7 +41,7 @@ CASES = {
     "top_overtime_earners": (jobs.top_overtime_earners, W.TOP_OVERTIME_EARNERS_SQL),
     "multi_agency_employees": (jobs.multi_agency_employees, W.MULTI_AGENCY_EMPLOYEES_SQL),
 }
-TABLES = ("pay_records", "pay_files", "employee_master", "agency_master", "title_master")
+TABLES = ("pay_records", "pay_files", "employee_master", "agency_master", "title_master", "prior_employees", "prior_agency_totals")
 
 
 def norm(r):
