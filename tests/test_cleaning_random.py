@@ -4,7 +4,6 @@ import random
 import duckdb
 import pandas as pd
 
-from payforge import jobs
 from payforge.operators.cleaning import clean_payroll
 from payforge.operators.cleaning_sql import CLEAN_PAYROLL_RECORDS_SQL, FILL_NUMERIC_MEANS_SQL, REPAIR_FISCAL_YEAR_SQL
 from payforge.plans import quality
