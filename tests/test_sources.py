@@ -59,3 +59,20 @@ def test_csv_landing_time_is_file_time(spark, tmp_path):
     records, files = read_payroll_csv(spark, str(tmp_path / "c.csv"))
     assert records.schema["landed_at"].dataType.simpleString() == "timestamp_ntz"
     assert files.first().landed_at is not None and records.first().landed_at == files.first().landed_at
+
+
+def test_csv_line_numbers_exact_across_splits(spark, tmp_path):
+    rows = [[str(2000 + i % 20), str(i)] + ["x"] * 17 for i in range(3000)]
+    write_csv(tmp_path / "big.csv", HEADER, rows)
+    old_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        records, _ = read_payroll_csv(spark, str(tmp_path / "big.csv"))
+        assert spark.read.text(str(tmp_path / "big.csv")).rdd.getNumPartitions() > 5
+        got = {r.line_no: r.payroll_number for r in records.select("line_no", "payroll_number").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_open)
+    assert got == {i + 2: str(i) for i in range(3000)}
