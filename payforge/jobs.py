@@ -615,3 +615,9 @@ def restated_agency_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def overtime_outlier_records(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overtime_outlier_records(Batch(spark, folder).facts)
+
+
+def payroll_cost_by_title_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay cost per job title and fiscal year from the fact, with the title's description."""
+    b = Batch(spark, folder)
+    return reports.payroll_cost_by_title_year(b.facts, b.dim_title)

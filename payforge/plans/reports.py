@@ -284,3 +284,25 @@ def fiscal_year_mode(pay_records: DataFrame) -> DataFrame:
 
 def measure_decimal(c: str):
     return F.abs(parse_decimal(na_to_null(c))).try_cast("decimal(10,2)")
+
+
+def payroll_cost_by_title_year(facts: DataFrame, dim_title: DataFrame) -> DataFrame:
+    """Pay cost per job title and fiscal year: records, headcount, regular, overtime, other and total pay.
+
+    Lets analysts compare what a title costs across agencies and years; the
+    title description comes from the title dimension (null when absent).
+    Totals are aggregated before the dimension joins, so only one row per
+    title and year meets it.
+    """
+    g = facts.filter(F.col("TitleCode").isNotNull()).groupBy("TitleCode", "FiscalYear").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_distinct("EmployeeID").cast("bigint").alias("employees"),
+        _zero_total("RegularGrossPaid").alias("regular_gross"),
+        _zero_total("TotalOTPaid").alias("overtime"),
+        _zero_total("TotalOtherPay").alias("other_pay"),
+    )
+    total = (F.col("regular_gross") + F.col("overtime") + F.col("other_pay")).cast("decimal(20,2)")
+    return g.join(dim_title.select("TitleCode", "TitleDescription"), "TitleCode", "left").select(
+        "TitleCode", "TitleDescription", "FiscalYear", "records", "employees", "regular_gross", "overtime", "other_pay",
+        total.alias("total_pay"),
+    )

@@ -421,3 +421,15 @@ RUN_PAYROLL_ETL_SQL = _with(
   UNION ALL SELECT 'overtime_by_employee_and_agency', COUNT(*) FROM {_OVERTIME}
 )"""
 )
+
+PAYROLL_COST_BY_TITLE_YEAR_SQL = _with(
+    """SELECT f.TitleCode, t.TitleDescription, f.FiscalYear, f.records, f.employees, f.regular_gross, f.overtime,
+       f.other_pay, CAST(f.regular_gross + f.overtime + f.other_pay AS DECIMAL(20,2)) AS total_pay
+FROM (
+  SELECT TitleCode, FiscalYear, COUNT(*) AS records, COUNT(DISTINCT EmployeeID) AS employees,
+         CAST(COALESCE(SUM(RegularGrossPaid), 0) AS DECIMAL(20,2)) AS regular_gross,
+         CAST(COALESCE(SUM(TotalOTPaid), 0) AS DECIMAL(20,2)) AS overtime,
+         CAST(COALESCE(SUM(TotalOtherPay), 0) AS DECIMAL(20,2)) AS other_pay
+  FROM fact WHERE TitleCode IS NOT NULL GROUP BY TitleCode, FiscalYear
+) f LEFT JOIN dim_title t ON t.TitleCode = f.TitleCode"""
+)

@@ -7,6 +7,7 @@ from payforge import jobs
 from payforge.plans import warehouse_sql as W
 
 CASES = {
+    "payroll_cost_by_title_year": (jobs.payroll_cost_by_title_year, W.PAYROLL_COST_BY_TITLE_YEAR_SQL),
     "build_dim_employee": (jobs.build_dim_employee, W.BUILD_DIM_EMPLOYEE_SQL),
     "ingest_payroll_files": (jobs.ingest_payroll_files, W.INGEST_PAYROLL_FILES_SQL),
     "fact_table_layout": (jobs.fact_table_layout, W.FACT_TABLE_LAYOUT_SQL),
