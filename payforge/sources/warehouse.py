@@ -32,12 +32,20 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        # A fresh run folder holds only the tables this object writes, so their
+        # existence is known without probing storage.
+        self.fresh = root is None
         self.root = (root or default_root(spark)).rstrip("/")
+        self.written: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
+        if table in self.written:
+            return True
+        if self.fresh:
+            return False
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
@@ -58,6 +66,7 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(table))
+        self.written.add(table)
         return int(obs.get["rows"])
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
@@ -67,6 +76,7 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(table))
+        self.written.add(table)
 
     def insert_new(self, df: DataFrame, table: str, keys: list[str], partition_by: list[str] | None = None) -> int:
         """Insert-only load: append the rows of `df` whose key is not stored yet.
@@ -120,5 +130,6 @@ def create_tables(wh: Warehouse, schemas: dict[str, str], partitioned: tuple[str
         if table in partitioned or wh.exists(table):
             continue
         wh.spark.createDataFrame([], ddl).write.mode("append").parquet(wh.path(table))
+        wh.written.add(table)
         created.append(table)
     return created
