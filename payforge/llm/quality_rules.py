@@ -52,6 +52,8 @@ MEASURES = {
     "repeat_share": "counts.n_repeat_words / greatest(counts.n_words, 1)",
 }
 
+BASE_FAILED = "counts.n_words < 50 or 100 * counts.n_repeat_words > 50 * counts.n_words"
+
 #: Labelled documents that a decision list is learned from at most.
 MAX_LABELLED = 20_000
 
@@ -144,6 +146,14 @@ def _worth(rule: Rule, x: dict[str, np.ndarray], bad: np.ndarray) -> float:
     return float((hit & bad).sum() - (hit & ~bad).sum()) / max(1, int(hit.sum()))
 
 
+def _grow_and_prune(x: dict[str, np.ndarray], bad: np.ndarray, held: np.ndarray, max_conditions: int) -> Rule | None:
+    rule = _grow(_subset(x, ~held), bad[~held], max_conditions)
+    if rule is None:
+        return None
+    shorter = [Rule(rule.conditions[:k]) for k in range(1, len(rule.conditions) + 1)]
+    return max(shorter, key=lambda r: (_worth(r, _subset(x, held), bad[held]), -len(r.conditions)))
+
+
 def learn_rules(
     x: dict[str, np.ndarray],
     bad: np.ndarray,
@@ -155,24 +165,28 @@ def learn_rules(
 ) -> list[Rule]:
     """A decision list that rejects rows marked `bad`, by sequential covering.
 
-    Every third row is held out for pruning: final conditions are dropped from
-    a rule while that does not make it worse there.  Learning ends with the
-    first rule that covers fewer than `min_cover` rows or is less precise than
-    `min_precision` over all rows left.  With no bad or no good rows the list
-    is empty.
+    A rule grows on two thirds of the rows and is pruned on the rest: final
+    conditions are dropped from it while that does not make it worse there.
+    Each third is held out in turn and the rule that rejects the most is taken,
+    of those that cover `min_cover` rows and are as precise as `min_precision`
+    over all rows left; learning ends when there is none.  With no bad or no
+    good rows the list is empty.
     """
     rules: list[Rule] = []
     bad = np.asarray(bad, dtype=bool)
     while len(rules) < max_rules and bad.any() and not bad.all():
-        held = np.arange(len(bad)) % 3 == 2
-        rule = _grow(_subset(x, ~held), bad[~held], max_conditions)
-        if rule is None:
+        found: list[tuple[int, Rule]] = []
+        for third in range(3):
+            held = np.arange(len(bad)) % 3 == third
+            rule = _grow_and_prune(x, bad, held, max_conditions)
+            if rule is not None:
+                hit = rule.holds(x)
+                if hit.sum() >= min_cover and (hit & bad).sum() >= min_precision * hit.sum():
+                    found.append((int((hit & bad).sum()), rule))
+        if not found:
             break
-        shorter = [Rule(rule.conditions[:k]) for k in range(1, len(rule.conditions) + 1)]
-        rule = max(shorter, key=lambda r: (_worth(r, _subset(x, held), bad[held]), -len(r.conditions)))
+        rule = max(found, key=lambda f: f[0])[1]
         hit = rule.holds(x)
-        if hit.sum() < min_cover or (hit & bad).sum() < min_precision * hit.sum():
-            break
         rules.append(rule)
         x, bad = _subset(x, ~hit), bad[~hit]
     return rules
@@ -181,10 +195,10 @@ def learn_rules(
 def labelled_measures(
     documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Measures and rejections of at most `max_rows` labelled documents, chosen by the hash of their id.
+    """Measures and rejections of labelled documents that pass the base limits.
 
-    Only the chosen ids (bounded by `max_rows`) are broadcast, and only their
-    texts are counted.
+    At most `max_rows` labelled documents are looked at, chosen by the hash of
+    their id.  Only these ids are broadcast, and only their texts are counted.
     """
     chosen = (
         labels.filter("quality is not null and doc_id is not null")
@@ -196,6 +210,7 @@ def labelled_measures(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", text_counts("text").alias("counts"))
+        .filter(f"not ({BASE_FAILED})")
         .select("doc_id", "quality", *[F.expr(sql).alias(name) for name, sql in MEASURES.items()])
         .toPandas()
         .sort_values(["doc_id", "quality"], ignore_index=True)
@@ -216,7 +231,7 @@ def judge(documents: DataFrame, rules: list[Rule], text: str = "text") -> DataFr
     ) + ")"
     return (
         documents.withColumn("counts", text_counts(text))
-        .withColumn("base_failed", F.expr("counts.n_words < 50 or 100 * counts.n_repeat_words > 50 * counts.n_words"))
+        .withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("rejected_by", F.expr(fired))
         .withColumn("kept", F.expr("not base_failed and rejected_by is null"))
     )
