@@ -29,7 +29,7 @@ from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes
 
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Bytes of text whose words are sampled at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def default_model() -> str:
@@ -91,8 +91,8 @@ class PieceModel:
 
     def lattices(self, words: list[str]) -> Lattices:
         data, starts = text_bytes(pa.array(words, pa.string()))
-        word = np.repeat(np.arange(len(words)), np.diff(starts))
-        left = starts[word + 1] - np.arange(len(data))  # bytes from here to the word's end
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(starts))
+        left = starts.astype(np.int32)[word + 1] - np.arange(len(data), dtype=np.int32)  # bytes from here to the word's end
         ranges = RangeHashes(data)
         begins = (data & 0xC0) != 0x80
         width = np.ones(len(data), dtype=np.int64) + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)
@@ -108,14 +108,14 @@ class PieceModel:
             hit = self.hashes[k] == h
             at, ids = at[hit], self.ids[k[hit]]
             lone[at[width[at] == length]] = False
-            source.append(at + word[at])
-            target.append(at + word[at] + length)
+            source.append((at + word[at]).astype(np.int32))
+            target.append(source[-1] + np.int32(length))
             piece.append(ids)
             weight.append(self.weights[ids])
             at = starting
         at = np.flatnonzero(np.repeat(lone[begins], width[begins]))
-        source.append(at + word[at])
-        target.append(at + word[at] + 1)
+        source.append((at + word[at]).astype(np.int32))
+        target.append(source[-1] + np.int32(1))
         piece.append(self.byte_id[data[at]])
         weight.append(np.full(len(at), self.byte_weight))
 

@@ -210,9 +210,9 @@ def labelled_measures(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", text_counts("text").alias("counts"))
-        .filter(f"not ({BASE_FAILED})")
-        .select("doc_id", "quality", *[F.expr(sql).alias(name) for name, sql in MEASURES.items()])
-        .toPandas()
+        .select("doc_id", "quality", F.expr(BASE_FAILED).alias("failed"), *[F.expr(m).alias(k) for k, m in MEASURES.items()])
+        .toPandas()  # filtered only here, as Spark would count every text to filter before the join
+        .query("not failed")
         .sort_values(["doc_id", "quality"], ignore_index=True)
     )
     return {m: rows[m].to_numpy(dtype=float) for m in MEASURES}, rows["quality"].to_numpy() == 0
