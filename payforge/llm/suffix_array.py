@@ -20,16 +20,21 @@ def _sort_directly(words: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     at, key = at[order], key[order]
     tied = np.zeros(len(at) + 1, dtype=bool)  # whether a position equals the one before it so far
     tied[1:-1] = key[1:] == key[:-1]
-    for done in range(8, depth, 8):
+    done = 8
+    while done < depth:
         rows = np.flatnonzero(tied[:-1] | tied[1:])
         if not len(rows):
             break
-        group = np.cumsum(~tied[rows])
+        # The rank among equals so far above as many of the next bytes as fit into one number.
+        group = np.cumsum(~tied[rows]).astype(np.uint64)
+        step = min(7, (64 - int(group[-1]).bit_length()) // 8)
         ahead = at[rows] + done
-        key = np.where(ahead < len(words), words[np.minimum(ahead, len(words) - 1)], 0)
-        order = np.lexsort((key, group))
+        following = np.where(ahead < len(words), words[np.minimum(ahead, len(words) - 1)], 0)
+        key = (group << np.uint64(8 * step)) | (following >> np.uint64(64 - 8 * step))
+        order = np.argsort(key)
         at[rows], key = at[rows][order], key[order]
         tied[rows[1:]] &= key[1:] == key[:-1]
+        done += step
     return at
 
 
