@@ -58,15 +58,21 @@ class RangeHashes:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string or binary column, and where each row begins (with the end as last); null is empty."""
+    """All bytes of a string or binary column, without a copy, and where each row begins (with the end as last).
+
+    Null is empty.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_binary())
-    column = column.fill_null(b"")
-    starts = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-    held = column.buffers()[2]
+    large = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
+    _, bounds, held = column.buffers()
+    if bounds is None or not bounds.size:
+        return np.zeros(0, dtype=np.uint8), np.zeros(len(column) + 1, dtype=np.int64)
+    starts = np.frombuffer(bounds, dtype=np.int64 if large else np.int32)[column.offset : column.offset + len(column) + 1]
+    if column.null_count and np.diff(starts)[column.is_null().to_numpy(zero_copy_only=False)].any():
+        return text_bytes(pa.concat_arrays([column.fill_null(b"" if "binary" in str(column.type) else "")]))
     data = np.frombuffer(held, dtype=np.uint8) if held is not None else np.zeros(0, dtype=np.uint8)
-    return data[starts[0] : starts[-1]], starts - starts[0]
+    return data[starts[0] : starts[-1]], starts.astype(np.int64) - int(starts[0])
 
 
 def slices(starts: np.ndarray, most: int) -> list[tuple[int, int]]:

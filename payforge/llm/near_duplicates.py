@@ -37,7 +37,7 @@ BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 #: Of one bit per register, texts of similarity 0.8 differ in 10 on average; more than 26 is five deviations off.
 MAX_DIFFERING_BITS = 26
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def weighted_shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payforge.llm.corpus import read_table
-from payforge.llm.hashing import RangeHashes, slices, text_bytes
+from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes
 from payforge.llm.suffix_array import packed_words, share_prefix, suffix_array
 
 #: Length of the strings whose repeats are removed, and of the grams that anchors are chosen from, in bytes.
@@ -35,8 +35,8 @@ LENGTH, GRAM = 50, 20
 _GRAMS = LENGTH - GRAM + 1  # in a string; also the most strings in a segment
 #: Text in a block of documents, and buckets per block.  A bucket gets a message from every block, so a much larger
 #: corpus takes larger blocks.
-BLOCK_BYTES, BUCKETS_PER_BLOCK = 16 << 20, 4
-SLICE_BYTES = 4 << 20
+BLOCK_BYTES, BUCKETS_PER_BLOCK = 16 << 20, 8
+SLICE_BYTES = 1 << 20
 _LAST = np.iinfo(np.int64).max
 
 
@@ -118,7 +118,8 @@ class _Exchange:
         self.buckets = buckets
 
     def place(self, anchor: np.ndarray) -> np.ndarray:
-        """An anchor's bucket above 32 bits of its hash."""
+        """An anchor's bucket above 32 bits of its hash, which is mixed anew because anchors have low hashes."""
+        anchor = mix64(anchor)
         bucket = ((anchor >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
         return (bucket << np.uint64(32)) | (anchor & np.uint64(0xFFFFFFFF))
 
@@ -227,42 +228,41 @@ def repeated_bytes(s: Segments, hits: pa.Table) -> np.ndarray:
     _, first, same = np.unique(s.content, return_index=True, return_inverse=True)
     mask[s.id[first][same] < s.id] = (1 << _GRAMS) - 1  # the block itself has the segment in a smaller document
     some = np.flatnonzero(mask)
-    offset = np.arange(_GRAMS)
-    strings = ((mask[some, None] >> offset) & 1).astype(bool) & (offset < s.count[some, None])
-    begin = (s.at[some, None] + offset)[strings]
-    change = np.zeros(len(s.data) + 1, dtype=np.int32)
-    np.add.at(change, begin, 1)
-    np.add.at(change, begin + LENGTH, -1)
-    return np.cumsum(change[:-1]) > 0
+    at, mask, count = s.at[some], mask[some], s.count[some]
+    change = np.zeros(len(s.data) + 1, dtype=np.int8)  # at most 50 strings cover a byte
+    for k in range(_GRAMS):  # the k-th string of every segment; no two segments have the same string
+        begin = at[(k < count) & ((mask >> k) & 1).astype(bool)] + k
+        change[begin] += 1
+        change[begin + LENGTH] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8) > 0
 
 
 REPORT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _report(s: Segments, gone: np.ndarray) -> dict[str, pa.Array]:
+def _report(data: np.ndarray, starts: np.ndarray, gone: np.ndarray) -> dict[str, pa.Array]:
     edge = np.concatenate(([False], gone[:-1]))
-    edge[s.starts[:-1][s.starts[:-1] < len(edge)]] = False
+    edge[starts[:-1][starts[:-1] < len(edge)]] = False
     removed, spans = (np.concatenate(([0], np.cumsum(x))) for x in (gone, gone & ~edge))
-    kept, at = s.data[~gone], s.starts - removed[s.starts]
+    kept, at = data[~gone], starts - removed[starts]
     digests = [hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:])]
     return {
-        "n_bytes": pa.array(np.diff(s.starts)), "n_removed": pa.array(np.diff(removed[s.starts])),
-        "n_spans": pa.array(np.diff(spans[s.starts])), "kept_sha256": pa.array(digests, pa.string()),
+        "n_bytes": pa.array(np.diff(starts)), "n_removed": pa.array(np.diff(removed[starts])),
+        "n_spans": pa.array(np.diff(spans[starts])), "kept_sha256": pa.array(digests, pa.string()),
     }
 
 
-def _remaining(s: Segments, gone: np.ndarray) -> dict[str, pa.Array]:
+def _remaining(data: np.ndarray, starts: np.ndarray, gone: np.ndarray) -> dict[str, pa.Array]:
     """The texts without the removed bytes and what is left of characters that these cut."""
-    character = np.cumsum((s.data & 0xC0) != 0x80)
-    cut = np.zeros(len(s.data) + 1, dtype=bool)
+    character = np.cumsum((data & 0xC0) != 0x80)
+    cut = np.zeros(len(data) + 1, dtype=bool)
     cut[character[gone]] = True
     kept = ~cut[character]
-    bounds = np.concatenate(([0], np.cumsum(kept)))[s.starts]
-    return {"remaining": _packed(s.data[kept], bounds).cast(pa.string())}
+    return {"remaining": _packed(data[kept], np.concatenate(([0], np.cumsum(kept)))[starts]).cast(pa.string())}
 
 
 def _without_repeats(
-    documents: DataFrame, result: Callable[[Segments, np.ndarray], dict[str, pa.Array]], columns: str, key: str, text: str
+    documents: DataFrame, result: Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, pa.Array]], columns: str, key: str, text: str
 ) -> DataFrame:
     """`documents` as a struct `_row` without its text, with the columns that `result` makes."""
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -280,8 +280,12 @@ def _without_repeats(
         if not len(rows):
             return None
         s = Segments(rows)
-        made = result(s, repeated_bytes(s, hits))
-        return pa.table({"_row": rows["_row"].combine_chunks().take(pa.array(s.order)), **made})
+        gone, parts = repeated_bytes(s, hits), []
+        for i, j in slices(s.starts, SLICE_BYTES):
+            a, b = s.starts[i], s.starts[j]
+            made = result(s.data[a:b], s.starts[i : j + 1] - a, gone[a:b])
+            parts.append(pa.table({"_row": rows["_row"].take(pa.array(s.order[i:j])), **made}))
+        return pa.concat_tables(parts)
 
     row_type = dealt.schema["_row"].dataType
     anchors = by_block.applyInArrow(lambda rows: steps.anchors(rows), "bucket long, block long, codes binary")
