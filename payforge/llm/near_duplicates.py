@@ -9,10 +9,11 @@ Jaccard similarity of their weighted shingles.  Texts that agree in a band of
 registers are compared exactly, by the Jaccard similarity of their shingles.
 
 Exact copies are one node from the start.  In a band's bucket every text is
-compared with the bucket's first one, and only where that leaves texts in
-different groups are the pairs across groups compared as well.  So a large
-group of copies costs a comparison per copy, and no link between texts that
-share a bucket is lost.
+compared with the one that shares most buckets with others, then with a few
+other texts of the bucket's largest group.  Only where that leaves texts in
+different groups are all pairs across groups compared as well.  So a large
+group of copies costs a few comparisons per copy, and no link between texts
+that share a bucket is lost.
 """
 
 from __future__ import annotations
@@ -28,16 +29,20 @@ from pyspark.sql import types as T
 from payforge.llm.components import components
 from payforge.llm.corpus import read_table
 from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes, word_ranges
-from payforge.operators.joins import materialize
+from payforge.operators.joins import SmallTable, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share one of 20 bands of 5 registers with a chance of 99.96 %.
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
-#: Of one bit per register, texts of similarity 0.8 differ in 10 on average; more than 26 is five deviations off.
-MAX_DIFFERING_BITS = 26
+#: Bits of each register that are kept to compare signatures: bit k of all registers is in two numbers.
+BITS = 6
+#: Texts of similarity 0.8 differ in 20 of 100 registers on average, and in more than 32 with a chance of 0.1 %.
+MAX_DIFFERING = 32
 SLICE_BYTES = 1 << 20
+#: Further comparisons with single texts of a bucket's largest group, before all pairs across groups are compared.
+TURNS = 1
 
 
 def weighted_shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -116,8 +121,9 @@ def sketches(texts: DataFrame) -> DataFrame:
                 bands = np.tile(band, (j - i, 1))
                 for k in range(ROWS):
                     bands = mix64(bands ^ signature[:, k::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
-                bits = np.zeros((j - i, 128), dtype=bool)
-                bits[:, :REGISTERS] = (mix64(signature) & np.uint64(1)).astype(bool)
+                bits = np.zeros((j - i, BITS, 128), dtype=bool)
+                for k in range(BITS):
+                    bits[:, k, :REGISTERS] = (mix64(signature) >> np.uint64(k)) & np.uint64(1)
                 full = np.flatnonzero(whole.any(axis=1))
                 lists = lambda x: pa.ListArray.from_arrays(
                     pa.array(np.arange(len(full) + 1) * x.shape[1], pa.int32()), pa.array(x[full].ravel().view(np.int64))
@@ -125,7 +131,7 @@ def sketches(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(i, j - i).take(pa.array(full)), pa.array(whole[full, 0].view(np.int64)),
-                        pa.array(whole[full, 1].view(np.int64)), lists(bands), lists(np.packbits(bits, axis=1).view(np.uint64)),
+                        pa.array(whole[full, 1].view(np.int64)), lists(bands), lists(np.packbits(bits.reshape(j - i, -1), axis=1).view(np.uint64)),
                     ],
                     schema=schema,
                 )
@@ -167,25 +173,35 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return materialize(both.filter(jaccard("left", "right") >= similarity).select("a", "b"))
 
 
-def _pairs_across(members: DataFrame, sketched: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of texts that share a bucket but not a group, less those whose signatures are far apart.
-
-    In each bucket, the texts outside its largest group meet all others.
-    """
-    grouped = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
+def _mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets whose texts are in several groups, with each text's group and the bucket's largest."""
+    groups = components(links).select(F.col("node").alias("id"), "component")
+    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = grouped.groupBy("bucket", "component").count()
     mixed = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rows = materialize(
-        grouped.join(mixed.select("bucket", F.col("most.component").alias("largest")), "bucket").join(sketched.select("id", "bits"), "id")
-    )
-    few = rows.filter("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("bits").alias("x"))
-    apart = "bit_count(x[0] ^ bits[0]) + bit_count(x[1] ^ bits[1])"
-    near = few.join(rows, "bucket").filter(f"c != component and (a < id or component = largest) and {apart} <= {MAX_DIFFERING_BITS}")
+    return materialize(grouped.join(mixed.select("bucket", F.col("most.component").alias("largest")), "bucket"))
+
+
+def _near(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of `a` with `id`, less those whose signatures differ in too many registers."""
+    differing = (" | ".join(f"(x[{k}] ^ bits[{k}])" for k in range(half, 2 * BITS, 2)) for half in (0, 1))
+    near = pairs.filter(f"a != id and {' + '.join(f'bit_count({d})' for d in differing)} <= {MAX_DIFFERING}")
     return near.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
+def _star(mixed: DataFrame, turn: int) -> DataFrame:
+    """In each bucket, one text of the largest group, another one each turn, with all texts outside that group."""
+    choice = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "bits")).alias("one")
+    one = mixed.filter("component = largest").groupBy("bucket").agg(choice)
+    return _near(mixed.filter("component != largest").join(one.select("bucket", "one.id", F.col("one.bits").alias("x")).withColumnRenamed("id", "a"), "bucket"))
+
+
+def _across(mixed: DataFrame) -> DataFrame:
+    """In each bucket, all texts outside the largest group with all texts of other groups."""
+    few = mixed.filter("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("bits").alias("x"))
+    return _near(few.join(mixed, "bucket").filter("c != component and (a < id or component = largest)"))
+
+
 def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(`key`, class_id, kept) for every row of `documents`; a class is named by its least key, the one that is kept.
 
@@ -202,16 +218,26 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
         sketched.join(copies.withColumnRenamed("first", "id").select("id").distinct(), "id", "left_semi").select("id", "bands", "bits")
     )
     buckets = nodes.select("id", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("center"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    shared = buckets.groupBy("bucket").count().filter("count > 1")
     members = materialize(buckets.join(shared, "bucket"))
-    candidates = members.filter("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    sets = materialize(
-        shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi").select("id", "text"))
-    ).dropDuplicates(["id"])
+    known = members.groupBy("id").agg(F.sum("count").alias("known")).join(nodes.select("id", "bits").dropDuplicates(["id"]), "id")
+    members = materialize(members.select("bucket", "id").join(known, "id"))
+    centers = members.groupBy("bucket").agg(F.max(F.struct("known", (-F.col("id")).alias("id"))).alias("center"))
+    candidates = (
+        members.join(centers, "bucket")
+        .select(F.col("id").alias("a"), (-F.col("center.id")).alias("b"))
+        .filter("a != b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    compared = SmallTable(members.select("id").distinct())
+    sets = materialize(shingle_sets(texts.join(compared.side(), "id", "left_semi").select("id", "text"))).dropDuplicates(["id"])
     links = similar_pairs(candidates, sets, similarity)
-    across = materialize(_pairs_across(members.drop("center"), nodes.dropDuplicates(["id"]), components(links)))
-    if not across.isEmpty():
-        links = links.union(similar_pairs(across, sets, similarity))
+    for turn in range(TURNS + 1):
+        mixed = _mixed_buckets(members, links)
+        if mixed.isEmpty():
+            break
+        links = materialize(links.union(similar_pairs(_star(mixed, turn) if turn < TURNS else _across(mixed), sets, similarity)))
     groups = components(links.union(sketched.join(copies, ["words_a", "words_b"]).filter("id != first").select("id", "first")))
     named = documents.select(key).join(groups.withColumnRenamed("node", "_node"), F.col(key) == F.col("_node"), "left")
     named = named.select(key, F.coalesce("component", key).alias("class_id"))
@@ -219,11 +245,18 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def without_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each class, with all columns; of rows repeating a key one stays, and all with a null key."""
-    dropped = duplicate_classes(documents, key, text).filter("not kept").select(key).distinct()
-    kept = documents.join(dropped, key, "left_anti").select(*documents.columns)
-    own = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_own", own).dropDuplicates([key, "_own"]).drop("_own")
+    """One document of each class, with all columns; of rows repeating a key one stays, and all with a null key.
+
+    The texts stay where they are read if the keys to drop are few enough to
+    be sent to every task; only rows that repeat a key are brought together.
+    """
+    dropped = SmallTable(duplicate_classes(documents, key, text).filter("not kept").select(key).distinct())
+    kept = documents.join(dropped.side(), key, "left_anti").select(*documents.columns)
+    repeated = SmallTable(documents.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key))
+    if not repeated.rows:
+        return kept
+    once = kept.join(repeated.side(), key, "left_anti").select(*documents.columns)
+    return once.unionByName(kept.join(repeated.side(), key, "left_semi").select(*documents.columns).dropDuplicates([key]))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_classes_equal_brute_force(spark):
     want = brute_force(rows)
     got = duplicate_classes(df).collect()
     assert {r.doc_id: r.class_id for r in got} == want and all(r.kept == (r.doc_id == r.class_id) for r in got)
-    left = without_duplicates(df.union(df.limit(9)))
+    left = without_duplicates(spark.createDataFrame(rows + rows[:9], df.schema))
     assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(want.values()))
 
 
@@ -56,7 +56,6 @@ def test_null_keys_and_no_rows(spark):
 
 
 def test_register_agreement_estimates_probability_jaccard():
-    common, left, right = ["a b c d e"] * 1, [], []
     words = [f"w{i}" for i in range(404)]
     left, right = " ".join(words), " ".join(words[:304] + [f"v{i}" for i in range(100)])
     data, starts = text_bytes(pa.array([left, right] * 40))
@@ -64,7 +63,7 @@ def test_register_agreement_estimates_probability_jaccard():
     # Other random orders for every pair of rows.
     salted = (shingle + (row // 2).astype(np.uint64) * np.uint64(0x5DEECE66D)) & np.uint64((1 << 52) - 1)
     held = signatures(row, salted, 1 + np.log(count), 80)
-    assert abs((held[::2] == held[1::2]).mean() - 300 / 500) < 0.03 and common
+    assert abs((held[::2] == held[1::2]).mean() - 300 / 500) < 0.03
 
 
 def test_components_of_chains_stars_and_loops(spark):
