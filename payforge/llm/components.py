@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payforge.operators.joins import materialize
@@ -22,6 +22,14 @@ def _stars(pairs: DataFrame, both: bool) -> DataFrame:
     return moved.toDF("a", "b").distinct()
 
 
+def _written(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+    """The pairs, computed once, with their number and the sum of their hashes."""
+    seen = Observation()
+    hashes = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    out = materialize(pairs.observe(seen, F.count(F.lit(1)).alias("n"), hashes.alias("hashes")))
+    return out, (seen.get["n"], seen.get["hashes"])
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """(node, component) for every node in `pairs` (two columns of ids); a component is named by its least node.
 
@@ -33,13 +41,11 @@ def components(pairs: DataFrame) -> DataFrame:
     a, b = pairs.columns
     pairs = pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.expr(f"`{a}` is null or `{b}` is null").alias("n"))
     loops = pairs.filter("a = b and not n").select("a", "b").distinct()
-    current = materialize(pairs.filter("a > b and not n").select("a", "b").distinct())
-    state = None
-    while True:
-        totals = current.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if totals == state or totals[0] == 0:
+    current, state = _written(pairs.filter("a > b and not n").select("a", "b").distinct())
+    while state[0]:
+        current, reached = _written(_stars(_stars(current, both=True), both=False))
+        if reached == state:
             break
-        state = totals
-        current = materialize(_stars(_stars(current, both=True), both=False))
+        state = reached
     named = current.union(current.select("b", "b")).union(loops)
     return named.groupBy("a").agg(F.min("b").alias("b")).toDF("node", "component")

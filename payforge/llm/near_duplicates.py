@@ -9,11 +9,10 @@ Jaccard similarity of their weighted shingles.  Texts that agree in a band of
 registers are compared exactly, by the Jaccard similarity of their shingles.
 
 Exact copies are one node from the start.  In a band's bucket every text is
-compared with the one that shares most buckets with others, then with a few
-other texts of the bucket's largest group.  Only where that leaves texts in
-different groups are all pairs across groups compared as well.  So a large
-group of copies costs a few comparisons per copy, and no link between texts
-that share a bucket is lost.
+compared with the one that shares most buckets with others, and only where
+that leaves texts in different groups are the pairs across groups compared as
+well.  So a large group of copies costs a comparison per copy, and no link
+between texts that share a bucket is lost.
 """
 
 from __future__ import annotations
@@ -41,8 +40,6 @@ BITS = 6
 #: Texts of similarity 0.8 differ in 20 of 100 registers on average, and in more than 32 with a chance of 0.1 %.
 MAX_DIFFERING = 32
 SLICE_BYTES = 1 << 20
-#: Further comparisons with single texts of a bucket's largest group, before all pairs across groups are compared.
-TURNS = 1
 
 
 def weighted_shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -182,24 +179,21 @@ def _mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(grouped.join(mixed.select("bucket", F.col("most.component").alias("largest")), "bucket"))
 
 
-def _near(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs of `a` with `id`, less those whose signatures differ in too many registers."""
-    differing = (" | ".join(f"(x[{k}] ^ bits[{k}])" for k in range(half, 2 * BITS, 2)) for half in (0, 1))
-    near = pairs.filter(f"a != id and {' + '.join(f'bit_count({d})' for d in differing)} <= {MAX_DIFFERING}")
-    return near.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-
-
-def _star(mixed: DataFrame, turn: int) -> DataFrame:
-    """In each bucket, one text of the largest group, another one each turn, with all texts outside that group."""
-    choice = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "bits")).alias("one")
-    one = mixed.filter("component = largest").groupBy("bucket").agg(choice)
-    return _near(mixed.filter("component != largest").join(one.select("bucket", "one.id", F.col("one.bits").alias("x")).withColumnRenamed("id", "a"), "bucket"))
-
-
 def _across(mixed: DataFrame) -> DataFrame:
-    """In each bucket, all texts outside the largest group with all texts of other groups."""
-    few = mixed.filter("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("bits").alias("x"))
-    return _near(few.join(mixed, "bucket").filter("c != component and (a < id or component = largest)"))
+    """In each bucket, all texts outside the largest group with all texts of other groups.
+
+    A pair comes from the least of its common buckets, and not at all if its
+    signatures differ in too many registers.
+    """
+    few = mixed.filter("component != largest").select(
+        "bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("bits").alias("x"), F.col("bands").alias("y")
+    )
+    differing = (" | ".join(f"(x[{k}] ^ bits[{k}])" for k in range(half, 2 * BITS, 2)) for half in (0, 1))
+    pairs = few.join(mixed, "bucket").filter(
+        f"c != component and (a < id or component = largest) and {' + '.join(f'bit_count({d})' for d in differing)} <= {MAX_DIFFERING}"
+        " and array_min(array_intersect(y, bands)) = bucket"
+    )
+    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
 def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -220,7 +214,7 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
     buckets = nodes.select("id", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").count().filter("count > 1")
     members = materialize(buckets.join(shared, "bucket"))
-    known = members.groupBy("id").agg(F.sum("count").alias("known")).join(nodes.select("id", "bits").dropDuplicates(["id"]), "id")
+    known = members.groupBy("id").agg(F.sum("count").alias("known")).join(nodes.dropDuplicates(["id"]), "id")
     members = materialize(members.select("bucket", "id").join(known, "id"))
     centers = members.groupBy("bucket").agg(F.max(F.struct("known", (-F.col("id")).alias("id"))).alias("center"))
     candidates = (
@@ -233,11 +227,9 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
     compared = SmallTable(members.select("id").distinct())
     sets = materialize(shingle_sets(texts.join(compared.side(), "id", "left_semi").select("id", "text"))).dropDuplicates(["id"])
     links = similar_pairs(candidates, sets, similarity)
-    for turn in range(TURNS + 1):
-        mixed = _mixed_buckets(members, links)
-        if mixed.isEmpty():
-            break
-        links = materialize(links.union(similar_pairs(_star(mixed, turn) if turn < TURNS else _across(mixed), sets, similarity)))
+    mixed = _mixed_buckets(members, links)
+    if not mixed.isEmpty():
+        links = links.union(similar_pairs(_across(mixed), sets, similarity))
     groups = components(links.union(sketched.join(copies, ["words_a", "words_b"]).filter("id != first").select("id", "first")))
     named = documents.select(key).join(groups.withColumnRenamed("node", "_node"), F.col(key) == F.col("_node"), "left")
     named = named.select(key, F.coalesce("component", key).alias("class_id"))
