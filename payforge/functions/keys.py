@@ -19,8 +19,3 @@ def content_key(*cols: str) -> Column:
         text = F.col(c).cast("string")
         parts.append(F.when(text.isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.length(text).cast("string"), F.lit(":"), text)))
     return F.md5(F.concat_ws("|", *parts))
-
-
-def random_key() -> Column:
-    """32-character hex key from a random number and the clock; differs on every run."""
-    return F.md5(F.concat(F.rand().cast("string"), F.current_timestamp().cast("string")))

@@ -16,6 +16,9 @@ def quote(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+#: Decimal and scientific notation.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 _TOKENS = ", ".join(quote(t) for t in NA_TOKENS)
 
 
@@ -30,17 +33,18 @@ def num(x: str) -> str:
 
 
 def bad_number(x: str) -> str:
-    return f"({x} IS NOT NULL AND {num(x)} IS NULL)"
+    """Text that does not read as a number; numbers too large for any column are numbers all the same."""
+    return f"({x} IS NOT NULL AND {num(x)} IS NULL AND NOT TRIM({x}) RLIKE {quote(NUMBER)})"
 
 
 def integer(x: str, type_: str = "INT") -> str:
     """Number rounded half away from zero to an integer; null when not a number or out of range."""
-    return f"TRY_CAST(ROUND({num(x)}, 0) AS {type_})"
+    return f"TRY_CAST(TRY_CAST(TRIM({x}) AS DECIMAL(38,0)) AS {type_})"
 
 
 def measure(x: str) -> str:
     """Number rounded half up to two decimals; null when not a number or too large."""
-    return f"TRY_CAST({num(x)} AS DECIMAL(10,2))"
+    return f"TRY_CAST(TRIM({x}) AS DECIMAL(10,2))"
 
 
 def _runs(x: str, word: str, other: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from payforge.functions import parse_decimal, parse_start_date, sql_initcap, title_case, to_int, truncate
 from payforge.operators.cleaning import kept_row, outlier_stats, replace_outliers
 from payforge.operators.dedup import keep_first, repeated_keys
-from payforge.operators.joins import SmallTable, anti_not_exists, anti_not_in
+from payforge.operators.joins import SmallTable, anti_not_exists, anti_not_in, materialize
 from payforge.operators.profiling import canonical_lines, header_drift
 from payforge.operators.sequence import number_within
 from payforge.plans import marts, quality, reports
@@ -53,6 +53,7 @@ from payforge.sources.warehouse import Warehouse
 DEFAULT_REPORT_YEAR = 2023
 
 
+
 class Batch:
     """Lazily built intermediate results of one load over a folder, without writing tables."""
 
@@ -112,6 +113,13 @@ class Batch:
         return marts.overtime_by_employee(self.facts)
 
 
+    def save_shared(self) -> Batch:
+        """Write the payroll feeds and the facts once, for jobs that use them in several branches."""
+        self.payroll.feeds = {name: materialize(feed) for name, feed in self.payroll.feeds.items()}
+        self.facts = materialize(self.facts)
+        return self
+
+
 def _clean_columns(df: DataFrame) -> DataFrame:
     return df.select("src_file", *CANONICAL_COLUMNS)
 
@@ -523,7 +531,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    b = Batch(spark, folder)
+    b = Batch(spark, folder).save_shared()
     tables = {
         "dim_employee": (b.dim_employee, ["EmployeeID"]),
         "dim_agency": (b.dim_agency, ["AgencyID"]),
@@ -540,7 +548,7 @@ def check_accepted_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    b = Batch(spark, folder)
+    b = Batch(spark, folder).save_shared()
     rel = [
         ("fact_payroll", b.facts, "EmployeeID", b.dim_employee, "EmployeeID"),
         ("fact_payroll", b.facts, "AgencyID", b.dim_agency, "AgencyID"),

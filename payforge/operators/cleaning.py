@@ -127,7 +127,7 @@ def pattern_counts(lines: DataFrame) -> DataFrame:
     mask = " + ".join(f"CASE WHEN {c} IS NULL THEN {_bit(c)} ELSE 0 END" for c in CANONICAL_COLUMNS)
     aggs = ["COUNT(1) AS n"]
     aggs += [f"COUNT_IF({S.bad_number(c)}) AS unreadable__{c}" for c in NUMERIC_COLUMNS]
-    aggs += [f"SUM({S.num(c)}) AS s__{c}" for c in NUMERIC_COLUMNS]
+    aggs += [f"TRY_SUM({S.num(c)}) AS s__{c}" for c in NUMERIC_COLUMNS]
     aggs += [f"COUNT({S.num(c)}) AS k__{c}" for c in NUMERIC_COLUMNS]
     grouped = lines.select(
         "src_file", F.expr(f"CAST({mask} AS INT) AS mask"), F.expr(f"{S.integer('FiscalYear')} AS y"), *NUMERIC_COLUMNS
@@ -140,7 +140,7 @@ def counts_from_patterns(patterns: DataFrame) -> DataFrame:
     aggs = ["SUM(n) AS rows"]
     aggs += [f"SUM(CASE WHEN (mask & {_bit(c)}) <> 0 THEN n ELSE 0 END) AS nulls__{c}" for c in CANONICAL_COLUMNS]
     aggs += [f"SUM(unreadable__{c}) AS bad__{c}" for c in NUMERIC_COLUMNS]
-    aggs += ["SUM(s__FiscalYear) AS year_sum", "SUM(k__FiscalYear) AS year_count"]
+    aggs += ["TRY_SUM(s__FiscalYear) AS year_sum", "SUM(k__FiscalYear) AS year_count"]
     return patterns.groupBy("src_file").agg(*[F.expr(a) for a in aggs])
 
 
@@ -174,17 +174,17 @@ def _fill_means(patterns: DataFrame, plan_side: DataFrame) -> DataFrame:
         sel.append(f"CASE WHEN {survives} THEN k__{c} END AS k__{c}")
     per_year = g.select(*[F.expr(e) for e in sel]).groupBy("src_file", "yv").agg(
         F.expr("SUM(kept_n) AS n"),
-        *[F.expr(f"SUM(s__{c}) AS s__{c}") for c in numeric],
+        *[F.expr(f"TRY_SUM(s__{c}) AS s__{c}") for c in numeric],
         *[F.expr(f"SUM(k__{c}) AS k__{c}") for c in numeric],
     )
     per_file = per_year.groupBy("src_file").agg(
         F.expr("MAX(CASE WHEN yv IS NOT NULL AND n > 0 THEN named_struct('n', n, 'neg_y', -yv) END) AS best"),
-        *[F.expr(f"SUM(s__{c}) AS s__{c}") for c in numeric],
+        *[F.expr(f"TRY_SUM(s__{c}) AS s__{c}") for c in numeric],
         *[F.expr(f"SUM(k__{c}) AS k__{c}") for c in numeric],
     )
-    out = ["src_file", "CAST(-best.neg_y AS INT) AS mode_year", "best.n AS mode_rows"]
+    out = ["src_file", "TRY_CAST(-best.neg_y AS INT) AS mode_year", "best.n AS mode_rows"]
     for c in numeric:
-        out.append(f"CAST(s__{c} AS DECIMAL(38,10)) / CAST(k__{c} AS DECIMAL(20,0)) AS mean__{c}")
+        out.append(f"try_divide(TRY_CAST(s__{c} AS DECIMAL(38,10)), CAST(k__{c} AS DECIMAL(20,0))) AS mean__{c}")
         out.append(f"k__{c} AS meancount__{c}")
     return per_file.select(*[F.expr(e) for e in out])
 
@@ -254,12 +254,12 @@ def clean_payroll(
     base_cols = ["src_file", "landed_at"]
     base_cols += [f"tier__{c}" for c in CANONICAL_COLUMNS]
     base_cols += [f"bad__{c}" for c in NUMERIC_COLUMNS]
-    year_mean = F.col("year_sum").cast("decimal(38,10)") / F.col("year_count").cast("decimal(20,0)")
+    year_mean = F.col("year_sum").try_cast("decimal(38,10)") / F.col("year_count").cast("decimal(20,0)")
     accepted = profile.df.filter("accepted").select(
         *base_cols,
         year_mean.alias("mean__FiscalYear"),
         F.col("year_count").alias("meancount__FiscalYear"),
-        F.round(year_mean, 0).cast("int").alias("fill__FiscalYear"),
+        F.round(year_mean, 0).try_cast("int").alias("fill__FiscalYear"),
     )
     means = _fill_means(patterns, profile.side(accepted))
 
@@ -268,9 +268,9 @@ def clean_payroll(
         if c == "FiscalYear":
             continue
         m = F.col(f"mean__{c}")
-        fill = F.round(m, 0).cast("int") if c in KEY_COLUMNS else F.round(m, 2).cast("decimal(10,2)")
+        fill = F.round(m, 0).try_cast("int") if c in KEY_COLUMNS else F.round(m, 2).try_cast("decimal(10,2)")
         fill_cols.append(fill.alias(f"fill__{c}"))
-        fill_cols.append(F.round(m, 2).cast("decimal(10,2)").alias(f"fillvalue__{c}"))
+        fill_cols.append(F.round(m, 2).try_cast("decimal(10,2)").alias(f"fillvalue__{c}"))
     plan_df = accepted.join(means, "src_file", "left").select(
         *accepted.columns,
         "mode_year",
@@ -278,7 +278,7 @@ def clean_payroll(
         *[f"mean__{c}" for c in NUMERIC_COLUMNS if c != "FiscalYear"],
         *[f"meancount__{c}" for c in NUMERIC_COLUMNS if c != "FiscalYear"],
         *fill_cols,
-        F.round("mean__FiscalYear", 2).cast("decimal(10,2)").alias("fillvalue__FiscalYear"),
+        F.round("mean__FiscalYear", 2).try_cast("decimal(10,2)").alias("fillvalue__FiscalYear"),
     )
     plan = SmallTable(plan_df, max_broadcast_rows)
 

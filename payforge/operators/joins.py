@@ -53,12 +53,6 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize `df` and mark it for broadcast when it has at most `max_rows` rows."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def anti_not_exists(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Source rows with no target row equal on `keys` (NOT EXISTS); a null source key always passes."""
     t = target.select(*keys).distinct()

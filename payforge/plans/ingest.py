@@ -72,11 +72,8 @@ def master_lines(master: DataFrame, kind: str) -> DataFrame:
 
 
 def usable_master_files(pay_files: DataFrame, kind: str) -> DataFrame:
-    """Master files of `kind` whose header holds every column the master needs."""
-    need = MASTER_LAYOUTS[kind]["header"]
-    ok = F.lit(True)
-    for c in need:
-        ok = ok & F.array_contains("header", c)
+    """Master files of `kind` whose header holds the key column; other columns they lack are null."""
+    ok = F.array_contains("header", MASTER_LAYOUTS[kind]["key"])
     return pay_files.filter((F.col("kind") == kind) & ok).select("src_file", "landed_at")
 
 
@@ -84,7 +81,7 @@ def clean_master(master: DataFrame, pay_files: DataFrame, kind: str) -> DataFram
     """Cleaned master lines: first line per key within each file, nulls kept, with landing time.
 
     Keeping the first line per key leaves no whole-row repeats within a file.
-    Files missing a needed column are skipped.
+    Files without the key column are skipped.
     """
     layout = MASTER_LAYOUTS[kind]
     lines = master_lines(master, kind)
@@ -135,7 +132,7 @@ def stage_payroll(
 ) -> PayrollStaging:
     """Clean every payroll file and cut the accepted ones into the four staging feeds."""
     cleaned = clean_payroll(pay_records, pay_files, outliers=outliers, max_broadcast_rows=max_broadcast_rows)
-    feeds = {name: feed_rows(cleaned.records, cols) for name, (_, cols) in FEEDS.items()}
+    feeds = {name: feed_rows(cleaned.rows, cols) for name, (_, cols) in FEEDS.items()}
     return PayrollStaging(cleaned=cleaned, feeds=feeds)
 
 
@@ -146,8 +143,3 @@ def stage_masters(masters: dict[str, DataFrame], pay_files: DataFrame) -> dict[s
         feed = MASTER_LAYOUTS[kind]["entity"]
         out[feed] = staged_master(df, pay_files, kind)
     return out
-
-
-def arrival_order():
-    """Sort key of staged rows: masters first, then landing time, file and line."""
-    return [F.col("origin"), F.col("landed_at"), F.col("src_file"), F.col("line_no")]
