@@ -30,6 +30,8 @@ from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Bytes of text whose words are sampled at once.
 SLICE_BYTES = 2 << 20
+#: Pieces that are decoded at once.
+SLICE_PIECES = 1 << 19
 
 
 def default_model() -> str:
@@ -232,9 +234,12 @@ def with_decoded(texts: DataFrame, model: str | None = None, ids: str = "ids") -
         for column in batches:
             lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             starts = np.concatenate(([0], np.cumsum(lengths)))
-            data, begins = pieces.decode(column.flatten().to_numpy(zero_copy_only=False), starts)
-            held = [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-            yield pa.StringArray.from_buffers(len(column), held[1], held[2])
+            ids, parts = column.flatten().to_numpy(zero_copy_only=False), [pa.array([], pa.string())]
+            for i, j in slices(starts, SLICE_PIECES):
+                data, begins = pieces.decode(ids[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
+                bounds, held = pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))
+                parts.append(pa.StringArray.from_buffers(j - i, bounds, held))
+            yield pa.concat_arrays(parts)
 
     return texts.withColumn("decoded", decoded(ids))
 
