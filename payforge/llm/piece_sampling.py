@@ -198,29 +198,39 @@ class PieceModel:
 def with_pieces(
     texts: DataFrame, model: str | None = None, text: str = "text", key: str = "doc_id", seed: int = 0, temperature: float = 1.0
 ) -> DataFrame:
-    """`texts` with a column ids, an array of sampled piece ids (replacing a column of that name).
+    """`texts` with ids, an array of sampled piece ids, and restored (replacing columns of these names).
 
-    Null and empty texts have no ids.  Rows with equal key and text get equal
+    `restored` tells whether decoding the ids gives the text again, byte for
+    byte; each task checks that as it encodes.  Null and empty texts have no ids.  Rows with equal key and text get equal
     ids; a null key is a key.  The model file is read here and sent along.
     """
     with open(model or default_model(), "rb") as f:
         proto = f.read()
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, restored boolean")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pieces = PieceModel(proto, temperature)
         for column, keys in batches:
             data, starts = text_bytes(column)
             seeds = keys.to_numpy(zero_copy_only=False)
             parts, bounds, n = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], 0
+            restored = np.zeros(len(column), dtype=bool)
             for i, j in slices(starts, SLICE_BYTES):
                 ids, begins = pieces.encode(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], seeds[i:j])
+                back, at = pieces.decode(ids, begins)
+                restored[i:j] = np.diff(at) == np.diff(starts[i : j + 1])
+                if not restored[i:j].all() or (back != data[starts[i] : starts[j]]).any():
+                    own = starts[i : j + 1] - starts[i]
+                    text = data[starts[i] : starts[j]]
+                    restored[i:j] = [np.array_equal(back[at[k] : at[k + 1]], text[own[k] : own[k + 1]]) for k in range(j - i)]
                 parts.append(ids)
                 bounds.append(begins[1:] + n)
                 n += len(ids)
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(np.concatenate(parts)))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(np.concatenate(parts)))
+            yield pa.StructArray.from_arrays([lists, pa.array(restored)], ["ids", "restored"])
 
-    return texts.withColumn("ids", encoded(F.col(text), F.xxhash64(F.lit(seed), F.col(key))))
+    made = texts.withColumn("_pieces", encoded(F.col(text), F.xxhash64(F.lit(seed), F.col(key))))
+    return made.withColumns({"ids": F.col("_pieces.ids"), "restored": F.col("_pieces.restored")}).drop("_pieces")
 
 
 def with_decoded(texts: DataFrame, model: str | None = None, ids: str = "ids") -> DataFrame:
@@ -246,6 +256,5 @@ def with_decoded(texts: DataFrame, model: str | None = None, ids: str = "ids") -
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled piece ids of every document, and whether decoding them restores the text."""
-    documents = with_decoded(with_pieces(read_table(spark, folder, "documents").select("doc_id", "text")))
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
+    documents = with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return documents.select("doc_id", "ids", F.size("ids").alias("n_ids"), "restored")

@@ -12,8 +12,8 @@ def test_stages_keep_the_columns_and_the_last_adds_pieces(spark, data_dir):
         assert kept.columns == docs.columns and kept.dtypes == docs.dtypes
         docs = kept
     out = with_decoded(run(spark, folder))
-    assert out.columns == [*docs.columns, "ids", "decoded"]
-    assert out.filter("decoded != text").isEmpty() and 0 < out.select("doc_id").distinct().count() < sizes[0]
+    assert out.columns == [*docs.columns, "ids", "restored", "decoded"]
+    assert out.filter("decoded != text or not restored").isEmpty() and 0 < out.select("doc_id").distinct().count() < sizes[0]
 
 
 def test_stages_take_no_and_odd_rows(spark, data_dir):
