@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -147,14 +149,13 @@ class PieceModel:
 
     def encode(self, data: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts and where each text's ids begin; `keys` seeds each text's draws."""
-        known: dict[str, int] = {}
-        code = known.setdefault
+        known: dict[str, int] = defaultdict(count().__next__)  # numbers words as they come
         codes, counts = [], np.zeros(len(keys), dtype=np.int64)
         raw = data.tobytes()
         for i in range(len(keys)):
             if starts[i + 1] > starts[i]:  # as the model asks, a text begins with a space
                 found = _WORD.findall(" " + raw[starts[i] : starts[i + 1]].decode())
-                codes.extend([code(w, len(known)) for w in found])
+                codes.extend(map(known.__getitem__, found))
                 counts[i] = len(found)
         if not codes:
             return np.zeros(0, dtype=np.int32), np.zeros(len(keys) + 1, dtype=np.int64)
