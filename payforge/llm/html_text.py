@@ -5,7 +5,9 @@ elements.  Text length and punctuation are summed per path, taken as ratios per
 block, smoothed over neighbouring paths and fused into one score.  The scores
 are added up along the paths, and the element that most of the page's score
 lies in is the article; its paths over a threshold are kept.  Elements that are
-page furniture by their tag, role or class never count.
+page furniture by their tag, role or class do not count, unless the page's text
+lies in them: layouts often name a frame around the whole page after its menu or
+sidebar, or put the page into one form.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +44,10 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style title textarea template iframe noscript xmp svg math object audio video canvas".split())
 #: Elements that hold page furniture.
 FURNITURE = set("nav header footer aside form menu dialog button select fieldset head".split())
+#: Those that a page's text can lie in, as a form around the whole page.
+FRAMES = set("form fieldset".split())
+#: Those that text can lie in if there is none elsewhere.
+ASIDES = set("aside dialog".split())
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 #: Words in a class or id that mark page furniture, adverts, notices and reader comments.
 FURNITURE_WORDS = set(
@@ -50,6 +57,14 @@ FURNITURE_WORDS = set(
     " subscribe subscription signup login share sharing social related recommended recommendations pagination pager"
     " copyright toolbar skip".split()
 )
+#: Those of them that mark readers' comments, which can be longer than the article.
+COMMENT_WORDS = set("comment comments commentlist respond replies disqus".split())
+#: Words in a class or id that say where or how an element stands, not what it is.
+LAYOUT_WORDS = set(
+    "left right top bottom center main primary secondary site page global inner outer wrapper wrap container content body box"
+    " area block section list item items link links button buttons bar form slot unit div row col column group panel posts post"
+    " articles article stories title text meta open closed active visible fixed sticky small large mobile desktop".split()
+)
 CONTAINERS = set("html body div section article main center table tbody tr td".split())
 #: A start tag closes an open element of these that it cannot lie in.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -63,55 +78,115 @@ THRESHOLD = 0.02
 ARTICLE_WEIGHT = 1e6
 
 
-def _furniture(tag: str, attributes: str, in_article: bool = False) -> tuple[bool, str]:
-    """Whether an element is page furniture, and its name in paths.
+#: How firmly an element is page furniture: text counts in a FRAME if it is most of the page's, in an ASIDE if
+#: there is none elsewhere, and in FIRM furniture only if that holds the page's article element.
+FRAME, ASIDE, FIRM = 1, 2, 3
+
+
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    #: The furniture elements around it, by their number in the page.
+    furniture: tuple[int, ...]
+
+
+def _named_furniture(values: dict[str, str]) -> int:
+    """How firmly the class and id say that an element is page furniture, 0 if they do not.
+
+    The last word of a class says what an element is.  An id can also be made
+    from a heading, such as related-work, so all its words have to say it.
+    """
+    found = 0
+    for kind in ("class", "id"):
+        for name in values.get(kind, "").split():
+            if _STATE.match(name):
+                continue
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            telling = [w for w in words if w not in LAYOUT_WORDS]
+            if telling and FURNITURE_WORDS.issuperset(telling if kind == "id" else telling[-1:]):
+                found = max(found, ASIDE if COMMENT_WORDS & set(telling) else FRAME)
+    return found
+
+
+def _furniture(tag: str, attributes: str, in_article: bool = False) -> tuple[int, str]:
+    """How firmly an element is page furniture, 0 if it is none, and its name in paths.
 
     An article is furniture only within another one, where readers' comments
     are often marked up as articles.
     """
     if tag in ("html", "body", "main") or tag == "article" and not in_article:
-        return False, tag
+        return 0, tag
+    furniture = 0
     if tag in FURNITURE:
-        return True, tag
-    if "=" not in attributes and "hidden" not in attributes:
-        return False, tag
+        furniture = FRAME if tag in FRAMES else ASIDE if tag in ASIDES else FIRM
+    if furniture == FIRM or "=" not in attributes and "hidden" not in attributes:
+        return furniture, tag
     values = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
     names = " ".join((values.get("class", ""), values.get("id", ""))).strip()
-    own = " ".join(n for n in names.split() if not _STATE.match(n))
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", own).lower()))
-    furniture = "hidden" in values or values.get("role", "").lower() in FURNITURE_ROLES
+    if "hidden" in values or values.get("role", "").lower() in FURNITURE_ROLES:
+        furniture = max(furniture, FRAME if values.get("role", "").lower() == "form" and "hidden" not in values else ASIDE)
     if not re.fullmatch("h[1-6]", tag):
-        furniture = furniture or bool(words & FURNITURE_WORDS)
+        furniture = max(furniture, _named_furniture(values))
     return furniture, f"{tag}.{names}" if names and tag in CONTAINERS else tag
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+def _in_article(block: Block) -> bool:
+    return "article" in block.path or "main" in block.path
+
+
+def _outside_furniture(blocks: list[Block], firmness: list[int], has_article: bool) -> list[Block]:
+    """The blocks that no page furniture holds, where elements around most of the page's text are none.
+
+    Text in an article element counts for more than any other.  If the page
+    has one outside furniture (`has_article`), no other text is looked for.
+    """
+    if not firmness:
+        return blocks
+    weights = [len(b.text) * (1 + len(_PUNCTUATION.findall(b.text))) * (ARTICLE_WEIGHT if _in_article(b) else not has_article) for b in blocks]
+    # An article element in a menu is the page's, as of a menu that is not closed; one in an aside is a teaser or comment.
+    own = not has_article and any("main" in b.path or "article" in b.path and ASIDE not in (firmness[k] for k in b.furniture) for b in blocks)
+    kept: list[Block] = []
+    for allowed in (FRAME, ASIDE, FIRM):
+        held: dict = defaultdict(float)
+        total = 0.0
+        for block, weight in zip(blocks, weights):
+            if all(firmness[k] <= allowed for k in block.furniture) and (allowed < FIRM or _in_article(block)):
+                total += weight
+                for k in block.furniture:
+                    held[k] += weight
+        kept = [b for b in blocks if all(held[k] > total / 2 for k in b.furniture)]
+        if any(map(_in_article, kept)) or kept and not own:
+            break
+    return kept
+
+
+def text_blocks(html: str) -> list[Block]:
     """The page's blocks of text outside page furniture, in order, each with its path."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[Block] = []
     names: list[str] = []
     tags: list[str] = []
-    hidden_from = 0  # depth of the outermost open furniture element, 0 if none
+    firmness: list[int] = []  # of each furniture element
+    around: list[tuple[int, int]] = []  # depth and number of the open ones
+    has_article = False
     pieces: list[str] = []
 
     def end_block() -> None:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                blocks.append((tuple(names), text))
+                blocks.append(Block(tuple(names), text, tuple(k for _, k in around)))
             pieces.clear()
 
     def close(depth: int) -> None:
-        nonlocal hidden_from
         end_block()
         del tags[depth:], names[depth:]
-        if hidden_from > depth:
-            hidden_from = 0
+        while around and around[-1][0] > depth:
+            around.pop()
 
     at, n = 0, len(html)
     while at < n:
         m = _TAG.search(html, at)
-        if not hidden_from:
-            pieces.append(html[at : m.start() if m else n])
+        pieces.append(html[at : m.start() if m else n])
         if not m:
             break
         at = m.end()
@@ -147,18 +222,21 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         furniture, name = _furniture(tag, attributes, "article" in tags)
         tags.append(tag)
         names.append(name)
-        if furniture and not hidden_from:
-            hidden_from = len(tags)
+        if furniture:
+            around.append((len(tags), len(firmness)))
+            firmness.append(furniture)
+        elif tag in ("article", "main") and not around:
+            has_article = True
     end_block()
-    return blocks
+    return _outside_furniture(blocks, firmness, has_article)
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Text length and punctuation per block of each path, smoothed over neighbouring paths and fused."""
     length: dict = defaultdict(int)
     marks: dict = defaultdict(int)
     count: dict = defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         length[path] += len(text)
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1
@@ -181,7 +259,7 @@ def main_text(html: str | None) -> str:
     blocks = text_blocks(html or "")
     scores = path_scores(blocks)
     mass: dict = defaultdict(float)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         for depth in range(len(path) + 1):
             mass[path[:depth]] += scores[path] * len(text)
     root: tuple[str, ...] = ()
@@ -194,7 +272,7 @@ def main_text(html: str | None) -> str:
         if root[-1] in ("article", "main"):
             break
     least = 0.0 if {"article", "main"} & set(root) else THRESHOLD * max(scores.values(), default=0.0)
-    return "\n".join(t for p, t in blocks if p[: len(root)] == root and scores[p] >= least)
+    return "\n".join(t for p, t, _ in blocks if p[: len(root)] == root and scores[p] >= least)
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -20,6 +20,17 @@ TOLD = "A title\nFirst, a bold word & more. Then this.\nOk.\none\ntwo"
         ("<div class='page with-sidebar'><article class='post comments'>A text.<article class=comment>Hi!</article></article></div>", "A text."),
         ("<p title=\"a > b\">x</p><p>y</p><P>z", "x\ny\nz"), ("<p title=\"open>x</p>", "x"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>tail</article>", "a\nb\nc\ntail"),
+        # Frames around the whole page that are named like furniture, or are a form.
+        (f"<body><form id=aspnetForm><div class=nav>Home</div><article>{STORY}</article><button>Go, now.</button></form></body>", TOLD),
+        (f"<form id=f action=/><div>{STORY}</div><select><option>One, two.</select></form>", TOLD),
+        (f"<div class='layout sidebar-right'><div>{STORY}</div><div class=sidebar>Links.</div></div>", TOLD),
+        (f"<div id='page' class='menu-open'><nav>Home</nav><main>{STORY}</main></div>", TOLD),
+        (f"<main><div class='sidebar-right'>{STORY}</div><div class=ad>Buy.</div></main>", TOLD),
+        (f"<a>Skip this.</a><nav><a href=/>Home</a><article>{STORY}</article>", TOLD), (f"<aside>{STORY}</aside>", TOLD),
+        ("<article><p>A text, whole.</p><section id='related-work'><p>Others.</p></section><div class='related-posts'>No.</div></article>", "A text, whole.\nOthers."),
+        ("<article>Short.</article><section id=comments><article>Long, long, long. I like it, all of it.</article></section>", "Short."),
+        ("<div>A post.</div><ol class=commentlist><li><article>Long, long, long. I like it.</article></ol>", "A post."),
+        ("<nav>Home</nav><div class=ad>Buy, buy.</div><article></article><footer>Me.</footer>", ""), ("<nav>Home</nav>", ""),
     ],
 )
 def test_main_text(page, text):
