@@ -2,9 +2,11 @@
 
 A page is cut into blocks of text, each with its root-to-leaf path of block
 elements.  Text length and punctuation are summed per path, taken as ratios per
-block, smoothed over neighbouring paths and fused into one score.  The scores
-are added up along the paths, and the element that most of the page's score
-lies in is the article; its paths over a threshold are kept.  Elements that are
+block and fused into one score.  On a page with an article or main element the
+scores, smoothed over neighbouring paths, are added up along the paths, and the
+element that most of the page's score lies in is the article.  On any other page
+the article is the innermost element beside which no path scores like running
+text; short blocks in it stay.  Elements that are
 page furniture by their tag, role or class do not count, unless the page's text
 lies in them: layouts often name a frame around the whole page after its menu or
 sidebar, or put the page into one form.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -70,10 +73,15 @@ CONTAINERS = set("html body div section article main center table tbody tr td".s
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BARRIERS = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 
-#: Share of an element's score that one child must hold for the article to lie in that child.
+#: Containers that can hold page furniture beside the paragraphs of an article.
+SECTIONS = {"div", "section", "center"}
+
+#: Share of an element's score that one child must hold for an explicit article to lie in that child.
 MAJORITY = 0.6
-#: Outside an explicit article, paths scoring below this fraction of the best path are dropped.
-THRESHOLD = 0.02
+#: Score of a common paragraph: 200 characters with 3 punctuation marks.
+PARAGRAPH = 800
+#: Running text scores at least this fraction of the page's best path, or of a common paragraph if that is less.
+RUNNING_TEXT = 0.2
 #: How much more an explicit article or main element counts: a short one outweighs long texts around it.
 ARTICLE_WEIGHT = 1e6
 
@@ -86,6 +94,8 @@ FRAME, ASIDE, FIRM = 1, 2, 3
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
+    #: The elements of the path, by their number in the page.
+    elements: tuple[int, ...]
     #: The furniture elements around it, by their number in the page.
     furniture: tuple[int, ...]
 
@@ -102,7 +112,8 @@ def _named_furniture(values: dict[str, str]) -> int:
             if _STATE.match(name):
                 continue
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
-            telling = [w for w in words if w not in LAYOUT_WORDS]
+            whole = "".join(words)  # sideBar is a sidebar
+            telling = [whole] if whole in FURNITURE_WORDS else [w for w in words if w not in LAYOUT_WORDS]
             if telling and FURNITURE_WORDS.issuperset(telling if kind == "id" else telling[-1:]):
                 found = max(found, ASIDE if COMMENT_WORDS & set(telling) else FRAME)
     return found
@@ -165,6 +176,8 @@ def text_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     names: list[str] = []
     tags: list[str] = []
+    numbers: list[int] = []
+    opened = 0
     firmness: list[int] = []  # of each furniture element
     around: list[tuple[int, int]] = []  # depth and number of the open ones
     has_article = False
@@ -174,12 +187,12 @@ def text_blocks(html: str) -> list[Block]:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                blocks.append(Block(tuple(names), text, tuple(k for _, k in around)))
+                blocks.append(Block(tuple(names), text, tuple(numbers), tuple(k for _, k in around)))
             pieces.clear()
 
     def close(depth: int) -> None:
         end_block()
-        del tags[depth:], names[depth:]
+        del tags[depth:], names[depth:], numbers[depth:]
         while around and around[-1][0] > depth:
             around.pop()
 
@@ -222,6 +235,8 @@ def text_blocks(html: str) -> list[Block]:
         furniture, name = _furniture(tag, attributes, "article" in tags)
         tags.append(tag)
         names.append(name)
+        numbers.append(opened)
+        opened += 1
         if furniture:
             around.append((len(tags), len(firmness)))
             firmness.append(furniture)
@@ -231,48 +246,94 @@ def text_blocks(html: str) -> list[Block]:
     return _outside_furniture(blocks, firmness, has_article)
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """Text length and punctuation per block of each path, smoothed over neighbouring paths and fused."""
+def path_scores(blocks: list[Block], smooth: bool = True) -> dict[tuple[str, ...], float]:
+    """Text length and punctuation per block of each path, smoothed over neighbouring paths if asked for, and fused."""
     length: dict = defaultdict(int)
     marks: dict = defaultdict(int)
     count: dict = defaultdict(int)
-    for path, text, _ in blocks:
-        length[path] += len(text)
-        marks[path] += len(_PUNCTUATION.findall(text))
-        count[path] += 1
+    for block in blocks:
+        length[block.path] += len(block.text)
+        marks[block.path] += len(_PUNCTUATION.findall(block.text))
+        count[block.path] += 1
     paths = list(count)
 
-    def smooth(total: dict) -> list[float]:
+    def ratios(total: dict) -> list[float]:
         ratio = [total[p] / count[p] for p in paths]
+        if not smooth:
+            return ratio
         padded = [ratio[0], *ratio, ratio[-1]]
         return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
     fused = {}
-    for path, chars, punctuation in zip(paths, smooth(length), smooth(marks)) if paths else ():
+    for path, chars, punctuation in zip(paths, ratios(length), ratios(marks)) if paths else ():
         explicit = "article" in path or "main" in path
         fused[path] = chars * (1 + punctuation) * (ARTICLE_WEIGHT if explicit else 1)
     return fused
 
 
-def main_text(html: str | None) -> str:
-    """The page's article as blocks joined by line ends; empty for null or a page without text."""
-    blocks = text_blocks(html or "")
+def _explicit_article(blocks: list[Block]) -> list[Block]:
+    """The blocks of the element that most of the score of a page with article or main elements lies in."""
     scores = path_scores(blocks)
     mass: dict = defaultdict(float)
-    for path, text, _ in blocks:
-        for depth in range(len(path) + 1):
-            mass[path[:depth]] += scores[path] * len(text)
+    for block in blocks:
+        for depth in range(len(block.path) + 1):
+            mass[block.path[:depth]] += scores[block.path] * len(block.text)
     root: tuple[str, ...] = ()
-    while True:
-        inner = [p for p in mass if len(p) == len(root) + 1 and p[: len(root)] == root and p[-1].partition(".")[0] in CONTAINERS]
+    while not root or root[-1] not in ("article", "main"):
+        inner = [p for p in mass if len(p) == len(root) + 1 and p[: len(root)] == root]
         best = max(inner, key=mass.__getitem__, default=None)
         if best is None or mass[best] < MAJORITY * mass[root]:
             break
         root = best
-        if root[-1] in ("article", "main"):
+    return [b for b in blocks if b.path[: len(root)] == root and _in_article(b)]
+
+
+def _titles(above: list[Block]) -> list[Block]:
+    """Of the blocks above an article, the main headings and the headings right above it."""
+    titles, near = [], True
+    for block in reversed(above):
+        heading = next((x for x in reversed(block.path) if re.fullmatch("h[1-6]", x)), None)
+        near = near and heading is not None
+        if near or heading == "h1":
+            titles.append(block)
+    return titles[::-1]
+
+
+def _running_text(blocks: list[Block]) -> list[Block]:
+    """The article of a page without article and main elements.
+
+    The search steps into an element if nothing beside it scores like running
+    text.  Where it ends, all from the first to the last child with running
+    text is kept, and before and after these the blocks that are no sections
+    of their own, if the paragraphs lie among them.
+    """
+    scores = path_scores(blocks, smooth=False)
+    least = RUNNING_TEXT * min(PARAGRAPH, max(scores.values(), default=0.0))
+    titles: list[Block] = []
+    depth = 0
+    while True:
+        children = [list(c) for _, c in groupby(blocks, lambda b: b.elements[depth : depth + 1])]
+        tags = ["".join(c[0].path[depth : depth + 1]).partition(".")[0] for c in children]
+        running = [i for i, c in enumerate(children) if any(scores[b.path] >= least for b in c)]
+        if len(running) != 1 or tags[running[0]] not in CONTAINERS:
             break
-    least = 0.0 if {"article", "main"} & set(root) else THRESHOLD * max(scores.values(), default=0.0)
-    return "\n".join(t for p, t, _ in blocks if p[: len(root)] == root and scores[p] >= least)
+        titles += _titles([b for c in children[: running[0]] for b in c])
+        blocks = children[running[0]]
+        depth += 1
+    if not running:
+        return blocks
+    first, last = running[0], running[-1]
+    paragraphs = any(tags[i] not in SECTIONS for i in running)
+    kept = [first <= i <= last or paragraphs and tag not in SECTIONS for i, tag in enumerate(tags)]
+    start = kept.index(True)
+    return titles + _titles([b for c in children[:start] for b in c]) + [b for c, k in zip(children[start:], kept[start:]) if k for b in c]
+
+
+def main_text(html: str | None) -> str:
+    """The page's article as blocks joined by line ends; empty for null or a page without text."""
+    blocks = text_blocks(html or "")
+    article = _explicit_article(blocks) if any(map(_in_article, blocks)) else _running_text(blocks)
+    return "\n".join(b.text for b in article)
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 from payforge.llm.html_text import main_text, with_main_text
 
 STORY = "<h1>A title</h1><p>First, a <b>bold\n  word &amp; more.<br>Then this.<p>Ok.</p><ul><li>one<li>two</ul>"
+WORDS = "Some words stand here, and then more of them follow, so that it reads like a text."
 TOLD = "A title\nFirst, a bold word & more. Then this.\nOk.\none\ntwo"
 
 
@@ -31,6 +32,12 @@ TOLD = "A title\nFirst, a bold word & more. Then this.\nOk.\none\ntwo"
         ("<article>Short.</article><section id=comments><article>Long, long, long. I like it, all of it.</article></section>", "Short."),
         ("<div>A post.</div><ol class=commentlist><li><article>Long, long, long. I like it.</article></ol>", "A post."),
         ("<nav>Home</nav><div class=ad>Buy, buy.</div><article></article><footer>Me.</footer>", ""), ("<nav>Home</nav>", ""),
+        # An article in several sections, with short blocks.
+        (f"<div>Home</div><h1>Title</h1><section id='a'>{f'<p>{WORDS}</p>' * 13}</section><section id='b'>{f'<p>{WORDS}</p>' * 7}</section><div>Imprint</div>",
+         "\n".join(["Title", *[WORDS] * 20])),
+        (f"<div><a>Home</a></div><div><h2>T</h2><div class=x><p>{WORDS * 40}</p></div><div class=y><p>{WORDS}</p></div></div>", f"T\n{WORDS * 40}\n{WORDS}"),
+        (f"<div class=post><p>{WORDS * 9}</p><table><tr><th>a<td>1</table><div><ul><li>b</ul></div><p>{WORDS}</p><ul><li>c</ul></div><div>Imprint</div>",
+         f"{WORDS * 9}\na\n1\nb\n{WORDS}\nc"),
     ],
 )
 def test_main_text(page, text):
