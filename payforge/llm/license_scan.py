@@ -4,7 +4,8 @@ Texts and license templates are read as three-word shingles.  Overlapping
 windows of a document's shingles are compared with equally long pieces of the
 templates through MinHash values; the number of bands follows from how similar
 the best window is at least, so that a notice is missed with the stated chance
-at most.  A retrieved template counts if enough of its shingles lie in the part
+at most.  Templates too short for that are looked up by each of their shingles,
+which misses none.  A retrieved template counts if enough of its shingles lie in the part
 of the document that the window points to.  Everything is Spark expressions,
 and documents without a retrieved template never leave their task.
 """
@@ -20,8 +21,10 @@ from payforge.llm.corpus import read_table
 
 #: Shingles in a window, and from one window to the next.
 WINDOW, STEP = 6, 3
-#: A template's shortest form has 3 shingles, half of a window that covers it: the least similarity to find.
+#: The least similarity to find: a template of 3 shingles is half of a window that covers it.
 LEAST_SIMILARITY = 0.5
+#: Templates with fewer shingles are looked up shingle by shingle.
+SHORTEST = math.ceil(LEAST_SIMILARITY * WINDOW)
 #: Highest chance to miss a window of that similarity.
 MISS_CHANCE = 0.001
 BANDS = math.ceil(math.log(MISS_CHANCE) / math.log(1 - LEAST_SIMILARITY))
@@ -62,6 +65,7 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "All rights reserved": ("All rights reserved.",),
 }
 
 #: Hashes of the three-word shingles of a text, in order; words are letters and digits, joined by inner dots and hyphens.
@@ -73,14 +77,21 @@ transform(array(regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{N}
 _HASHES = f"transform(sequence(1, {BANDS}), band -> transform(g, x -> xxhash64(x, band)))"
 _LEAST = f"least({', '.join(f'get(row, s + {i})' for i in range(WINDOW))})"
 _VALUES = f"transform(h, row -> {_LEAST})"
+#: The shingles from one window's start to the next.
+_OWN = f"slice(g, s + 1, {STEP})"
 
 
 def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """A row per template with its license and distinct shingles (`wanted`), and `values` of each of its pieces."""
+    """A row per template with its license and distinct shingles (`wanted`), and `values` of each of its pieces.
+
+    The pieces of a template of fewer than SHORTEST shingles are these shingles.
+    """
     rows = [(name, text) for name, texts in templates.items() for text in texts]
     table = spark.createDataFrame(rows, "license string, text string").withColumn("g", F.expr(_SHINGLES.format(text="text")))
     starts = f"sequence(0, greatest(size(g) - {WINDOW}, 0))"
     pieces = f"transform(array({_HASHES}), h -> transform({starts}, s -> struct(s as piece_at, {_VALUES} as values)))[0]"
+    single = "transform(g, (x, i) -> struct(i as piece_at, array(x) as values))"
+    pieces = f"if(size(g) < {SHORTEST}, {single}, {pieces})"
     found = table.filter("size(g) > 0").selectExpr("license", "array_distinct(g) as wanted", f"{pieces} as pieces").collect()
     return spark.createDataFrame(found, "license string, wanted array<long>, pieces array<struct<piece_at: int, values: array<long>>>")
 
@@ -96,7 +107,11 @@ def find_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
         templates.select("license", "wanted", F.explode("pieces").alias("piece"))
         .select("license", "wanted", "piece.piece_at", F.explode("piece.values").alias("value"))
     )
-    known = sorted({r["value"] for r in pieces.select("value").collect()})
+    short = f"size(wanted) < {SHORTEST}"
+    listed = {
+        kind: ", ".join(f"{r['value']}L" for r in pieces.filter(only).select("value").distinct().sort("value").collect())
+        for kind, only in (("bands", f"not {short}"), ("shingles", short))
+    }
     longest = templates.agg(F.max(F.size("wanted"))).first()[0] or 0
     # One expression, so the shingles are made once: the windows that share a value with a template, each with
     # the shingles around it that a match can lie in.
@@ -104,8 +119,8 @@ def find_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     windows = f"""
     transform(array({_SHINGLES.format(text=f"`{text}`")}), g -> transform(array({_HASHES}), h -> transform(
       filter(if(size(g) = 0, array(), sequence(0, size(g) - 1, {STEP})),
-        s -> exists(h, row -> {_LEAST} in ({", ".join(f"{v}L" for v in known) or "null"}))),
-      s -> struct(s, greatest(s - {around}, 0) as first, {_VALUES} as values,
+        s -> exists(h, row -> {_LEAST} in ({listed["bands"] or "null"})) or exists({_OWN}, x -> x in ({listed["shingles"] or "null"}))),
+      s -> struct(s, greatest(s - {around}, 0) as first, concat({_VALUES}, {_OWN}) as values,
                   slice(g, greatest(s - {around}, 0) + 1, {2 * around}) as near)))[0])[0]
     """
     begin = f"greatest(s - piece_at - {WINDOW}, 0)"
