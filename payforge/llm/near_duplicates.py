@@ -11,7 +11,7 @@ registers are compared exactly, by the Jaccard similarity of their shingles.
 Exact copies are one node from the start.  In a band's bucket every text is
 compared with the one that shares most buckets with others, and only where
 that leaves texts in different groups are the pairs across groups compared as
-well.  So a large group of copies costs a comparison per copy, and no link
+well, less those that differ in too many shingles for sure.  So a large group of copies costs a comparison per copy, and no link
 between texts that share a bucket is lost.
 """
 
@@ -35,10 +35,9 @@ SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share one of 20 bands of 5 registers with a chance of 99.96 %.
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
-#: Bits of each register that are kept to compare signatures: bit k of all registers is in two numbers.
-BITS = 6
-#: Texts of similarity 0.8 differ in 20 of 100 registers on average, and in more than 32 with a chance of 0.1 %.
-MAX_DIFFERING = 32
+#: Cells that the shingles of a text are dealt to.  Two texts differ in at least as many shingles as there are
+#: cells with an odd number of shingles in one text and an even number in the other.
+CELLS = 12 * 64
 SLICE_BYTES = 1 << 20
 
 
@@ -99,14 +98,14 @@ def _row_slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
             yield k, min(j, k + 4096)
 
 
-SKETCH = "id long, words_a long, words_b long, bands array<long>, bits array<long>"
+SKETCH = "id long, words_a long, words_b long, bands array<long>, odd array<long>, size long"
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """Hash of all words, band hashes and signature bits of each row of `texts` (id, text) that has a word."""
-    schema = pa.schema(
-        {"id": pa.int64(), "words_a": pa.int64(), "words_b": pa.int64(), "bands": pa.list_(pa.int64()), "bits": pa.list_(pa.int64())}
-    )
+    """Of each row of `texts` (id, text) that has a word: hash of all words, band hashes, a bit per cell with an odd
+    number of shingles, and the number of shingles."""
+    number, numbers = pa.int64(), pa.list_(pa.int64())
+    schema = pa.schema({"id": number, "words_a": number, "words_b": number, "bands": numbers, "odd": numbers, "size": number})
     band = mix64(np.arange(1, BANDS + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,9 +117,8 @@ def sketches(texts: DataFrame) -> DataFrame:
                 bands = np.tile(band, (j - i, 1))
                 for k in range(ROWS):
                     bands = mix64(bands ^ signature[:, k::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
-                bits = np.zeros((j - i, BITS, 128), dtype=bool)
-                for k in range(BITS):
-                    bits[:, k, :REGISTERS] = (mix64(signature) >> np.uint64(k)) & np.uint64(1)
+                cell = ((shingle >> np.uint64(20)) % np.uint64(CELLS)).astype(np.int64)
+                odd = np.bincount(row * CELLS + cell, minlength=(j - i) * CELLS).reshape(j - i, CELLS) % 2 == 1
                 full = np.flatnonzero(whole.any(axis=1))
                 lists = lambda x: pa.ListArray.from_arrays(
                     pa.array(np.arange(len(full) + 1) * x.shape[1], pa.int32()), pa.array(x[full].ravel().view(np.int64))
@@ -128,7 +126,8 @@ def sketches(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(i, j - i).take(pa.array(full)), pa.array(whole[full, 0].view(np.int64)),
-                        pa.array(whole[full, 1].view(np.int64)), lists(bands), lists(np.packbits(bits.reshape(j - i, -1), axis=1).view(np.uint64)),
+                        pa.array(whole[full, 1].view(np.int64)), lists(bands), lists(np.packbits(odd, axis=1).view(np.uint64)),
+                        pa.array(np.bincount(row, minlength=j - i)[full]),
                     ],
                     schema=schema,
                 )
@@ -179,18 +178,19 @@ def _mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(grouped.join(mixed.select("bucket", F.col("most.component").alias("largest")), "bucket"))
 
 
-def _across(mixed: DataFrame) -> DataFrame:
-    """In each bucket, all texts outside the largest group with all texts of other groups.
+def _across(mixed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """In each bucket, all texts outside the largest group with all texts of other groups that can be as similar.
 
-    A pair comes from the least of its common buckets, and not at all if its
-    signatures differ in too many registers.
+    A pair comes from the least of its common buckets.  With n shingles in both
+    texts together and d in one of them only, the similarity is
+    (n - d) / (n + d); the cells give a d that is never too high.
     """
     few = mixed.filter("component != largest").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("bits").alias("x"), F.col("bands").alias("y")
+        "bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("odd").alias("x"), F.col("bands").alias("y"), F.col("size").alias("n")
     )
-    differing = (" | ".join(f"(x[{k}] ^ bits[{k}])" for k in range(half, 2 * BITS, 2)) for half in (0, 1))
+    d = " + ".join(f"bit_count(x[{k}] ^ odd[{k}])" for k in range(CELLS // 64))
     pairs = few.join(mixed, "bucket").filter(
-        f"c != component and (a < id or component = largest) and {' + '.join(f'bit_count({d})' for d in differing)} <= {MAX_DIFFERING}"
+        f"c != component and (a < id or component = largest) and (n + size - ({d})) / (n + size + {d}) >= {float(similarity)}D"
         " and array_min(array_intersect(y, bands)) = bucket"
     )
     return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
@@ -209,7 +209,7 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
     sketched = materialize(sketches(texts.filter("id is not null")))
     copies = sketched.groupBy("words_a", "words_b").agg(F.min("id").alias("first"))
     nodes = materialize(
-        sketched.join(copies.withColumnRenamed("first", "id").select("id").distinct(), "id", "left_semi").select("id", "bands", "bits")
+        sketched.join(copies.withColumnRenamed("first", "id").select("id").distinct(), "id", "left_semi").select("id", "bands", "odd", "size")
     )
     buckets = nodes.select("id", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").count().filter("count > 1")
@@ -229,7 +229,7 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
     links = similar_pairs(candidates, sets, similarity)
     mixed = _mixed_buckets(members, links)
     if not mixed.isEmpty():
-        links = links.union(similar_pairs(_across(mixed), sets, similarity))
+        links = links.union(similar_pairs(_across(mixed, similarity), sets, similarity))
     groups = components(links.union(sketched.join(copies, ["words_a", "words_b"]).filter("id != first").select("id", "first")))
     named = documents.select(key).join(groups.withColumnRenamed("node", "_node"), F.col(key) == F.col("_node"), "left")
     named = named.select(key, F.coalesce("component", key).alias("class_id"))

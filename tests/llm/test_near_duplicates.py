@@ -1,9 +1,18 @@
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from payforge.llm.components import components
 from payforge.llm.hashing import text_bytes
-from payforge.llm.near_duplicates import document_classes, duplicate_classes, signatures, weighted_shingles, without_duplicates
+from payforge.llm.near_duplicates import (
+    _across,
+    document_classes,
+    duplicate_classes,
+    signatures,
+    sketches,
+    weighted_shingles,
+    without_duplicates,
+)
 
 
 def shingles(text):
@@ -49,6 +58,29 @@ def test_classes_equal_brute_force(spark):
     assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(want.values()))
 
 
+def test_every_similar_pair_of_a_bucket_is_compared(spark):
+    """Also of texts of made-up words that repeat different passages."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in (12, 100, 400, 3000):
+        for _ in range(8):
+            base = [f"w{i}" for i in rng.integers(0, 10**6, n)]
+            for _ in range(5):
+                words = list(base)
+                words[int(rng.integers(0, n))] = "changed"
+                at = int(rng.integers(0, n // 2))
+                rows.append((len(rows), " ".join(words + words[at : at + n // 3] * int(rng.integers(0, 12)))))
+    sets = [shingles(t) for _, t in rows]
+    similar = {(a, b) for b in range(len(rows)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    one = sketches(spark.createDataFrame(rows, "id long, text string")).withColumns(
+        {"bucket": F.lit(1).cast("long"), "bands": F.array(F.lit(1).cast("long")), "component": F.col("id"), "largest": F.lit(-1)}
+    )
+    got = {(r.a, r.b) for r in _across(one).collect()}
+    assert len(similar) > 100 and similar <= got
+    short = {(a, b) for a, b in got if b < 80}
+    assert len(short - similar) < 10  # few others, where texts are short
+
+
 def test_null_keys_and_no_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, None)], "doc_id long, text string")
     assert without_duplicates(df).count() == 3
