@@ -7,9 +7,9 @@ around each cut, from the last sure beginning of a word before it to the next on
 after it, is encoded again as a whole.  Where the result differs from that of the two
 sides, it takes their place.
 
-1. Documents are cut into chunks, with the repairs that their joins need.
-2. Distinct chunks are encoded.
-3. Their ids are brought back to the documents and joined.
+Every task remembers the chunks that it met last, so a chunk is encoded once in a
+task.  To share them between tasks, all texts and ids would have to be moved, which
+costs more than encoding a chunk again.
 """
 
 from __future__ import annotations
@@ -25,18 +25,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from payforge.llm.corpus import read_table
 from payforge.llm.hashing import RangeHashes, slices, text_bytes
-from payforge.operators.joins import materialize, materialize_counted
 
 #: A cut follows `WINDOW` bytes whose hash ends in `CUT_BITS` zeros, which is one place in about a thousand.
 WINDOW, CUT_BITS = 24, 10
-#: Chunks that make up more than this part of all are sent to every task, fewer than a thousand; the others are joined by content.
-OFTEN = 1000
-SLICE_BYTES = 4 << 20
+#: Text that is encoded at once, and ids that a task remembers.
+SLICE_BYTES, KNOWN_BYTES = 4 << 20, 64 << 20
 MODEL_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies split text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,100 +93,75 @@ def cuts(data: np.ndarray, starts: np.ndarray, bits: int = CUT_BITS) -> tuple[np
     return at, sure[before], sure[after]
 
 
-_PARTS = "part int, digest binary, chunk string, back int, skip int, patch binary"
-
-
-def _chunks(definition: str, cut_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Chunks of each text; `back` and `skip` pieces beside the join with the one before give way to `patch`."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary(definition)
-        for batch in batches:
-            others = batch.drop_columns(["text"])
-            data, starts = text_bytes(batch["text"])
-            for i, j in slices(starts, SLICE_BYTES):
-                some, own = data[starts[i] : starts[j]], starts[i : j + 1] - starts[i]
-                at, before, after = cuts(some, own, cut_bits)
-                raw, repairs = some.tobytes(), {}
-                for a, left, right in zip(at.tolist(), before.tolist(), after.tolist()):
-                    if left < right:
-                        sides = model.encode(raw[left:a].decode()), model.encode(raw[a:right].decode())
-                        whole = model.encode(raw[left:right].decode())
-                        if not np.array_equal(np.concatenate(sides), whole):
-                            repairs[a] = len(sides[0]), len(sides[1]), whole.tobytes()
-                begin = np.sort(np.concatenate((own[:-1], at)), kind="stable")
-                row = np.concatenate((np.arange(j - i), np.searchsorted(own, at, side="right") - 1))
-                row = row[np.argsort(np.concatenate((own[:-1], at)), kind="stable")]
-                part = np.arange(len(row)) - np.searchsorted(row, row)
-                chunks = [raw[a:b] for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(raw)])]
-                digests = [hashlib.blake2b(c, digest_size=16).digest() for c in chunks]
-                first = dict(zip(reversed(digests), range(len(digests) - 1, -1, -1)))
-                fixed = [repairs.get(a, (0, 0, b"")) if p else (0, 0, b"") for a, p in zip(begin.tolist(), part)]
-                back, skip, patch = zip(*fixed) if fixed else ((), (), ())
-                made = {
-                    "part": pa.array(part, pa.int32()), "digest": pa.array(digests, pa.binary()),
-                    "chunk": pa.array([c.decode() if first[d] == k else None for k, (c, d) in enumerate(zip(chunks, digests))], pa.string()),
-                    "back": pa.array(back, pa.int32()), "skip": pa.array(skip, pa.int32()), "patch": pa.array(patch, pa.binary()),
-                }
-                kept = others.take(pa.array(i + row))
-                yield pa.RecordBatch.from_arrays([*kept.columns, *made.values()], [*kept.schema.names, *made])
-
-    return run
-
-
-def _encode_chunks(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary(definition)
-        for batch in batches:
-            ids = [model.encode(c).tobytes() for c in batch["chunk"].to_pylist()]
-            yield pa.record_batch({"digest": batch["digest"], "uses": batch["uses"], "ids": pa.array(ids, pa.binary())})
-
-    return run
-
-
-def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of each text from those of its chunks."""
-    for batch in batches:
-        chunks = batch["chunks"].flatten()
-        ids, back, skip, patch = (chunks.field(c).to_pylist() for c in ("ids", "back", "skip", "patch"))
-        lengths = batch["chunks"].value_lengths().to_numpy(zero_copy_only=False)
-        last = np.zeros(len(ids), dtype=bool)
-        last[np.cumsum(lengths) - 1] = True
-        pieces, size = [], np.zeros(len(ids), dtype=np.int64)
-        for k, held in enumerate(ids):
-            drop = 0 if last[k] else back[k + 1]
-            kept = held[4 * skip[k] : len(held) - 4 * drop]
-            pieces += (patch[k], kept)
-            size[k] = (len(patch[k]) + len(kept)) // 4
-        bounds = np.concatenate(([0], np.cumsum(np.add.reduceat(size, np.cumsum(lengths) - lengths))))
-        flat = pa.array(np.frombuffer(b"".join(pieces), dtype=np.int32))
-        row = batch["row"]
-        yield pa.RecordBatch.from_arrays([row, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)], ["row", "ids"])
+class _Known:
+    """Ids of the chunks that a task met last, up to `most` bytes."""
+
+    def __init__(self, most: int = KNOWN_BYTES):
+        self.most, self.size = most, 0
+        self.held: dict[bytes, np.ndarray] = {}
+
+    def ids(self, model: Vocabulary, chunk: bytes) -> np.ndarray:
+        digest = hashlib.blake2b(chunk, digest_size=16).digest()
+        ids = self.held.pop(digest, None)
+        if ids is None:
+            ids = model.encode(chunk.decode())
+            self.size += ids.nbytes
+            while self.held and self.size > self.most:
+                self.size -= self.held.pop(next(iter(self.held))).nbytes
+        self.held[digest] = ids  # now the last
+        return ids
+
+
+def chunked_ids(model: Vocabulary, known: _Known, data: np.ndarray, starts: np.ndarray, cut_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts, and where those of each text begin."""
+    at, before, after = cuts(data, starts, cut_bits)
+    raw, repairs = data.tobytes(), {}
+    for a, left, right in zip(at.tolist(), before.tolist(), after.tolist()):
+        if left < right:
+            sides = model.encode(raw[left:a].decode()), model.encode(raw[a:right].decode())
+            whole = model.encode(raw[left:right].decode())
+            if not np.array_equal(np.concatenate(sides), whole):
+                repairs[a] = len(sides[0]), len(sides[1]), whole
+    begin = np.unique(np.concatenate((starts, at)))
+    pieces, ends, size = [np.zeros(0, dtype=np.uint32)], np.zeros(len(begin), dtype=np.int64), 0
+    for k, (a, b) in enumerate(zip(begin[:-1].tolist(), begin[1:].tolist())):
+        _, skip, patch = repairs.get(a, (0, 0, None))
+        drop = repairs[b][0] if b in repairs else 0
+        ids = known.ids(model, raw[a:b])
+        if patch is not None:
+            pieces.append(patch)
+            size += len(patch)
+        pieces.append(ids[skip : len(ids) - drop])
+        size += len(pieces[-1])
+        ends[k + 1] = size
+    return np.concatenate(pieces), ends[np.searchsorted(begin, starts)]
 
 
 def encode(texts: DataFrame, model: str | None = None, text: str = "text", cut_bits: int = CUT_BITS) -> DataFrame:
     """`texts` with the column `text` replaced by `ids`, the array of its piece ids.
 
     `decode` restores the text.  Null and empty texts have no ids; the strings of
-    special pieces become those pieces.  Rows are told apart by their place, so
-    repeated rows and keys stay as they are.  `model` is a tokenizer file.
+    special pieces become those pieces.  Repeated rows and keys stay as they are.
+    `model` is a tokenizer file, which is read here and sent along.
     """
     with open(model or default_model(), encoding="utf-8") as f:
         definition = f.read()
-    others = F.struct(F.monotonically_increasing_id().alias("at"), *[texts[f"`{c}`"] for c in texts.columns if c != text]).alias("row")
-    dealt = texts.select(others, F.col(text).alias("text"))
-    row = dealt.schema["row"]
-    parts, n = materialize_counted(dealt.mapInArrow(_chunks(definition, cut_bits), T.StructType([row, *T.StructType.fromDDL(_PARTS)])))
-    distinct = parts.groupBy("digest").agg(F.max("chunk").alias("chunk"), F.count(F.lit(1)).alias("uses"))
-    encoded = materialize(distinct.mapInArrow(_encode_chunks(definition), "digest binary, uses long, ids binary"))
-
-    often = F.broadcast(encoded.filter(F.col("uses") > n // OFTEN + 1).select("digest", "ids"))
-    seldom = encoded.filter(F.col("uses") <= n // OFTEN + 1).select("digest", "ids")
-    parts = parts.drop("chunk")
-    found = parts.join(often, "digest").unionByName(parts.join(often, "digest", "left_anti").join(seldom, "digest"))
-    whole = found.groupBy("row.at").agg(F.first("row").alias("row"), F.sort_array(F.collect_list(F.struct("part", "ids", "back", "skip", "patch"))).alias("chunks"))
-    joined = whole.drop("at").mapInArrow(_join, T.StructType([row]).add("ids", T.ArrayType(T.IntegerType())))
-    return joined.select(*[F.col("ids") if c == text else F.col(f"row.`{c}`") for c in texts.columns])
+
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held, known = vocabulary(definition), _Known()
+        for column in batches:
+            data, starts = text_bytes(column)
+            parts, bounds, n = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)], 0
+            for i, j in slices(starts, SLICE_BYTES):
+                ids, begins = chunked_ids(held, known, data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], cut_bits)
+                parts.append(ids)
+                bounds.append(begins[1:] + n)
+                n += len(ids)
+            flat = np.concatenate(parts).view(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(flat))
+
+    return texts.select(*[encoded(text).alias("ids") if c == text else F.col(f"`{c}`") for c in texts.columns])
 
 
 def _digests(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
