@@ -33,7 +33,7 @@ from payforge.llm.hashing import RangeHashes, slices, text_bytes
 #: A cut follows `WINDOW` bytes whose hash ends in `CUT_BITS` zeros, which is one place in about a thousand.
 WINDOW, CUT_BITS = 24, 10
 #: Text that is encoded at once, and ids that a task remembers.
-SLICE_BYTES, KNOWN_BYTES = 4 << 20, 64 << 20
+SLICE_BYTES, KNOWN_BYTES = 1 << 20, 32 << 20
 MODEL_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies split text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,16 +55,14 @@ class Vocabulary:
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
         ranks = {bytes(byte[c] for c in piece): i for piece, i in pieces.items() if piece not in self.special}
         self.fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
-        self.slow = Tokenizer.from_str(definition)
+        self.definition = definition
 
     def encode(self, text: str) -> np.ndarray:
         try:
             return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # very long runs of white space exceed what the fast one can match
-            return np.array(self.slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return self.fast.decode_bytes(ids.tolist())
+            slow = Tokenizer.from_str(self.definition)
+            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -137,48 +135,37 @@ def chunked_ids(model: Vocabulary, known: _Known, data: np.ndarray, starts: np.n
     return np.concatenate(pieces), ends[np.searchsorted(begin, starts)]
 
 
-def encode(texts: DataFrame, model: str | None = None, text: str = "text", cut_bits: int = CUT_BITS) -> DataFrame:
-    """`texts` with the column `text` replaced by `ids`, the array of its piece ids.
-
-    `decode` restores the text.  Null and empty texts have no ids; the strings of
-    special pieces become those pieces.  Repeated rows and keys stay as they are.
-    `model` is a tokenizer file, which is read here and sent along.
-    """
+def _made_of_ids(model: str | None, kind: str, made: Callable[[Vocabulary, np.ndarray, np.ndarray], pa.Array], cut_bits: int) -> Callable:
+    """A column function of texts that makes an array of type `kind` from the ids of some texts at a time."""
     with open(model or default_model(), encoding="utf-8") as f:
         definition = f.read()
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(kind)
+    def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held, known = vocabulary(definition), _Known()
-        for column in batches:
-            data, starts = text_bytes(column)
-            parts, bounds, n = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)], 0
+        for texts in batches:
+            data, starts = text_bytes(texts)
+            parts = [made(held, np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64))]
             for i, j in slices(starts, SLICE_BYTES):
-                ids, begins = chunked_ids(held, known, data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], cut_bits)
-                parts.append(ids)
-                bounds.append(begins[1:] + n)
-                n += len(ids)
-            flat = np.concatenate(parts).view(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(flat))
+                parts.append(made(held, *chunked_ids(held, known, data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], cut_bits)))
+            yield pa.concat_arrays(parts)
+
+    return column
 
-    return texts.select(*[encoded(text).alias("ids") if c == text else F.col(f"`{c}`") for c in texts.columns])
 
+def _lists(_: Vocabulary, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.view(np.int32)))
 
-def _digests(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What tells whether ids and decoded texts are right, in the place of both."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary(definition)
-        number = [str(i) for i in range(model.fast.n_vocab)]
-        for batch in batches:
-            rows = [ids.values.to_numpy() for ids in batch["ids"]]
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_tokens": pa.array(map(len, rows), pa.int64()),
-                "ids_sha256": [hashlib.sha256(",".join([number[i] for i in ids.tolist()]).encode()).hexdigest() for ids in rows],
-                "decoded_sha256": [hashlib.sha256(model.decode(ids)).hexdigest() for ids in rows],
-            })
+def encode(texts: DataFrame, model: str | None = None, text: str = "text", cut_bits: int = CUT_BITS) -> DataFrame:
+    """`texts` with the column `text` replaced by `ids`, the array of its piece ids.
 
-    return run
+    `decode` restores the text.  Null and empty texts have no ids; the strings of
+    special pieces become those pieces.  Repeated rows and keys stay as they are.
+    `model` is a tokenizer file, which is read here and sent along.
+    """
+    encoded = _made_of_ids(model, "array<int>", _lists, cut_bits)
+    return texts.select(*[encoded(text).alias("ids") if c == text else F.col(f"`{c}`") for c in texts.columns])
 
 
 def decode(encoded: DataFrame, model: str | None = None, ids: str = "ids") -> DataFrame:
@@ -195,9 +182,26 @@ def decode(encoded: DataFrame, model: str | None = None, ids: str = "ids") -> Da
     return encoded.select(*[decoded(ids).alias("text") if c == ids else F.col(f"`{c}`") for c in encoded.columns])
 
 
+def _digests(model: Vocabulary, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+    rows = [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:])]
+    listed = [",".join(map(str, row)).encode() for row in rows]
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(np.diff(begins)),
+            pa.array([hashlib.sha256(x).hexdigest() for x in listed], pa.string()),
+            pa.array([hashlib.sha256(model.fast.decode_bytes(row)).hexdigest() for row in rows], pa.string()),
+        ],
+        ["n_tokens", "ids_sha256", "decoded_sha256"],
+    )
+
+
+def with_digests(texts: DataFrame, model: str | None = None, text: str = "text", cut_bits: int = CUT_BITS) -> DataFrame:
+    """`texts` with the column `text` replaced by its number of ids, the SHA-256 of the ids and that of the text decoded from them."""
+    digests = _made_of_ids(model, "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>", _digests, cut_bits)
+    made = texts.withColumn("_made", digests(text))
+    return made.select(*[F.col(f"`{c}`") for c in texts.columns if c != text], "_made.*")
+
+
 def token_report(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Number and digest of the ids of every document, and the digest of the text decoded from them."""
-    with open(model or default_model(), encoding="utf-8") as f:
-        definition = f.read()
-    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return encoded.mapInArrow(_digests(definition), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return with_digests(read_table(spark, folder, "documents").select("doc_id", "text"), model)
