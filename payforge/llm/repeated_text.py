@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payforge.llm.corpus import read_table
 from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes
@@ -111,6 +112,14 @@ def _by_bucket(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return held, np.append(bounds[held], len(bucket))
 
 
+def _copy(data: np.ndarray, at: np.ndarray, lengths: np.ndarray, target: np.ndarray, to: np.ndarray) -> None:
+    """Copy ranges of `data` to places in `target`, few at a time, as each byte takes several numbers meanwhile."""
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    for i, j in slices(ends, SLICE_BYTES):
+        inner = np.arange(ends[j] - ends[i]) - np.repeat(ends[i:j] - ends[i], lengths[i:j])
+        target[np.repeat(to[i:j], lengths[i:j]) + inner] = data[np.repeat(at[i:j], lengths[i:j]) + inner]
+
+
 class _Exchange:
     """The steps of the module's description, for a number of buckets."""
 
@@ -164,7 +173,8 @@ class _Exchange:
         held, bounds = _by_bucket((place[chosen] >> np.uint64(32)).astype(np.int64), self.buckets)
         lengths = s.count[chosen] + LENGTH - 1
         ends = np.concatenate(([0], np.cumsum(lengths)))
-        text = s.data[np.repeat(s.at[chosen] - ends[:-1], lengths) + np.arange(ends[-1])]
+        text = np.empty(ends[-1], dtype=np.uint8)
+        _copy(s.data, s.at[chosen], lengths, text, ends[:-1])
         block = np.full(len(held), rows["_block"][0].as_py())
         packed = (_packed(text, ends[bounds]), _packed(s.count[chosen].astype(np.uint8), bounds), _packed(s.id[chosen], bounds))
         return pa.table(dict(zip(names, (held, block, *packed))))
@@ -188,11 +198,12 @@ class _Exchange:
         lengths = count[first] + LENGTH - 1
         begin = np.cumsum(lengths + 1) - lengths
         text = np.zeros(begin[-1] + lengths[-1] + 1, dtype=np.uint8)
-        inner = np.repeat(begin - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        text[inner] = data[np.repeat(ends[first] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())] + 1
-        owner = np.full(len(text), -1, dtype=np.int64)  # the segment, where a whole string begins
+        _copy(data + np.uint8(1), ends[first], lengths, text, begin)
+        owner = np.full(len(text), -1, dtype=np.int32)  # the segment, where a whole string begins
         strings = count[first]
-        owner[np.repeat(begin - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())] = np.repeat(np.arange(len(first)), strings)
+        owner[np.repeat((begin - np.cumsum(strings) + strings).astype(np.int32), strings) + np.arange(strings.sum(), dtype=np.int32)] = np.repeat(
+            np.arange(len(first), dtype=np.int32), strings
+        )
         order = suffix_array(text, LENGTH)
         order = order[owner[order] >= 0]
         words = packed_words(text)
@@ -268,7 +279,7 @@ def _without_repeats(
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     steps = _Exchange(blocks * BUCKETS_PER_BLOCK)
-    others = F.struct(*[documents[c] for c in documents.columns if c != text])
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
     # The texts are dealt out once: the plan has this exchange three times, and Spark runs it for the first.
     dealt = documents.select(
         F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_block"), F.col(key).cast("long").alias("_id"),
@@ -287,14 +298,14 @@ def _without_repeats(
             parts.append(pa.table({"_row": rows["_row"].take(pa.array(s.order[i:j])), **made}))
         return pa.concat_tables(parts)
 
-    row_type = dealt.schema["_row"].dataType
+    made = T.StructType([dealt.schema["_row"], *T.StructType.fromDDL(columns)])
     anchors = by_block.applyInArrow(lambda rows: steps.anchors(rows), "bucket long, block long, codes binary")
     known = anchors.groupBy("bucket").applyInArrow(lambda rows: steps.repeated(rows), "block long, bucket long, codes binary")
     segments = by_block.cogroup(known.groupBy("block")).applyInArrow(
         lambda rows, known: steps.segments(rows, known), "bucket long, block long, text binary, count binary, ids binary"
     )
     hits = segments.groupBy("bucket").applyInArrow(lambda rows: steps.earlier(rows), "block long, content binary, hits binary")
-    return by_block.cogroup(hits.groupBy("block")).applyInArrow(cut, f"_row {row_type.simpleString()}, {columns}")
+    return by_block.cogroup(hits.groupBy("block")).applyInArrow(cut, made)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

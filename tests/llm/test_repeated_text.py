@@ -2,6 +2,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payforge.llm import repeated_text
 from payforge.llm.repeated_text import remove_repeats, repeat_report
@@ -64,6 +65,8 @@ def test_repeated_null_and_missing_rows(spark):
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (None, text)], "doc_id long, text string")
     assert sorted(r.n_removed for r in repeat_report(df).collect()) == [0, 0, len(text), len(text)]
     assert repeat_report(df.limit(0)).isEmpty()
+    odd = df.withColumn("crawl-date", F.lit("x")).withColumn("a.b", F.lit(1))
+    assert remove_repeats(odd).columns == odd.columns and remove_repeats(odd).filter("`a.b` = 1 AND `crawl-date` = 'x'").count() == 4
 
 
 def test_suffixes_are_in_order():
