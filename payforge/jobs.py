@@ -17,7 +17,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payforge.functions import parse_decimal, parse_start_date, sql_initcap, title_case, to_int, truncate
+from payforge.functions import parse_start_date, sql_initcap, title_case, to_int, to_measure, truncate
 from payforge.operators.cleaning import kept_row, outlier_stats, replace_outliers
 from payforge.operators.dedup import keep_first, repeated_keys
 from payforge.operators.joins import SmallTable, anti_not_exists, anti_not_in, materialize
@@ -141,7 +141,7 @@ def coerce_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
 def abs_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The six measures of every payroll line as absolute two-decimal values."""
     lines = canonical_lines(Landed(spark, folder).pay_records)
-    return lines.select("src_file", "line_no", *[F.abs(parse_decimal(m)).try_cast("decimal(10,2)").alias(m) for m in MEASURES])
+    return lines.select("src_file", "line_no", *[F.abs(to_measure(m)).alias(m) for m in MEASURES])
 
 
 def title_case_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,7 +423,7 @@ def fact_table_layout(spark: SparkSession, folder: str, warehouse: Warehouse | N
     """Write the fact partitioned by FiscalYear, sorted by agency and employee; read one year back."""
     wh = warehouse or Warehouse(spark)
     b = Batch(spark, folder)
-    wh.append(fact_layout(b.facts), "fact_payroll", partition_by=["FiscalYear"])
+    wh.append(fact_layout(materialize(b.facts)), "fact_payroll", partition_by=["FiscalYear"])
     return wh.read("fact_payroll").filter(F.col("FiscalYear") == year).select(*FACT_COLUMNS)
 
 

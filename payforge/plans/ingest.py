@@ -123,6 +123,11 @@ def feed_rows(records: DataFrame, columns) -> DataFrame:
     )
 
 
+def cut_feeds(records: DataFrame) -> dict[str, DataFrame]:
+    """The four staging feeds of cleaned payroll rows."""
+    return {name: feed_rows(records, cols) for name, (_, cols) in FEEDS.items()}
+
+
 def stage_payroll(
     pay_records: DataFrame,
     pay_files: DataFrame,
@@ -132,8 +137,7 @@ def stage_payroll(
 ) -> PayrollStaging:
     """Clean every payroll file and cut the accepted ones into the four staging feeds."""
     cleaned = clean_payroll(pay_records, pay_files, outliers=outliers, max_broadcast_rows=max_broadcast_rows)
-    feeds = {name: feed_rows(cleaned.rows, cols) for name, (_, cols) in FEEDS.items()}
-    return PayrollStaging(cleaned=cleaned, feeds=feeds)
+    return PayrollStaging(cleaned=cleaned, feeds=cut_feeds(cleaned.rows))
 
 
 def stage_masters(masters: dict[str, DataFrame], pay_files: DataFrame) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payforge.functions import na_to_null, parse_decimal, percentage, to_int
+from payforge.functions import na_to_null, percentage, to_int
 from payforge.operators.joins import SmallTable
 from payforge.schemas import BROADCAST_MAX_ROWS, MASTER_LAYOUTS, RAW_VALUE_FIELDS
 
@@ -282,10 +282,6 @@ def fiscal_year_mode(pay_records: DataFrame) -> DataFrame:
     return best.select("src_file", (-F.col("b.ny")).cast("bigint").alias("mode_year"), F.col("b.count").cast("bigint").alias("rows"))
 
 
-def measure_decimal(c: str):
-    return F.abs(parse_decimal(na_to_null(c))).try_cast("decimal(10,2)")
-
-
 def payroll_cost_by_title_year(facts: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Pay cost per job title and fiscal year: records, headcount, regular, overtime, other and total pay.
 

@@ -1,9 +1,11 @@
 """Warehouse tables stored as Parquet folders under one root.
 
 Append, replace, insert-only and upsert writes for staging, dimension, fact and
-mart tables.  Parquet has no MERGE, so a replace or upsert first checkpoints
-the new content (cutting its lineage from the files it overwrites) and then
-overwrites the folder.  This assumes a single writer per table.
+mart tables.  Parquet has no MERGE, so a replace or upsert writes the whole new
+content to a folder of its own, `<table>@<version>`, and marks it complete as the
+last step.  Readers take the last complete version, so a write that fails midway
+leaves the table as it was, and DataFrames over an earlier version stay readable.
+This assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -13,10 +15,15 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payforge.operators.joins import materialize, null_safe_condition
 
 
+#: Marks a version as complete; Parquet readers skip names that begin with an underscore.
+COMPLETE = "_complete"
+
+
 def default_root(spark: SparkSession, name: str = "payforge") -> str:
     """A fresh folder for one run under the session's warehouse directory."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -28,7 +35,7 @@ class DuplicateKeyError(ValueError):
 
 
 class Warehouse:
-    """Path-based Parquet tables: `<root>/<table>`."""
+    """Path-based Parquet tables: `<root>/<table>`, and `<root>/<table>@<version>` once replaced."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -37,9 +44,23 @@ class Warehouse:
         self.fresh = root is None
         self.root = (root or default_root(spark)).rstrip("/")
         self.written: set[str] = set()
+        # An empty partitioned table has no file to carry its schema.
+        self.schemas: dict[str, T.StructType] = {}
+
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _storage(self):
+        return self._hadoop_path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def version(self, table: str) -> int:
+        """Number of the last complete version; 0 for a table that was never replaced."""
+        marks = self._storage().globStatus(self._hadoop_path(f"{self.root}/{table}@*/{COMPLETE}"))
+        return max((int(m.getPath().getParent().getName().rsplit("@", 1)[1]) for m in marks or ()), default=0)
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def path(self, table: str, version: int | None = None) -> str:
+        version = self.version(table) if version is None else version
+        return f"{self.root}/{table}@{version}" if version else f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
         if table in self.written:
@@ -47,13 +68,25 @@ class Warehouse:
         if self.fresh:
             return False
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self.read(table).schema
             return True
         except AnalysisException:
             return False
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The table's last complete version, or an earlier one."""
+        reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
+        return reader.parquet(self.path(table, version))
+
+    def _write(self, df: DataFrame, table: str, path: str, mode: str, partition_by: list[str] | None) -> int:
+        obs = Observation()
+        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+            self.schemas[table] = df.schema
+        w.parquet(path)
+        self.written.add(table)
+        return int(obs.get["rows"])
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
         """Append rows, creating the table when absent; returns the number of rows written.
@@ -61,22 +94,14 @@ class Warehouse:
         Rows already stored never change.  The count is observed while the rows
         are written, so it costs no second pass.
         """
-        obs = Observation()
-        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(table))
-        self.written.add(table)
-        return int(obs.get["rows"])
+        return self._write(df, table, self.path(table), "append", partition_by)
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Replace the table's whole content with `df` (which may read the same table)."""
-        df = materialize(df)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(table))
-        self.written.add(table)
+        path = self.path(table, self.version(table) + 1)
+        # A folder without a mark is left from a write that failed.
+        self._write(df, table, path, "overwrite", partition_by)
+        self._storage().createNewFile(self._hadoop_path(f"{path}/{COMPLETE}"))
 
     def insert_new(self, df: DataFrame, table: str, keys: list[str], partition_by: list[str] | None = None) -> int:
         """Insert-only load: append the rows of `df` whose key is not stored yet.
@@ -107,11 +132,12 @@ class Warehouse:
         skips that check (one aggregation of the source) for sources grouped
         on exactly these keys.
         """
-        if verify_keys:
-            dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
-            if dup:
-                raise DuplicateKeyError(f"merge source for {table} repeats a key of {keys}")
-        if self.exists(table):
+        exists = self.exists(table)
+        if verify_keys or exists:
+            df = materialize(df)  # computed once for the check, the join and the write
+        if verify_keys and df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count():
+            raise DuplicateKeyError(f"merge source for {table} repeats a key of {keys}")
+        if exists:
             stored = self.read(table)
             src_keys = df.select(*keys)
             kept = stored.join(src_keys, null_safe_condition(stored, src_keys, keys), "left_anti")

@@ -122,3 +122,34 @@ def test_small_table_broadcasts_only_within_bounds(spark):
     # left to Spark's own size statistics.
     assert "broadcast" in SmallTable(df).side()._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in SmallTable(df, max_rows=10).side()._jdf.queryExecution().logical().toString().lower()
+
+
+def test_a_failed_replace_keeps_the_old_table(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    wh.append(spark.createDataFrame([(1, "a")], "k int, v string"), "t")
+    wh.replace(wh.read("t").withColumn("v", F.lit("b")), "t")
+    with pytest.raises(Exception, match="stop here"):
+        wh.replace(wh.read("t").withColumn("v", F.raise_error(F.lit("stop here")).cast("string")), "t")
+    for reader in (wh, Warehouse(spark, warehouse_root)):
+        assert reader.exists("t") and [tuple(r) for r in reader.read("t").collect()] == [(1, "b")]
+    assert [r.v for r in wh.read("t", version=0).collect()] == ["a"]
+    wh.upsert(spark.createDataFrame([(1, "c"), (2, "d")], "k int, v string"), "t", ["k"])
+    wh.append(spark.createDataFrame([(3, "e")], "k int, v string"), "t")
+    assert sorted(tuple(r) for r in Warehouse(spark, warehouse_root).read("t").collect()) == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_an_empty_partitioned_table_can_be_read(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    wh.append(spark.createDataFrame([], "k int, year int"), "t", partition_by=["year"])
+    assert wh.read("t").count() == 0 and set(wh.read("t").columns) == {"k", "year"}
+
+
+def test_a_load_without_accepted_files_leaves_empty_tables(spark, tmp_path, data_dir):
+    folder = tmp_path / "landed"
+    # Made up for the test: all measures are text, so every payroll file is rejected.
+    bad = spark.read.parquet(f"{data_dir}/sf0.001/pay_records.parquet").withColumn("ot_hours", F.lit("many"))
+    bad.write.parquet(str(folder / "pay_records.parquet"))
+    for t in ("pay_files", "employee_master", "agency_master", "title_master", "prior_employees", "prior_agency_totals"):
+        (folder / f"{t}.parquet").symlink_to(f"{data_dir}/sf0.001/{t}.parquet")
+    rows = counts(PayrollPipeline(spark, str(folder), Warehouse(spark, str(tmp_path / "wh"))).run())
+    assert rows.get("fact_payroll", 0) == rows.get("overtime_by_employee_and_agency", 0) == 0 and rows["dim_agency"] > 0
