@@ -47,6 +47,7 @@ from payforge.schemas import (
     MEASURES,
     TEXT_COLUMNS,
 )
+from payforge.sources.csv_files import read_landed_csv
 from payforge.sources.landed import Landed
 from payforge.sources.warehouse import Warehouse
 
@@ -458,6 +459,14 @@ def run_payroll_etl(spark: SparkSession, folder: str, warehouse: Warehouse | Non
     return PayrollPipeline(spark, folder, warehouse).run()
 
 
+def load_csv_files(spark: SparkSession, paths: list[str] | str, files: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load landed CSV files (see `read_landed_csv`) into an empty warehouse, masters to marts; the agency mart."""
+    p = PayrollPipeline(spark, read_landed_csv(spark, paths, files), warehouse, seed_prior=False)
+    p.run()
+    out = p.wh.read("payroll_aggregate_by_agency")
+    return out.select(F.col("AgencyID").cast("int").alias("AgencyID"), *marts.MART_COLUMNS[1:])
+
+
 # ---- loads into stored tables -----------------------------------------------------------
 
 

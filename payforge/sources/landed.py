@@ -59,3 +59,13 @@ class Landed:
 
     def master(self, kind: str) -> DataFrame:
         return self.table(kind)
+
+
+class LandedTables(Landed):
+    """Landed tables that are DataFrames already, such as those read from CSV files."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.tables = tables
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]

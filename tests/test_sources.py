@@ -1,7 +1,8 @@
 import csv
+import datetime as dt
 
 from payforge.plans.warehouse import WAREHOUSE_DDL
-from payforge.sources.csv_files import read_payroll_csv
+from payforge.sources.csv_files import read_landed_csv, read_payroll_csv
 from payforge.sources.warehouse import Warehouse, create_tables
 
 HEADER = ["FiscalYear", "PayrollNumber", "AgencyID", "AgencyName", "EmployeeID", "LastName", "FirstName",
@@ -50,7 +51,6 @@ def test_create_tables_is_idempotent(spark, warehouse_root):
 
 
 def test_csv_landing_time_is_file_time(spark, tmp_path):
-    import datetime as dt
     import os
 
     write_csv(tmp_path / "c.csv", HEADER, [["2021"] + ["1"] * 18])
@@ -76,3 +76,39 @@ def test_csv_line_numbers_exact_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
         spark.conf.set("spark.sql.files.openCostInBytes", old_open)
     assert got == {i + 2: str(i) for i in range(3000)}
+
+
+def test_records_may_span_lines_and_splits(spark, tmp_path):
+    # Invented rows: every third title holds line breaks, so many splits begin within a cell.
+    title = lambda i: f'Clerk "{i}",\nnight\r\nshift' if i % 3 == 0 else f" T{i} "
+    rows = [["2021", str(i), "10", "P", str(i), "X", "Y", "", "B", "1", title(i), *"abcdefgh"] for i in range(1500)]
+    write_csv(tmp_path / "long.csv", HEADER, rows)
+    old = {c: spark.conf.get(c) for c in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+        records, _ = read_payroll_csv(spark, str(tmp_path / "long.csv"))
+        got = {r.payroll_number: (r.title_description, r.total_other_pay) for r in records.collect()}
+    finally:
+        for c, v in old.items():
+            spark.conf.set(c, v)
+    assert got == {str(i): (title(i), "h") for i in range(1500)}
+
+
+def test_unnamed_columns_keep_their_place_and_masters_load(spark, tmp_path):
+    # Invented master files: a byte order mark, an unnamed and an extra column, missing columns, missing values.
+    (tmp_path / "e.csv").write_text("\ufeffEmployeeID,,FirstName,LastName,Note\n7,x,ANN,O'NEIL,\n8,x,N/A,LEE,y\n", encoding="utf-8")
+    (tmp_path / "a.csv").write_text('AgencyID\n10\n"11"\n', encoding="utf-8")
+    (tmp_path / "t.csv").write_text('TitleDescription,TitleCode\n"GARDENER\nNIGHT",100\n', encoding="utf-8")
+    (tmp_path / "other.csv").write_text("not listed\n1\n", encoding="utf-8")
+    kinds = {"e": "employee_master", "a": "agency_master", "t": "title_master"}
+    landed = dt.datetime(2021, 1, 1)
+    files = spark.createDataFrame(
+        [(f"file://{tmp_path}/{k}.csv", k, kind, landed) for k, kind in kinds.items()], "file_path string, src_file string, kind string, landed_at timestamp_ntz"
+    )
+    tables = read_landed_csv(spark, str(tmp_path), files)
+    assert {r.src_file: r.header for r in tables.pay_files.collect()}["e"] == ["EmployeeID", "", "FirstName", "LastName", "Note"]
+    assert sorted(map(tuple, tables.employee_master.collect())) == [("e", 2, "7", "O'NEIL", "ANN"), ("e", 3, "8", "LEE", "N/A")]
+    assert sorted(map(tuple, tables.agency_master.collect())) == [("a", 2, "10", None), ("a", 3, "11", None)]
+    assert [tuple(r) for r in tables.title_master.collect()] == [("t", 2, "100", "GARDENER\nNIGHT")]
+    assert tables.pay_records.count() == 0
