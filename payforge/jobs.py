@@ -23,7 +23,8 @@ from payforge.operators.dedup import keep_first, repeated_keys
 from payforge.operators.joins import SmallTable, anti_not_exists, anti_not_in, materialize
 from payforge.operators.profiling import canonical_lines, header_drift
 from payforge.operators.sequence import number_within
-from payforge.plans import marts, quality, reports
+from payforge.plans import marts, quality, reports, workforce
+from payforge.plans.expected_pay import expected_pay
 from payforge.plans.ingest import clean_master, master_lines, route_master_files, stage_masters, stage_payroll
 from payforge.plans.pipeline import MART_KEYS, PayrollPipeline, stored_agency_totals
 from payforge.plans.warehouse import (
@@ -638,3 +639,25 @@ def payroll_cost_by_title_year(spark: SparkSession, folder: str) -> DataFrame:
     """Pay cost per job title and fiscal year from the fact, with the title's description."""
     b = Batch(spark, folder)
     return reports.payroll_cost_by_title_year(b.facts, b.dim_title)
+
+
+# ---- workforce --------------------------------------------------------------------------
+
+
+def employee_tenure_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.employee_tenure_bands(Batch(spark, folder).records)
+
+
+def agency_workforce_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.agency_workforce_flow(Batch(spark, folder).facts)
+
+
+def payroll_cube_mart(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The drill-down mart of this run's facts, written and read back."""
+    wh = warehouse or Warehouse(spark)
+    wh.replace(workforce.payroll_cube(materialize(Batch(spark, folder).facts)), "payroll_cube")
+    return wh.read("payroll_cube")
+
+
+def expected_pay_model(spark: SparkSession, folder: str) -> DataFrame:
+    return expected_pay(Batch(spark, folder).records)
