@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,11 +66,8 @@ class Warehouse:
             return True
         if self.fresh:
             return False
-        try:
-            self.read(table).schema
-            return True
-        except AnalysisException:
-            return False
+        folder, storage = self._hadoop_path(self.path(table)), self._storage()
+        return storage.exists(folder) and any(f.getPath().getName()[0] not in "_." for f in storage.listStatus(folder))
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The table's last complete version, or an earlier one."""

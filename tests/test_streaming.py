@@ -4,8 +4,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from payforge.plans.ingest import FEEDS, stage_payroll
+from payforge.plans.marts import payroll_by_agency
 from payforge.sources.warehouse import Warehouse
-from payforge.streaming.ingest import StreamSettings, batch_handler, start_ingest_stream
+from payforge.streaming.ingest import StreamSettings, batch_handler, start_ingest_stream, take_up_waiting
 from tests.helpers import landed_tables, line, payroll_file
 
 # Invented payroll files (made up for the test), landing a day apart; the
@@ -55,3 +56,35 @@ def test_replayed_batch_does_not_duplicate(spark, tmp_path):
     handle(records, 0)
     assert staged_rows(wh) == first
     assert sorted(map(tuple, wh.read("payroll_aggregate_by_agency").collect())) == mart
+
+
+def mart_rows(df):
+    return sorted(map(tuple, df.select("AgencyID", "AgencyName", "FiscalYear", "TotalRegularGrossPaid", "TotalEmployees").collect()))
+
+
+def test_late_headers_rejected_first_files_and_any_order(spark, tmp_path):
+    # Invented files: one to reject arrives first, and the oldest, with another agency name, last.
+    files = [
+        payroll_file("bad.csv", [line(AgencyID="10", FirstName=None)] * 9, landed=dt.datetime(2021, 8, 5)),
+        payroll_file("new.csv", [line(EmployeeID=str(i), AgencyName="PARKS") for i in range(9)], landed=dt.datetime(2021, 8, 4)),
+        payroll_file("late.csv", [line(EmployeeID="77", AgencyID="20")], landed=dt.datetime(2021, 8, 3)),
+        payroll_file("old.csv", [line(EmployeeID="5", FiscalYear="2020", AgencyName="OLD PARKS")], landed=dt.datetime(2020, 8, 1)),
+    ]
+    records, listing = landed_tables(spark, files)
+    of = lambda name: records.filter(F.col("src_file") == name)
+    known = {"bad.csv", "new.csv"}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    handle = batch_handler(lambda: listing.filter(F.col("src_file").isin(*known)), wh)
+    handle(of("bad.csv"), 0)
+    assert wh.read("payroll_aggregate_by_agency").count() == 0
+    handle(of("new.csv").unionByName(of("late.csv")), 1)
+    assert {r.src_file for r in wh.read("file_verdicts").collect()} == {"bad.csv", "new.csv"}
+    known |= {"late.csv", "old.csv"}
+    take_up_waiting(spark, records.schema, handle, wh)
+    take_up_waiting(spark, records.schema, handle, wh)
+    handle(of("old.csv"), 2)
+    handle(of("old.csv"), 2)
+    feeds = stage_payroll(records, listing).feeds
+    assert staged_rows(wh) == collections.Counter(map(tuple, feeds["fact"].select("src_file", *FEEDS["fact"][1]).collect()))
+    assert mart_rows(wh.read("payroll_aggregate_by_agency")) == mart_rows(payroll_by_agency(feeds["fact"], feeds["agency"]))
+    assert sorted(r.src_file for r in wh.read("file_verdicts").collect()) == ["bad.csv", "late.csv", "new.csv", "old.csv"]
