@@ -123,7 +123,7 @@ NA_TOKEN_SCAN_SQL = (
 
 ABS_MEASURES_SQL = (
     "SELECT src_file, line_no, "
-    + ", ".join(f"TRY_CAST(abs(TRY_CAST(TRIM({_canon_expr(m)}) AS DECIMAL(38,6))) AS DECIMAL(10,2)) AS {m}" for m in _MEASURES)
+    + ", ".join(f"abs(TRY_CAST(TRIM({_canon_expr(m)}) AS DECIMAL(10,2))) AS {m}" for m in _MEASURES)
     + " FROM pay_records"
 )
 

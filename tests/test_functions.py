@@ -79,3 +79,10 @@ def test_content_key_equal_iff_values_equal(spark):
     assert all(len(k) == 32 and k == k.lower() for k in keys)
     assert keys[0] == keys[1]
     assert len(set(keys[1:])) == len(rows) - 1
+
+
+def test_measures_are_rounded_once(spark):
+    from payforge.functions import to_measure
+
+    rows = spark.createDataFrame([("1.0049999",), ("1.005",), (" -2.345 ",), ("1,0",)], "v string").select(to_measure("v").alias("v")).collect()
+    assert [None if r.v is None else str(r.v) for r in rows] == ["1.00", "1.01", "-2.35", None]
