@@ -23,7 +23,7 @@ from payforge.operators.dedup import keep_first, repeated_keys
 from payforge.operators.joins import SmallTable, anti_not_exists, anti_not_in, materialize
 from payforge.operators.profiling import canonical_lines, header_drift
 from payforge.operators.sequence import number_within
-from payforge.plans import marts, quality, reports, workforce
+from payforge.plans import history, marts, quality, reports, workforce
 from payforge.plans.expected_pay import expected_pay
 from payforge.plans.ingest import clean_master, master_lines, route_master_files, stage_masters, stage_payroll
 from payforge.plans.pipeline import MART_KEYS, PayrollPipeline, stored_agency_totals
@@ -661,3 +661,25 @@ def payroll_cube_mart(spark: SparkSession, folder: str, warehouse: Warehouse | N
 
 def expected_pay_model(spark: SparkSession, folder: str) -> DataFrame:
     return expected_pay(Batch(spark, folder).records)
+
+
+# ---- history and lineage ----------------------------------------------------------------
+
+
+def build_employee_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The history table of employees, written and read back."""
+    wh = warehouse or Warehouse(spark)
+    wh.replace(history.employee_history(Batch(spark, folder).records), "employee_history")
+    return wh.read("employee_history")
+
+
+def agency_totals_as_reported(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The agency mart as it stood after every load, written and read back."""
+    wh = warehouse or Warehouse(spark)
+    b = Batch(spark, folder)
+    wh.replace(history.agency_totals_history(b.staged("fact"), b.staged("agency")), "agency_totals_history")
+    return wh.read("agency_totals_history")
+
+
+def trace_payroll_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return history.line_outcomes(Batch(spark, folder).cleaned)

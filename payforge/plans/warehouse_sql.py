@@ -9,8 +9,8 @@ with its md5 content key and the first calendar day of its fiscal year.
 
 from __future__ import annotations
 
-from payforge.operators.cleaning_sql import CLEAN_PAYROLL_LINES_SQL
-from payforge.schemas import CALENDAR_DAYS, CALENDAR_START, FACT_FEED, MEASURES, NA_TOKENS
+from payforge.operators.cleaning_sql import CLEAN_PAYROLL_LINES_SQL, FILE_VERDICTS_SQL, PROFILE_CTES
+from payforge.schemas import CALENDAR_DAYS, CALENDAR_START, CANONICAL_COLUMNS, FACT_FEED, MEASURES, NA_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 _FACT = ", ".join(FACT_FEED)
@@ -433,3 +433,39 @@ FROM (
   FROM fact WHERE TitleCode IS NOT NULL GROUP BY TitleCode, FiscalYear
 ) f LEFT JOIN dim_title t ON t.TitleCode = f.TitleCode"""
 )
+
+_STATE = "struct_pack(a := FirstName, b := LastName, c := AgencyID, d := TitleCode, e := LeaveStatusasofJune30)"
+BUILD_EMPLOYEE_HISTORY_SQL = _with(
+    f"""SELECT EmployeeID, FiscalYear AS valid_from, lead(FiscalYear) OVER (PARTITION BY EmployeeID ORDER BY FiscalYear) - 1 AS valid_to,
+       FirstName, LastName, AgencyID, TitleCode, LeaveStatusasofJune30
+FROM (
+  SELECT *, {_STATE} IS DISTINCT FROM lag({_STATE}) OVER (PARTITION BY EmployeeID ORDER BY FiscalYear)
+            OR row_number() OVER (PARTITION BY EmployeeID ORDER BY FiscalYear) = 1 AS changed
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY EmployeeID, FiscalYear ORDER BY landed_at DESC, src_file DESC, line_no DESC) AS rk
+    FROM (SELECT landed_at, src_file, MIN(line_no) AS line_no, {", ".join(CANONICAL_COLUMNS)} FROM clean GROUP BY ALL)
+    WHERE EmployeeID IS NOT NULL AND FiscalYear IS NOT NULL
+  ) WHERE rk = 1
+) WHERE changed"""
+)
+
+_DROPPING = "CASE " + " ".join(f"WHEN 20 * p.n_{c} <= p.n_rows AND l.{c} IS NULL THEN '{c}'" for c in CANONICAL_COLUMNS) + " END"
+TRACE_PAYROLL_LINES_SQL = f"""
+WITH verdicts AS ({FILE_VERDICTS_SQL}),
+dropping AS (
+  WITH {PROFILE_CTES}
+  SELECT l.src_file, l.line_no, {_DROPPING} AS column FROM lines l JOIN profile p ON p.src_file = l.src_file
+),
+keys AS (
+  {_with(f"""SELECT r.src_file, r.line_no, r.landed_at, {_CONTENT_KEY} AS PayrollID
+  FROM (SELECT * REPLACE (substring(WorkLocationBorough, 1, 20) AS WorkLocationBorough) FROM clean) r WHERE r.PayrollNumber IS NOT NULL""")}
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY PayrollID ORDER BY landed_at, src_file, line_no) AS rk FROM keys)
+SELECT r.src_file, r.line_no,
+       CASE WHEN v.src_file IS NULL THEN 'unlisted_file' WHEN NOT v.accepted THEN 'rejected_file' WHEN d.column IS NOT NULL THEN 'dropped_null'
+            WHEN k.PayrollID IS NULL THEN 'no_payroll_number' WHEN k.rk > 1 THEN 'repeated' ELSE 'loaded' END AS outcome,
+       CASE WHEN NOT v.accepted THEN v.column WHEN v.accepted THEN d.column END AS column, k.PayrollID
+FROM pay_records r LEFT JOIN verdicts v ON v.src_file = r.src_file
+LEFT JOIN dropping d ON d.src_file = r.src_file AND d.line_no = r.line_no
+LEFT JOIN ranked k ON k.src_file = r.src_file AND k.line_no = r.line_no
+"""

@@ -7,6 +7,8 @@ from payforge import jobs
 from payforge.plans import warehouse_sql as W
 
 CASES = {
+    "build_employee_history": (jobs.build_employee_history, W.BUILD_EMPLOYEE_HISTORY_SQL),
+    "trace_payroll_lines": (jobs.trace_payroll_lines, W.TRACE_PAYROLL_LINES_SQL),
     "payroll_cost_by_title_year": (jobs.payroll_cost_by_title_year, W.PAYROLL_COST_BY_TITLE_YEAR_SQL),
     "build_dim_employee": (jobs.build_dim_employee, W.BUILD_DIM_EMPLOYEE_SQL),
     "ingest_payroll_files": (jobs.ingest_payroll_files, W.INGEST_PAYROLL_FILES_SQL),
