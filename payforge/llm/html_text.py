@@ -2,20 +2,24 @@
 
 A page is cut into blocks of text, each with its root-to-leaf path of block
 elements.  Text length and punctuation are summed per path, taken as ratios per
-block and fused into one score.  On a page with an article or main element the
-scores, smoothed over neighbouring paths, are added up along the paths, and the
-element that most of the page's score lies in is the article.  On any other page
-the article is the innermost element beside which no path scores like running
-text; short blocks in it stay.  Elements that are
+block, smoothed over neighbouring paths and fused into one score, in which an
+article or main element is one more signal.  Paths that score like running text
+are the page's content.  If all of them lie in article elements, the element that
+holds most of their score is the article; else it is the innermost element beside
+which there is no content.  Short blocks in the article stay.  Elements that are
 page furniture by their tag, role or class do not count, unless the page's text
 lies in them: layouts often name a frame around the whole page after its menu or
-sidebar, or put the page into one form.
+sidebar, or put the page into one form.  Headings in an article's own header are
+part of the article.
+
+The time grows in proportion to a page, also if its tags or quotes are never closed.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -26,12 +30,9 @@ from pyspark.sql import functions as F
 
 from payforge.llm.corpus import read_table
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
-    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
-    |<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
-    re.S | re.X,
-)
+_TAG = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: The rest of a tag, with > in quotes as part of a value.
+_REST = re.compile(r"""((?:[^>"']++|"[^"]*"|'[^']*')*+)>""")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: Class names that say what an element has or lacks, not what it is.
 _STATE = re.compile(r"(?:has|with|without|no|is)[-_]", re.I)
@@ -68,6 +69,7 @@ LAYOUT_WORDS = set(
     " area block section list item items link links button buttons bar form slot unit div row col column group panel posts post"
     " articles article stories title text meta open closed active visible fixed sticky small large mobile desktop".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 CONTAINERS = set("html body div section article main center table tbody tr td".split())
 #: A start tag closes an open element of these that it cannot lie in.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -82,8 +84,12 @@ MAJORITY = 0.6
 PARAGRAPH = 800
 #: Running text scores at least this fraction of the page's best path, or of a common paragraph if that is less.
 RUNNING_TEXT = 0.2
-#: How much more an explicit article or main element counts: a short one outweighs long texts around it.
+#: How much more text in an article or main element counts when the page's text is sought in furniture.
 ARTICLE_WEIGHT = 1e6
+#: How much less a path outside scores if the page has an article or main element.
+OUTSIDE_ARTICLE = 1e-3
+#: Elements nested deeper than this count as part of the one around them; browsers do so from 512.
+DEPTH = 100
 
 
 #: How firmly an element is page furniture: text counts in a FRAME if it is most of the page's, in an ASIDE if
@@ -171,6 +177,32 @@ def _outside_furniture(blocks: list[Block], firmness: list[int], has_article: bo
     return kept
 
 
+def _tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes an element, lower-case name and attributes of each tag; comments have no name.
+
+    The caller can send a position to go on from.  A tag with a quote that is
+    never closed ends at its first >.  Looking for the ends of such quotes may take
+    a few passes over the page in all; after that, quotes are not looked at.
+    """
+    at, passes, last = 0, 4 * len(html), html.rfind(">")
+    while m := _TAG.search(html, at):
+        if m[0] == "<!--":
+            close = html.find("-->", m.end())
+            at, found = (close + 3 if close >= 0 else len(html)), ("", "")
+        elif last < m.end():  # no tag ends after this, so only an open comment can follow
+            at = html.find("<!--", m.end())
+            if at < 0:
+                return
+            continue
+        else:
+            rest = _REST.match(html, m.end()) if m[2] and passes > 0 else None
+            if m[2] and not rest:
+                passes -= len(html) - m.end()
+            close = rest.end() - 1 if rest else html.find(">", m.end())
+            at, found = close + 1, ((m[2] or "").lower(), html[m.end() : close])
+        at = (yield m.start(), at, bool(m[1]), *found) or at
+
+
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks of text outside page furniture, in order, each with its path."""
     blocks: list[Block] = []
@@ -180,6 +212,8 @@ def text_blocks(html: str) -> list[Block]:
     opened = 0
     firmness: list[int] = []  # of each furniture element
     around: list[tuple[int, int]] = []  # depth and number of the open ones
+    article_headers: set[int] = set()  # furniture elements that are an article's own header
+    open_: dict[str, int] = defaultdict(int)  # open elements by tag
     has_article = False
     pieces: list[str] = []
 
@@ -187,30 +221,36 @@ def text_blocks(html: str) -> list[Block]:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                blocks.append(Block(tuple(names), text, tuple(numbers), tuple(k for _, k in around)))
+                titled = bool(article_headers) and any(open_[h] for h in HEADINGS)
+                furniture = tuple(k for _, k in around[:DEPTH] if not (titled and k in article_headers))
+                block = Block(tuple(names[:DEPTH]), text, tuple(numbers[:DEPTH]), furniture)
+                if blocks and blocks[-1][2:] == block[2:]:  # share long paths
+                    block = blocks[-1]._replace(text=text)
+                blocks.append(block)
             pieces.clear()
 
     def close(depth: int) -> None:
         end_block()
+        for tag in tags[depth:]:
+            open_[tag] -= 1
         del tags[depth:], names[depth:], numbers[depth:]
         while around and around[-1][0] > depth:
             around.pop()
 
-    at, n = 0, len(html)
-    while at < n:
-        m = _TAG.search(html, at)
-        pieces.append(html[at : m.start() if m else n])
-        if not m:
+    found, at, skip = _tags(html), 0, None
+    while True:
+        try:
+            start, end, ending, tag, attributes = found.send(skip)
+        except StopIteration:
             break
-        at = m.end()
-        tag = (m[2] or m[5] or "").lower()
+        pieces.append(html[at:start])
+        at, skip = end, None
         if not tag:
             continue
-        ending, attributes = m[1] or m[4], m[3] or m[6] or ""
         if tag in RAW:
             if not ending and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else n
+                closing = re.compile(rf"</{re.escape(tag)}\b", re.I).search(html, at)
+                at = skip = html.find(">", closing.end()) + 1 or len(html) if closing else len(html)
             continue
         if tag == "br":
             pieces.append(" ")
@@ -220,20 +260,23 @@ def text_blocks(html: str) -> list[Block]:
             if tag != "span" or ending or not _furniture(tag, attributes)[0]:
                 continue
         if ending:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            if open_[tag]:
+                close(next(depth for depth in range(len(tags) - 1, -1, -1) if tags[depth] == tag))
             else:
                 end_block()
             continue
         end_block()
         shut = CLOSES.get(tag, set())
-        for depth in range(len(tags) - 1, -1, -1):
+        for depth in range(len(tags) - 1, -1, -1) if open_["p"] or any(open_[t] for t in shut) else ():
             if tags[depth] == "p" or tags[depth] in shut:
                 close(depth)
             elif tags[depth] in BARRIERS:
                 break
-        furniture, name = _furniture(tag, attributes, "article" in tags)
+        furniture, name = _furniture(tag, attributes, open_["article"] > 0)
+        if furniture and name.lower().endswith("header") and (open_["article"] or open_["main"]):
+            article_headers.add(len(firmness))
         tags.append(tag)
+        open_[tag] += 1
         names.append(name)
         numbers.append(opened)
         opened += 1
@@ -242,12 +285,17 @@ def text_blocks(html: str) -> list[Block]:
             firmness.append(furniture)
         elif tag in ("article", "main") and not around:
             has_article = True
+    pieces.append(html[at:])
     end_block()
     return _outside_furniture(blocks, firmness, has_article)
 
 
-def path_scores(blocks: list[Block], smooth: bool = True) -> dict[tuple[str, ...], float]:
-    """Text length and punctuation per block of each path, smoothed over neighbouring paths if asked for, and fused."""
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """Text length and punctuation per block of each path, smoothed over neighbouring paths and fused.
+
+    Smoothing lifts a path to the lower of its two neighbours: a short one between
+    paths of running text belongs to them, while a menu beside a long text gains nothing.
+    """
     length: dict = defaultdict(int)
     marks: dict = defaultdict(int)
     count: dict = defaultdict(int)
@@ -255,36 +303,42 @@ def path_scores(blocks: list[Block], smooth: bool = True) -> dict[tuple[str, ...
         length[block.path] += len(block.text)
         marks[block.path] += len(_PUNCTUATION.findall(block.text))
         count[block.path] += 1
-    paths = list(count)
+    inside = {p: "article" in p or "main" in p for p in count}
+    explicit = any(inside.values())
 
-    def ratios(total: dict) -> list[float]:
-        ratio = [total[p] / count[p] for p in paths]
-        if not smooth:
-            return ratio
-        padded = [ratio[0], *ratio, ratio[-1]]
-        return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
+    def smoothed(total: dict) -> list[float]:
+        ratio = [0.0, *(total[p] / count[p] for p in count), 0.0]
+        return [max(b, min(a, c)) for a, b, c in zip(ratio, ratio[1:], ratio[2:])]
 
-    fused = {}
-    for path, chars, punctuation in zip(paths, ratios(length), ratios(marks)) if paths else ():
-        explicit = "article" in path or "main" in path
-        fused[path] = chars * (1 + punctuation) * (ARTICLE_WEIGHT if explicit else 1)
-    return fused
+    return {
+        path: chars * (1 + punctuation) * (OUTSIDE_ARTICLE if explicit and not inside[path] else 1)
+        for path, chars, punctuation in zip(count, smoothed(length), smoothed(marks))
+    }
 
 
-def _explicit_article(blocks: list[Block]) -> list[Block]:
-    """The blocks of the element that most of the score of a page with article or main elements lies in."""
-    scores = path_scores(blocks)
-    mass: dict = defaultdict(float)
-    for block in blocks:
-        for depth in range(len(block.path) + 1):
-            mass[block.path[:depth]] += scores[block.path] * len(block.text)
+def _most_of(mass: dict[tuple[str, ...], float]) -> tuple[str, ...]:
+    """Path of the outermost article or main element that most of the mass lies in, or of what is above several of them."""
     root: tuple[str, ...] = ()
     while not root or root[-1] not in ("article", "main"):
-        inner = [p for p in mass if len(p) == len(root) + 1 and p[: len(root)] == root]
-        best = max(inner, key=mass.__getitem__, default=None)
-        if best is None or mass[best] < MAJORITY * mass[root]:
+        inner: dict = defaultdict(float)
+        for path, share in mass.items():
+            for name in path[len(root) : len(root) + 1]:
+                inner[name] += share
+        best = max(inner, key=inner.__getitem__, default=None)
+        if best is None or inner[best] < MAJORITY * sum(mass.values()):
             break
-        root = best
+        mass = {p: share for p, share in mass.items() if p[len(root) : len(root) + 1] == (best,)}
+        root += (best,)
+    return root
+
+
+def _article_element(blocks: list[Block], content: dict[tuple[str, ...], float]) -> list[Block]:
+    """The blocks of the article element that most of the content's score lies in."""
+    mass: dict = defaultdict(float)
+    for block in blocks:
+        if block.path in content:
+            mass[block.path] += content[block.path] * len(block.text)
+    root = _most_of(mass)
     return [b for b in blocks if b.path[: len(root)] == root and _in_article(b)]
 
 
@@ -299,22 +353,19 @@ def _titles(above: list[Block]) -> list[Block]:
     return titles[::-1]
 
 
-def _running_text(blocks: list[Block]) -> list[Block]:
-    """The article of a page without article and main elements.
+def _running_text(blocks: list[Block], content: dict[tuple[str, ...], float]) -> list[Block]:
+    """The article of a page whose content does not lie in article elements.
 
-    The search steps into an element if nothing beside it scores like running
-    text.  Where it ends, all from the first to the last child with running
-    text is kept, and before and after these the blocks that are no sections
+    The search steps into an element if there is no content beside it.  Where it ends, all from the first to the last child with
+    content is kept, and before and after these the blocks that are no sections
     of their own, if the paragraphs lie among them.
     """
-    scores = path_scores(blocks, smooth=False)
-    least = RUNNING_TEXT * min(PARAGRAPH, max(scores.values(), default=0.0))
     titles: list[Block] = []
     depth = 0
     while True:
         children = [list(c) for _, c in groupby(blocks, lambda b: b.elements[depth : depth + 1])]
         tags = ["".join(c[0].path[depth : depth + 1]).partition(".")[0] for c in children]
-        running = [i for i, c in enumerate(children) if any(scores[b.path] >= least for b in c)]
+        running = [i for i, c in enumerate(children) if any(b.path in content for b in c)]
         if len(running) != 1 or tags[running[0]] not in CONTAINERS:
             break
         titles += _titles([b for c in children[: running[0]] for b in c])
@@ -332,7 +383,11 @@ def _running_text(blocks: list[Block]) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The page's article as blocks joined by line ends; empty for null or a page without text."""
     blocks = text_blocks(html or "")
-    article = _explicit_article(blocks) if any(map(_in_article, blocks)) else _running_text(blocks)
+    scores = path_scores(blocks)
+    least = RUNNING_TEXT * min(PARAGRAPH, max(scores.values(), default=0.0))
+    content = {path: score for path, score in scores.items() if score >= least}
+    explicit = content and all("article" in path or "main" in path for path in content)
+    article = (_article_element if explicit else _running_text)(blocks, content)
     return "\n".join(b.text for b in article)
 
 

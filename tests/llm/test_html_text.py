@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from payforge.llm.html_text import main_text, with_main_text
@@ -32,6 +34,12 @@ TOLD = "A title\nFirst, a bold word & more. Then this.\nOk.\none\ntwo"
         ("<article>Short.</article><section id=comments><article>Long, long, long. I like it, all of it.</article></section>", "Short."),
         ("<div>A post.</div><ol class=commentlist><li><article>Long, long, long. I like it.</article></ol>", "A post."),
         ("<nav>Home</nav><div class=ad>Buy, buy.</div><article></article><footer>Me.</footer>", ""), ("<nav>Home</nav>", ""),
+        # Headings in an article's own header are its titles; the rest of such a header is not.
+        (f"<header><h1>Site</h1></header><article><header class=top><h1>Ti</h1><p>By me.</p></header><p>{WORDS}</p></article>", f"Ti\n{WORDS}"),
+        (f"<main><div class='entry-header'><h2>Ti</h2></div><p>{WORDS}</p></main>", f"Ti\n{WORDS}"),
+        # A teaser marked up as an article does not outweigh a long text.
+        (f"<div><article>More.</article></div><div><p>{WORDS * 20}</p></div>", WORDS * 20),
+        ("<p>x</p><b <!-- a", "x\n<b"), ("<p>x<script>a</script y", "x"), ("<p>x</p><!-- > <p>y", "x"),
         # An article in several sections, with short blocks.
         (f"<div>Home</div><h1>Title</h1><section id='a'>{f'<p>{WORDS}</p>' * 13}</section><section id='b'>{f'<p>{WORDS}</p>' * 7}</section><div>Imprint</div>",
          "\n".join(["Title", *[WORDS] * 20])),
@@ -51,3 +59,11 @@ def test_long_page_and_clashing_columns(spark):
     assert rows[0].text == "\n".join(["word, word."] * 20_000) and rows[0].n_chars == len(rows[0].text)
     assert [(r.text, r.n_chars) for r in rows[1:]] == [("", 0), ("", 0)]
     assert with_main_text(df.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", "<a '>'", "<a \"'>", "<!", "<a<", "</script ", "<div>x", "<x>", "</p>", "<p><ul><li>x", "<div class=ad>x", "&lt", "<article>x"])
+def test_damaged_pages_take_linear_time(piece):
+    page = "<p>Start.</p><script>1</script>" + piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    assert main_text(page).startswith(("Start.", "x"))
+    assert time.process_time() - began < 20
