@@ -3,7 +3,8 @@
 On unit vectors a cosine is a distance, so covering radii bound it.  The top of
 the tree is fitted to a bounded sample: nested levels of centers, each level
 with half the radius of the one above.  Every vector joins its nearest center,
-and the cells are packed into tiles of bounded size.  Pairs of tiles whose cells
+and the cells are packed into a few tiles, or more where
+those would outgrow a task's memory.  Pairs of tiles whose cells
 all lie too far apart are dropped; each other pair is a task.  The task builds
 the trees of its two tiles and walks them together: a pair of nodes is dropped
 if no members can be near enough, taken whole if all must be, and else opened.
@@ -27,8 +28,14 @@ from payforge.llm.corpus import read_table
 from payforge.operators.joins import materialize
 
 COSINE = 0.9
-#: Vectors that the top of the tree is fitted to, and that a tile holds, at most.
-SAMPLE, TILE = 1024, 8192
+#: Vectors that the top of the tree is fitted to, at most.
+SAMPLE = 1024
+#: The vectors are cut into about this many tiles, so that their pairs keep many tasks busy ...
+TILES = 4
+#: ... but a tile holds at least so many vectors if there are enough, and at most so many bytes of them.
+LEAST_TILE, TILE_BYTES = 2048, 1 << 24
+#: Similarities that are held at once when nodes are compared member by member.
+BLOCK = 1 << 21
 #: Nodes with fewer members are not split further.
 LEAF = 32
 #: Distances this near to a bound count as undecided.
@@ -146,8 +153,9 @@ def link_nodes(points: np.ndarray, a: Node, b: Node, most: float, cosine: float,
             else:
                 waiting.extend((a, kid) for kid in b.children)
         else:
-            for k in range(0, len(a.rows), 512):
-                rows = a.rows[k : k + 512]
+            step = max(1, min(512, BLOCK // len(b.rows)))
+            for k in range(0, len(a.rows), step):
+                rows = a.rows[k : k + step]
                 near = points[rows] @ points[b.rows].T >= cosine
                 if a is b:
                     near[np.arange(len(rows)), np.arange(k, k + len(rows))] = False
@@ -191,13 +199,15 @@ def _links_of_size(units: DataFrame, size: int, cosine: float) -> DataFrame:
     cells = materialize(units.select("id", "unit").mapInArrow(assign, "id long, unit binary, cell long, far double"))
     totals = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("radius")).orderBy("cell").collect()
 
+    # Every vector is sent to each tile within reach: the fewer tiles, the fewer copies.
+    full = min(TILE_BYTES // (8 * size) or 1, max(LEAST_TILE, -(-sum(c["n"] for c in totals) // TILES)))
     # Cells side by side fill a tile; a cell larger than a tile is dealt over several.
     first, parts, tile, held = {}, {}, 0, 0
     members: dict[int, list] = {}
     for c in totals:
-        if held and held + c["n"] > TILE:
+        if held and held + c["n"] > full:
             tile, held = tile + 1, 0
-        first[c["cell"]], parts[c["cell"]] = tile, -(-c["n"] // TILE)
+        first[c["cell"]], parts[c["cell"]] = tile, -(-c["n"] // full)
         for k in range(parts[c["cell"]]):
             members.setdefault(tile + k, []).append(c)
         tile, held = (tile, held + c["n"]) if parts[c["cell"]] == 1 else (tile + parts[c["cell"]], 0)

@@ -20,7 +20,8 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("tile", [40, 8192])
 def test_links_and_components_equal_brute_force(spark, monkeypatch, tile):
-    monkeypatch.setattr(similar_vectors, "TILE", tile)
+    monkeypatch.setattr(similar_vectors, "TILE_BYTES", tile * 8 * 8)
+    monkeypatch.setattr(similar_vectors, "BLOCK", 1000)
     monkeypatch.setattr(similar_vectors, "SAMPLE", 60)
     rng = np.random.default_rng(4)
     vectors = [rng.normal(size=8) for _ in range(60)]
