@@ -3,11 +3,11 @@
 On unit vectors a cosine is a distance, so covering radii bound it.  The top of
 the tree is fitted to a bounded sample: nested levels of centers, each level
 with half the radius of the one above.  Every vector joins its nearest center,
-and the cells are packed into a few tiles, or more where
-those would outgrow a task's memory.  Pairs of tiles whose cells
-all lie too far apart are dropped; each other pair is a task.  The task builds
-the trees of its two tiles and walks them together: a pair of nodes is dropped
-if no members can be near enough, taken whole if all must be, and else opened.
+and the cells are packed into a few tiles, or more where those would outgrow a
+task's memory.  Pairs of tiles whose cells all lie too far apart are dropped; each
+other pair is a task.  The task builds the trees of its two tiles and walks them
+together: a pair of nodes is dropped if no members can be near enough, taken whole
+if all must be, and else opened.
 
 A task returns counts and a label per vector, not its pairs, so a large group of
 near copies gives no more rows than any other.
