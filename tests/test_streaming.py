@@ -88,3 +88,12 @@ def test_late_headers_rejected_first_files_and_any_order(spark, tmp_path):
     assert staged_rows(wh) == collections.Counter(map(tuple, feeds["fact"].select("src_file", *FEEDS["fact"][1]).collect()))
     assert mart_rows(wh.read("payroll_aggregate_by_agency")) == mart_rows(payroll_by_agency(feeds["fact"], feeds["agency"]))
     assert sorted(r.src_file for r in wh.read("file_verdicts").collect()) == ["bad.csv", "late.csv", "new.csv", "old.csv"]
+
+
+def test_restart_with_nothing_waiting_runs_no_batch(spark, tmp_path):
+    records, files = landed_tables(spark, FILES[:1])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    batch_handler(files, wh, keep_mart=False)(records, 0)
+    batches = []
+    take_up_waiting(spark, records.schema, lambda batch, batch_id: batches.append(batch_id), wh)
+    assert batches == []
