@@ -1,8 +1,10 @@
 import collections
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
+from payforge.operators.joins import run_together
 from payforge.plans.ingest import FEEDS, stage_payroll
 from payforge.plans.marts import payroll_by_agency
 from payforge.sources.warehouse import Warehouse
@@ -97,3 +99,8 @@ def test_restart_with_nothing_waiting_runs_no_batch(spark, tmp_path):
     batches = []
     take_up_waiting(spark, records.schema, lambda batch, batch_id: batches.append(batch_id), wh)
     assert batches == []
+
+
+def test_tables_of_a_batch_are_written_side_by_side(spark):
+    both = threading.Barrier(2, timeout=30)
+    assert sorted(run_together(spark, [both.wait, both.wait])) == [0, 1]
