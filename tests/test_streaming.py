@@ -104,3 +104,16 @@ def test_restart_with_nothing_waiting_runs_no_batch(spark, tmp_path):
 def test_tables_of_a_batch_are_written_side_by_side(spark):
     both = threading.Barrier(2, timeout=30)
     assert sorted(run_together(spark, [both.wait, both.wait])) == [0, 1]
+
+
+def test_mart_update_does_not_count_its_keys_again(spark, tmp_path, monkeypatch):
+    records, files = landed_tables(spark, FILES[:1])
+    merges, upsert = [], Warehouse.upsert
+
+    def watched(wh, df, table, keys, **options):
+        merges.append((df.count() == df.select(*keys).distinct().count(), options.get("verify_keys", True)))
+        upsert(wh, df, table, keys, **options)
+
+    monkeypatch.setattr(Warehouse, "upsert", watched)
+    batch_handler(files, Warehouse(spark, str(tmp_path / "wh")))(records, 0)
+    assert merges == [(True, False)]
