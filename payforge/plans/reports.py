@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payforge.functions import na_to_null, percentage, to_int
+from payforge.functions import content_digest, na_to_null, percentage, to_int
 from payforge.operators.joins import SmallTable
 from payforge.schemas import BROADCAST_MAX_ROWS, MASTER_LAYOUTS, RAW_VALUE_FIELDS
 
@@ -246,12 +246,12 @@ def cross_file_duplicates(pay_records: DataFrame) -> DataFrame:
     contents with the same file set are counted together, and only then is
     each file set expanded into its file pairs.  The pair expansion therefore
     grows with the number of distinct file sets, not with the number of lines.
+    Digests stand for the contents, so whole lines do not move.
     """
-    fields = list(RAW_VALUE_FIELDS)
     per_content = (
-        pay_records.select("src_file", *fields)
+        pay_records.select("src_file", content_digest(*RAW_VALUE_FIELDS).alias("content"))
         .distinct()
-        .groupBy(*fields)
+        .groupBy("content")
         .agg(F.sort_array(F.collect_list("src_file")).alias("files"))
         .filter(F.size("files") >= 2)
     )

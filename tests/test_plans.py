@@ -38,3 +38,10 @@ def test_cleaning_broadcasts_per_file_plan_and_shuffles_rows_once(spark, data_di
 def test_top_earners_limit_runs_before_the_shuffle(spark, data_dir):
     plan = plan_of(jobs.top_overtime_earners(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["cross_file_duplicates"])
+def test_duplicate_lines_are_found_without_moving_whole_lines(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("employee_id" in line for line in exchanges)
