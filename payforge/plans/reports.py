@@ -268,8 +268,12 @@ def cross_file_duplicates(pay_records: DataFrame) -> DataFrame:
 
 
 def distinct_records(pay_records: DataFrame) -> DataFrame:
-    """Distinct raw lines per file (nulls equal): first line holding each and its number of copies."""
-    return pay_records.groupBy("src_file", *RAW_VALUE_FIELDS).agg(
+    """Distinct raw lines per file (nulls equal): first line holding each and its number of copies.
+
+    Lines are compared by the digest of their fields, so whole lines do not move.
+    """
+    lines = pay_records.select("src_file", "line_no", content_digest(*RAW_VALUE_FIELDS).alias("content"))
+    return lines.groupBy("src_file", "content").agg(
         F.min("line_no").alias("first_line"), F.count(F.lit(1)).cast("bigint").alias("copies")
     ).select("src_file", "first_line", "copies")
 

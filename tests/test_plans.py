@@ -40,7 +40,7 @@ def test_top_earners_limit_runs_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-@pytest.mark.parametrize("name", ["cross_file_duplicates"])
+@pytest.mark.parametrize("name", ["distinct_records", "cross_file_duplicates"])
 def test_duplicate_lines_are_found_without_moving_whole_lines(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
