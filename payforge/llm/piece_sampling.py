@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from payforge.llm.corpus import read_table
 from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes
+from payforge.llm.memory import release_memory
 
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Bytes of text whose words are sampled at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Pieces that are decoded at once.
 SLICE_PIECES = 1 << 19
 
@@ -195,6 +196,19 @@ class PieceModel:
         added = begins[:-1][np.diff(begins) > 0]  # the space that encoding put before each text
         return np.delete(data, added), begins - np.concatenate(([0], np.cumsum(np.diff(begins) > 0)))
 
+    def sampled(self, texts: pa.Array, keys: np.ndarray) -> Iterator[pa.StructArray]:
+        """Piece ids of all texts, and whether decoding restores them, slice by slice: ids take more room than texts."""
+        data, starts = text_bytes(texts)
+        for i, j in slices(starts, SLICE_BYTES):
+            held, own = data[starts[i] : starts[j]], starts[i : j + 1] - starts[i]
+            ids, begins = self.encode(held, own, keys[i:j])
+            back, at = self.decode(ids, begins)
+            restored = np.diff(at) == np.diff(own)
+            if not restored.all() or (back != held).any():
+                restored = np.array([np.array_equal(back[at[k] : at[k + 1]], held[own[k] : own[k + 1]]) for k in range(j - i)])
+            lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))
+            yield pa.StructArray.from_arrays([lists, pa.array(restored)], ["ids", "restored"])
+
 
 def with_pieces(
     texts: DataFrame, model: str | None = None, text: str = "text", key: str = "doc_id", seed: int = 0, temperature: float = 1.0
@@ -212,23 +226,8 @@ def with_pieces(
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pieces = PieceModel(proto, temperature)
         for column, keys in batches:
-            data, starts = text_bytes(column)
-            seeds = keys.to_numpy(zero_copy_only=False)
-            parts, bounds, n = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], 0
-            restored = np.zeros(len(column), dtype=bool)
-            for i, j in slices(starts, SLICE_BYTES):
-                ids, begins = pieces.encode(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], seeds[i:j])
-                back, at = pieces.decode(ids, begins)
-                restored[i:j] = np.diff(at) == np.diff(starts[i : j + 1])
-                if not restored[i:j].all() or (back != data[starts[i] : starts[j]]).any():
-                    own = starts[i : j + 1] - starts[i]
-                    text = data[starts[i] : starts[j]]
-                    restored[i:j] = [np.array_equal(back[at[k] : at[k + 1]], text[own[k] : own[k + 1]]) for k in range(j - i)]
-                parts.append(ids)
-                bounds.append(begins[1:] + n)
-                n += len(ids)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(np.concatenate(parts)))
-            yield pa.StructArray.from_arrays([lists, pa.array(restored)], ["ids", "restored"])
+            yield from pieces.sampled(column, keys.to_numpy(zero_copy_only=False))
+            release_memory()
 
     made = texts.withColumn("_pieces", encoded(F.col(text), F.xxhash64(F.lit(seed), F.col(key))))
     return made.withColumns({"ids": F.col("_pieces.ids"), "restored": F.col("_pieces.restored")}).drop("_pieces")

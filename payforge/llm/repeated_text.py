@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from payforge.llm.corpus import read_table
 from payforge.llm.hashing import RangeHashes, mix64, slices, text_bytes
+from payforge.llm.memory import releasing
 from payforge.llm.suffix_array import packed_words, share_prefix, suffix_array
 
 #: Length of the strings whose repeats are removed, and of the grams that anchors are chosen from, in bytes.
@@ -132,6 +133,7 @@ class _Exchange:
         bucket = ((anchor >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
         return (bucket << np.uint64(32)) | (anchor & np.uint64(0xFFFFFFFF))
 
+    @releasing
     def anchors(self, rows: pa.Table) -> pa.Table:
         """A block's distinct anchors by bucket; those in two documents or more are listed twice."""
         s = Segments(rows)
@@ -145,6 +147,7 @@ class _Exchange:
         block = np.full(len(held), rows["_block"][0].as_py())
         return pa.table({"bucket": held, "block": block, "codes": _packed(place.astype(np.uint32), bounds)})
 
+    @releasing
     def repeated(self, rows: pa.Table) -> pa.Table:
         """Tells every block which of its anchors occur in other documents too."""
         codes, row = _unpacked(rows["codes"], np.uint32)
@@ -157,6 +160,7 @@ class _Exchange:
         bounds = np.searchsorted(row[again], np.arange(len(rows) + 1))
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "codes": _packed(codes[again], bounds)})
 
+    @releasing
     def segments(self, rows: pa.Table, known: pa.Table) -> pa.Table:
         """One copy of each segment with a repeated anchor, by bucket: text, number of strings, smallest document."""
         names = ["bucket", "block", "text", "count", "ids"]
@@ -179,6 +183,7 @@ class _Exchange:
         packed = (_packed(text, ends[bounds]), _packed(s.count[chosen].astype(np.uint8), bounds), _packed(s.id[chosen], bounds))
         return pa.table(dict(zip(names, (held, block, *packed))))
 
+    @releasing
     def earlier(self, rows: pa.Table) -> pa.Table:
         """Tells every block which strings of its segments also start in a smaller document.
 
@@ -189,7 +194,8 @@ class _Exchange:
         ids, _ = _unpacked(rows["ids"], np.int64)
         count = count.astype(np.int64)
         ends = np.concatenate(([0], np.cumsum(count + LENGTH - 1)))
-        content = RangeHashes(data).of(ends[:-1], ends[1:])
+        parts = [RangeHashes(data[ends[i] : ends[j]]).of(ends[i:j] - ends[i], ends[i + 1 : j + 1] - ends[i]) for i, j in slices(ends, SLICE_BYTES)]
+        content = np.concatenate(parts)
         _, first, same = np.unique(content, return_index=True, return_inverse=True)
         least = np.full(len(first), _LAST)
         np.minimum.at(least, same, ids)
@@ -287,6 +293,7 @@ def _without_repeats(
     ).repartition(blocks, "_block")
     by_block = dealt.groupBy("_block")
 
+    @releasing
     def cut(rows: pa.Table, hits: pa.Table) -> pa.Table:
         if not len(rows):
             return None
@@ -305,7 +312,7 @@ def _without_repeats(
         lambda rows, known: steps.segments(rows, known), "bucket long, block long, text binary, count binary, ids binary"
     )
     hits = segments.groupBy("bucket").applyInArrow(lambda rows: steps.earlier(rows), "block long, content binary, hits binary")
-    return by_block.cogroup(hits.groupBy("block")).applyInArrow(cut, made)
+    return by_block.cogroup(hits.groupBy("block")).applyInArrow(lambda rows, hits: cut(rows, hits), made)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

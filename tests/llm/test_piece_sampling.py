@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from payforge.llm.hashing import text_bytes
-from payforge.llm.piece_sampling import PieceModel, default_model, document_pieces, with_decoded, with_pieces
+from payforge.llm.piece_sampling import SLICE_BYTES, PieceModel, default_model, document_pieces, with_decoded, with_pieces
 
 #: Made-up texts with spaces in odd places, characters without a piece, and the mark that models use for a space.
 TEXTS = [None, "", " ", "\n", "a", "  two  spaces \n\n x ", "▁ is no space", "☃𝄞 naïve 日本語", "tab\tand\x00null", " " * 99, "word " * 20_000, "x" * 5_000]
@@ -31,6 +31,17 @@ def test_decoding_restores_every_text_and_keys_seed_the_pieces(spark):
     assert with_pieces(df.limit(0)).isEmpty()
 
 
+def test_pieces_leave_slice_by_slice(model):
+    texts = pa.array(["some words " * 20_000] * 12 + [None])  # made up: more than a slice holds
+    parts = list(model.sampled(texts, np.arange(len(texts))))
+    assert sum(map(len, parts)) == len(texts) and len(parts) > 2
+    assert all(len(p) * len(texts[0].as_py()) <= SLICE_BYTES + len(texts[0].as_py()) for p in parts)
+    data, starts = text_bytes(texts)
+    ids, begins = model.encode(data, starts, np.arange(len(texts)))
+    assert [r["ids"] for p in parts for r in p.to_pylist()] == [ids[a:b].tolist() for a, b in zip(begins, begins[1:])]
+    assert all(r["restored"] for p in parts for r in p.to_pylist())
+
+
 def test_segmentations_come_in_proportion_to_their_weight(model):
     word, weight = b" these", {t: model.weights[i] for i, t in enumerate(model.texts) if i not in model.byte_id and t}
     ways = {}
