@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payforge.functions import content_key, truncate
 from payforge.functions.sql_text import quote
-from payforge.operators.cleaning import CleanedPayroll, cleaned_value
+from payforge.operators.cleaning import CleanedPayroll, cleaned_value, line_rules
 from payforge.operators.joins import materialize
 from payforge.plans.marts import MART_COLUMNS
 from payforge.plans.warehouse import ARRIVAL
@@ -108,8 +108,8 @@ def line_outcomes(cleaned: CleanedPayroll) -> DataFrame:
     PayrollID of their fact row.
     """
     verdicts = cleaned.profile.side(cleaned.profile.df.select("src_file", "accepted", F.col("column").alias("failed")))
-    lines = cleaned.lines.join(verdicts, "src_file", "left").join(cleaned.plan.side(), "src_file", "left")
-    dropping = "CASE " + " ".join(f"WHEN tier__{c} = 'drop' AND {c} IS NULL THEN {quote(c)}" for c in CANONICAL_COLUMNS) + " END"
+    lines = cleaned.lines.join(verdicts, "src_file", "left").join(cleaned.plan.side(line_rules(cleaned.plan.df)), "src_file", "left")
+    dropping = "CASE " + " ".join(f"WHEN needs__{c} AND {c} IS NULL THEN {quote(c)}" for c in CANONICAL_COLUMNS) + " END"
     values = [F.expr(f"CAST({cleaned_value(c)} AS {COLUMN_TYPES[c]}) AS {c}") for c in FACT_FEED]
     read = lines.select(*LINE_ARRIVAL, "accepted", "failed", F.expr(dropping).alias("dropping"), *values)
     read = read.withColumn("WorkLocationBorough", truncate("WorkLocationBorough", BOROUGH_WIDTH))

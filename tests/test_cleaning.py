@@ -1,5 +1,6 @@
 import collections
 import datetime as dt
+import re
 from decimal import Decimal
 
 import duckdb
@@ -134,3 +135,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert collections.Counter(map(tuple, a)) == collections.Counter(map(tuple, b))
+
+
+def test_java_compiles_the_final_projection(spark, capsys):
+    c = clean_payroll(*landed_tables(spark, [payroll_file("g.csv", GOLDEN)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan tells its code before it runs
+    try:
+        c.records.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # Java interprets longer methods
