@@ -7,8 +7,9 @@ import duckdb
 from pyspark.sql import functions as F
 
 from payforge import jobs
-from payforge.operators.cleaning import clean_payroll
+from payforge.operators.cleaning import clean_payroll, pattern_counts
 from payforge.operators.cleaning_sql import CLEAN_PAYROLL_RECORDS_SQL
+from payforge.operators.profiling import canonical_lines
 from payforge.plans import quality
 from payforge.schemas import CANONICAL_COLUMNS
 from tests.helpers import landed_tables, line, payroll_file
@@ -146,3 +147,11 @@ def test_java_compiles_the_final_projection(spark, capsys):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000  # Java interprets longer methods
+
+
+def test_first_scan_only_counts(spark):
+    """Numbers are summed for filled columns alone, so the scan of all lines carries no sums."""
+    pr, _ = landed_tables(spark, [payroll_file("g.csv", GOLDEN)])
+    patterns = pattern_counts(canonical_lines(pr))
+    assert patterns.columns == ["src_file", "mask", "unreadable", "y", "n"]
+    assert sum(r.n for r in patterns.collect()) == len(GOLDEN)
