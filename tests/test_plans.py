@@ -1,6 +1,10 @@
 import pytest
 
 from payforge import jobs
+from payforge.operators.joins import materialize
+from payforge.schemas import MASTER_LAYOUTS
+from payforge.sources.landed import LandedTables
+from tests.helpers import landed_tables, line, payroll_file
 
 JOBS = [
     "clean_payroll_records",
@@ -45,3 +49,24 @@ def test_duplicate_lines_are_found_without_moving_whole_lines(spark, data_dir, n
     plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("employee_id" in line for line in exchanges)
+
+
+def test_shared_feeds_clean_the_payroll_lines_once(spark, tmp_path, monkeypatch):
+    records, files = landed_tables(spark, [payroll_file("a.csv", [line(), line(EmployeeID="2"), line()])])
+    records.write.parquet(str(tmp_path / "pay_records.parquet"))
+    masters = {
+        k: spark.createDataFrame([], ", ".join(["src_file string", "line_no bigint", *[f"{c} string" for c in v["raw"]]]))
+        for k, v in MASTER_LAYOUTS.items()
+    }
+    batch = jobs.Batch(spark, str(tmp_path))
+    batch.landed = LandedTables({"pay_records": batch.landed.pay_records, "pay_files": files, **masters})
+    reads = []
+
+    def recorded(df):
+        reads.append(any("pay_records" in f for f in df.inputFiles()))
+        return materialize(df)
+
+    monkeypatch.setattr(jobs, "materialize", recorded)
+    batch.save_shared()
+    assert reads.count(True) == 1
+    assert {name: feed.count() for name, feed in batch.payroll.feeds.items()} == {"employee": 2, "agency": 1, "title": 1, "fact": 2}
