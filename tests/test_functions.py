@@ -1,3 +1,4 @@
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -86,3 +87,9 @@ def test_measures_are_rounded_once(spark):
 
     rows = spark.createDataFrame([("1.0049999",), ("1.005",), (" -2.345 ",), ("1,0",)], "v string").select(to_measure("v").alias("v")).collect()
     assert [None if r.v is None else str(r.v) for r in rows] == ["1.00", "1.01", "-2.35", None]
+
+
+def test_content_key_is_the_md5_of_lengths_and_values(spark):
+    df = spark.sql("SELECT 7 AS a, CAST(NULL AS STRING) AS b, CAST(1.5 AS DECIMAL(10,2)) AS c, '' AS d, 'É|n' AS e")
+    text = "v1:7|n|v4:1.50|v0:|v3:É|n"
+    assert df.select(content_key("a", "b", "c", "d", "e")).first()[0] == hashlib.md5(text.encode()).hexdigest()
